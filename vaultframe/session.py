@@ -118,3 +118,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``vaultframe`` importable by Python workers of this context.
+
+    Jobs that fold rows with ``mapInPandas`` run library functions inside Python
+    workers. Where the package is installed on every executor this is a no-op in
+    effect; otherwise the package is zipped once per process and distributed
+    with ``SparkContext.addPyFile``.
+    """
+    import zipfile
+
+    import vaultframe
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(vaultframe.__file__))
+    target = os.path.join(_local_scratch("pyfiles"), "vaultframe.zip")
+    if not os.path.exists(target):
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
