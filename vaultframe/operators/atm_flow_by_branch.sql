@@ -1,0 +1,8 @@
+-- ATM deposit and withdrawal totals per branch; replayed copies count once.
+WITH ev AS (SELECT DISTINCT * FROM cash_events)
+SELECT b.branch_id, b.branch_name, ev.service_type, SUM(ev.amount) AS total_amount
+FROM ev
+JOIN branches b ON lower(ev.branch_id) = lower(b.branch_id)
+WHERE ev.channel = 'ATM' AND ev.service_type IN ('Deposit', 'Withdrawal')
+GROUP BY b.branch_id, b.branch_name, ev.service_type
+ORDER BY b.branch_name

@@ -1,0 +1,17 @@
+-- Staff, customers, accounts, ATM flows and closing cash per branch.
+WITH e AS (SELECT lower(branch_id) AS k, COUNT(*) AS n FROM employees GROUP BY 1),
+c AS (SELECT lower(branch_id) AS k, COUNT(*) AS n FROM customers GROUP BY 1),
+perf AS ({branch_performance}),
+flow AS (SELECT branch_id, SUM(total_amount) FILTER (WHERE service_type = 'Deposit') AS dep,
+                SUM(total_amount) FILTER (WHERE service_type = 'Withdrawal') AS wd
+         FROM ({atm_flow_by_branch}) GROUP BY branch_id),
+pos AS ({branch_cash_positions})
+SELECT b.branch_id, b.branch_name, COALESCE(e.n, 0) AS employees, COALESCE(c.n, 0) AS customers,
+       perf.total_accounts, perf.total_balance, flow.dep AS atm_deposits, flow.wd AS atm_withdrawals,
+       pos.closing_balance AS closing_cash
+FROM branches b
+LEFT JOIN e ON e.k = lower(b.branch_id)
+LEFT JOIN c ON c.k = lower(b.branch_id)
+LEFT JOIN perf ON perf.branch_id = b.branch_id
+LEFT JOIN flow ON flow.branch_id = b.branch_id
+LEFT JOIN pos ON pos.branch_id = b.branch_id
