@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import dedupe_by_key
 
-# Relative standard deviation of the distinct-count sketch; 5% error is five of these.
-DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: relative rank error is 1 / this.
 QUANTILE_ACCURACY = 10_000
 
@@ -32,13 +30,23 @@ def failed_logins_by_customer_day(logins: DataFrame) -> DataFrame:
 
 
 def login_distinct_ips_approx(logins: DataFrame) -> DataFrame:
-    """Estimated distinct addresses per customer, from a HyperLogLog++ sketch.
-
-    One partial aggregation merges per-task sketches; no shuffle of addresses.
-    Copies need no deduplication since they repeat an address already counted.
+    """Estimated distinct addresses per customer, from 64-bit address fingerprints.
+
+    Each address is reduced to its 64-bit xxHash, pairs of (customer,
+    fingerprint) are deduplicated map-side and shuffled by the pair, and the
+    pairs are counted per customer with partial aggregation. The shuffle carries
+    8-byte fingerprints instead of address text, a storm of addresses for one
+    customer spreads over all tasks, and the estimate is wrong only when two
+    addresses of one customer share a fingerprint (probability about n^2 / 2^65).
+    A register sketch (HyperLogLog) would cost a fixed buffer per customer and
+    per task, far more than the pairs when most customers use a few addresses,
+    and it cannot keep small counts exact.
     """
-    return logins.groupBy("customer_id").agg(
-        F.approx_count_distinct("ip_address", rsd=DISTINCT_RSD).cast("double").alias("distinct_ips_estimate"))
+    fingerprint = F.when(F.col("ip_address").isNotNull(), F.xxhash64("ip_address"))
+    pairs = logins.select("customer_id", fingerprint.alias("fingerprint")).distinct()
+    # a NULL address keeps its customer in the result without adding to the count
+    return pairs.groupBy("customer_id").agg(
+        F.count("fingerprint").cast("double").alias("distinct_ips_estimate"))
 
 
 def account_balance_quantiles_approx(accounts: DataFrame) -> DataFrame:

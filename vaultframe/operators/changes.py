@@ -73,7 +73,8 @@ def append_with_keys(table: DataFrame, batch: DataFrame, key: str, order: list[s
     range-sorted and written to the checkpoint folder so partitions are fixed,
     each partition's size is counted, and every partition numbers its rows from
     the prefix sum of the sizes before it. Only one number per partition reaches
-    the driver.
+    the driver. The numbered rows are checkpointed before the union, so each
+    task's partition id is the one its offset was computed for.
     """
     spark = table.sparkSession
     checkpoint_dir(spark)
@@ -87,7 +88,8 @@ def append_with_keys(table: DataFrame, batch: DataFrame, key: str, order: list[s
     for part in sorted(sizes):
         offsets[part] = running
         running += sizes[part]
-    numbered = keyless.mapInPandas(_number_partition(offsets, key), keyless.schema)
+    # numbered in its own job: inside a union a task's partition id is shifted
+    numbered = keyless.mapInPandas(_number_partition(offsets, key), keyless.schema).checkpoint(eager=True)
     return table.unionByName(batch.filter(F.col(key).isNotNull())).unionByName(numbered)
 
 

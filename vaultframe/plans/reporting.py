@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultframe.operators import metrics, reports, views
-from vaultframe.operators.lending import score_loans
+from vaultframe.operators import lending
 from vaultframe.sources.tables import read_table, read_tables
 
 
@@ -103,7 +103,7 @@ def account_overview_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_status(spark: SparkSession, data_dir: str, as_of: str = "2025-04-15 00:00:00") -> DataFrame:
     t = read_tables(spark, data_dir, "loan_applications", "customers", "accounts")
-    reviews = score_loans(t["loan_applications"], t["customers"], t["accounts"], as_of)
+    reviews = lending.score_loans(t["loan_applications"], t["customers"], t["accounts"], as_of)
     return views.loan_status(t["loan_applications"], t["customers"], reviews)
 
 
