@@ -7,11 +7,14 @@ Because a refusal changes which later withdrawals pass, a running sum is not
 enough and the balance is folded in order.
 
 Plan: every check that does not depend on the balance is a Column expression
-(JVM side). Only events of a known single-vault branch with a time reach the
-fold, which hash-partitions by branch, sorts within partitions and folds each
-partition's Arrow batches in order with ``mapInPandas``; memory is bounded by a
-batch, not by a branch. Inside a batch the fold is vectorised: it takes the
-running sum of a block and only steps event by event at a refusal.
+(JVM side). A refusal can only happen where the balance nears the floor, so
+each branch's events are cut into hourly segments whose running sums come from
+window functions; up to a branch's first segment that could touch the floor,
+balances are those sums. Only from there on are a branch's events folded in
+order: hash-partitioned by branch, sorted within partitions and folded batch by
+batch with ``mapInPandas``, so memory is bounded by a batch, not by a branch.
+Inside a batch the fold is vectorised: it takes the running sum of a block and
+only steps event by event at a refusal.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from typing import Iterator, NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import (
@@ -128,6 +131,35 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "amount": pdf["amount"], "outcome": outcome, "balance_cents": out})
 
 
+# Events are cut into segments of one branch and one hour of service time.
+SEGMENT_SECONDS = 3600
+
+
+def _segment_starts(to_fold: DataFrame, openings: DataFrame) -> DataFrame:
+    """Per (branch, hour) segment: the balance it starts from if every earlier
+    segment of the branch posts without a refusal, and whether it is clean.
+
+    A segment is clean when its start is at least the lowest start from which
+    none of its withdrawals breaks the floor: start plus its lowest running sum
+    at a withdrawal stays at or above the floor. ``fold_from`` is the start of the
+    branch's first unclean segment (NULL when there is none): from there on,
+    refusals may occur and the events are folded in order.
+    """
+    seg = (to_fold.groupBy("branch_id", "segment")
+           .agg(F.sum("delta_cents").alias("net"), F.min("withdrawal_prefix").alias("low")))
+    by_branch = Window.partitionBy("branch_id").orderBy("segment")
+    earlier = by_branch.rowsBetween(Window.unboundedPreceding, -1)
+    seg = (seg.join(openings.select(F.col("canonical_branch").alias("branch_id"),
+                                    F.coalesce(cents("opening"), F.lit(0)).alias("opening_cents")),
+                    "branch_id")
+           .withColumn("start", F.col("opening_cents") + F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+           .withColumn("unclean", F.coalesce(F.col("start") + F.col("low") < FLOOR_CENTS, F.lit(False))))
+    whole_branch = Window.partitionBy("branch_id")
+    first = F.min(F.when(F.col("unclean"), F.struct("segment", "start"))).over(whole_branch)
+    return seg.select("branch_id", "segment", "start", first["segment"].alias("first_unclean"),
+                      first["start"].alias("fold_from"))
+
+
 def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None,
               openings: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Post cash events against each branch's vault balance.
@@ -138,19 +170,45 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
     from its last balances. Returns one row per distinct event: the canonical
     branch id (NULL when unknown), the event's columns, ``outcome`` and
     ``balance_after`` (NULL for unknown branch, no single vault and missing time).
+
+    Plan: segments of one branch and one hour get their running sums from
+    window functions, shuffled by (branch, hour), so a busy branch spreads over
+    many tasks. Segments before a branch's first possible refusal are posted from
+    those sums alone. From that segment on, the branch's events go through the
+    ordered fold, hash-partitioned by branch; branches that keep well above the
+    floor never reach it.
     """
     if channel is not None:
         events = events.filter(F.col("channel") == channel)
-    classified = classify_cash_events(events, openings if openings is not None else vault_openings(branches))
+    if openings is None:
+        openings = vault_openings(branches)
+    openings = broadcast_if_small(openings)
+    classified = classify_cash_events(events, openings)
     in_fold = F.col("static_outcome").isNull() | F.col("static_outcome").isin(
         "unsupported_service", "invalid_amount", "amount_out_of_range")
-    to_fold = classified.filter(in_fold).withColumn(
-        "delta_cents", F.when(F.col("static_outcome").isNull(),
-                              F.when(F.col("service_type") == "Deposit", cents("amount"))
-                              .otherwise(-cents("amount"))))
+    movable = F.col("static_outcome").isNull()
+    in_segment = Window.partitionBy("branch_id", "segment").orderBy("service_at", "event_id")
+    running = F.sum("delta_cents").over(in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    to_fold = (classified.filter(in_fold)
+               .withColumn("delta_cents", F.when(movable, F.when(F.col("service_type") == "Deposit", cents("amount"))
+                                                .otherwise(-cents("amount"))).otherwise(F.lit(0).cast("bigint")))
+               .withColumn("segment", F.floor(F.unix_seconds("service_at") / F.lit(SEGMENT_SECONDS)))
+               .withColumn("prefix", running)
+               .withColumn("withdrawal_prefix",
+                           F.when(movable & (F.col("service_type") == "Withdrawal"), F.col("prefix"))))
+    placed = to_fold.join(_segment_starts(to_fold, openings), ["branch_id", "segment"])
+    clean = F.col("first_unclean").isNull() | (F.col("segment") < F.col("first_unclean"))
+    posted_from_sums = placed.filter(clean).select(
+        "event_id", "branch_id", "channel", "service_type", "service_at", "amount",
+        F.coalesce("static_outcome", F.lit("posted")).alias("outcome"),
+        from_cents(F.col("start") + F.col("prefix")).alias("balance_after"))
+
     ship_package(events.sparkSession)
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (to_fold.repartition(n, "branch_id")
+    folded = (placed.filter(~clean)
+              .select("event_id", "branch_id", "channel", "service_type", "service_at", "amount",
+                      "static_outcome", "delta_cents", F.col("fold_from").alias("opening_cents"))
+              .repartition(n, "branch_id")
               .sortWithinPartitions("branch_id", "service_at", "event_id")
               .mapInPandas(_fold_partition, _FOLD_SCHEMA)
               .select("event_id", "branch_id", "channel", "service_type", "service_at", "amount",
@@ -158,7 +216,7 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
     unfolded = classified.filter(~in_fold).select(
         "event_id", "branch_id", "channel", "service_type", "service_at", "amount",
         F.col("static_outcome").alias("outcome"), F.lit(None).cast("decimal(12,2)").alias("balance_after"))
-    return folded.unionByName(unfolded)
+    return posted_from_sums.unionByName(folded).unionByName(unfolded)
 
 
 class CashPosting(NamedTuple):
