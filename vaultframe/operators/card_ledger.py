@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import cents, dedupe_by_key, from_cents, money_text
-from vaultframe.session import ship_package
+from vaultframe.session import checkpoint_dir, ship_package
 from vaultframe.sources.schemas import MAX_POSTING_AMOUNT
 
 # Outcomes of a card payment request, in the order they are tested.
@@ -117,7 +117,9 @@ def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFra
     invalid amounts, out-of-range amounts and wrong owners. ``card_blocked`` is
     true on the accepted payment that leaves an unblocked card over its limit.
     """
-    classified = classify_payments(payments, accounts, cards)
+    checkpoint_dir(payments.sparkSession)
+    # read by both the fold and the statically refused rows: computed once, from files
+    classified = classify_payments(payments, accounts, cards).checkpoint(eager=True)
     in_fold = F.col("static_outcome").isNull() | (F.col("static_outcome") == "unknown_balance")
     ship_package(payments.sparkSession)
     n = partitions or int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))

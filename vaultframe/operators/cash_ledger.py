@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from vaultframe.functions.columns import (
     branch_key, broadcast_if_small, cents, dedupe_by_key, from_cents, utc_date,
 )
-from vaultframe.session import ship_package
+from vaultframe.session import checkpoint_dir, ship_package
 from vaultframe.sources.schemas import MAX_POSTING_AMOUNT, VAULT_FLOOR
 
 FLOOR_CENTS = int(round(float(VAULT_FLOOR) * 100))
@@ -171,9 +171,11 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
     branch id (NULL when unknown), the event's columns, ``outcome`` and
     ``balance_after`` (NULL for unknown branch, no single vault and missing time).
 
-    Plan: segments of one branch and one hour get their running sums from
-    window functions, shuffled by (branch, hour), so a busy branch spreads over
-    many tasks. Segments before a branch's first possible refusal are posted from
+    Plan: the deduplicated, classified events and then the events with their
+    in-segment running sums are checkpointed, since several branches of the
+    result read them. Segments of one branch and one hour get their running sums
+    from window functions, shuffled by (branch, hour), so a busy branch spreads
+    over many tasks. Segments before a branch's first possible refusal are posted from
     those sums alone. From that segment on, the branch's events go through the
     ordered fold, hash-partitioned by branch; branches that keep well above the
     floor never reach it.
@@ -183,7 +185,10 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
     if openings is None:
         openings = vault_openings(branches)
     openings = broadcast_if_small(openings)
-    classified = classify_cash_events(events, openings)
+    spark = events.sparkSession
+    checkpoint_dir(spark)
+    # each is read by several branches of the result: computed once, from files
+    classified = classify_cash_events(events, openings).checkpoint(eager=True)
     in_fold = F.col("static_outcome").isNull() | F.col("static_outcome").isin(
         "unsupported_service", "invalid_amount", "amount_out_of_range")
     movable = F.col("static_outcome").isNull()
@@ -195,7 +200,8 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
                .withColumn("segment", F.floor(F.unix_seconds("service_at") / F.lit(SEGMENT_SECONDS)))
                .withColumn("prefix", running)
                .withColumn("withdrawal_prefix",
-                           F.when(movable & (F.col("service_type") == "Withdrawal"), F.col("prefix"))))
+                           F.when(movable & (F.col("service_type") == "Withdrawal"), F.col("prefix")))
+               .checkpoint(eager=True))
     placed = to_fold.join(_segment_starts(to_fold, openings), ["branch_id", "segment"])
     clean = F.col("first_unclean").isNull() | (F.col("segment") < F.col("first_unclean"))
     posted_from_sums = placed.filter(clean).select(
@@ -203,8 +209,8 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
         F.coalesce("static_outcome", F.lit("posted")).alias("outcome"),
         from_cents(F.col("start") + F.col("prefix")).alias("balance_after"))
 
-    ship_package(events.sparkSession)
-    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ship_package(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folded = (placed.filter(~clean)
               .select("event_id", "branch_id", "channel", "service_type", "service_at", "amount",
                       "static_outcome", "delta_cents", F.col("fold_from").alias("opening_cents"))
