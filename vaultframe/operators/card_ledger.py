@@ -5,8 +5,9 @@ depend on balances (amount, ownership, NULL balances) are Column expressions.
 The balance checks (insufficient funds, overpayment) and the over-limit block
 make outcomes depend on earlier payments, so they are folded in order. After the
 ownership check, an accepted payment only touches accounts and cards of the
-requesting customer, so the fold is keyed by customer: the requests are
-hash-partitioned by customer, sorted within partitions and folded with
+requesting customer, so the fold is keyed by customer. Up to a customer's first
+request that could be refused, window sums give the exact balances; only the
+rest is hash-partitioned by customer, sorted within partitions and folded with
 ``mapInPandas``; state lives only while one customer's rows stream past.
 """
 
@@ -16,7 +17,7 @@ from typing import Iterator, NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import cents, dedupe_by_key, from_cents, money_text
@@ -109,6 +110,20 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "card_cents": pd.array(card_after, dtype="Int64"), "card_blocked": blocked})
 
 
+def _first_refusals(rows: DataFrame) -> DataFrame:
+    """Per customer, the position of the first request that could be refused.
+
+    With every earlier balance-checked request accepted, the running debits per
+    account and credits per card (window sums, partitioned by account and by
+    card) give each request's balances exactly; the first request whose account
+    or card would go below zero is the first possible refusal. Positions are
+    ``(requested_at, payment_id)`` structs; customers without one give no row.
+    """
+    return (rows.filter(F.col("account_open_cents") - F.col("account_prefix") < 0)
+            .unionByName(rows.filter(F.col("card_open_cents") - F.col("card_prefix") < 0))
+            .groupBy("customer_id").agg(F.min("position").alias("first_refusal")))
+
+
 def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFrame,
                         partitions: int | None = None) -> DataFrame:
     """One row per distinct request with its outcome and the balances after it.
@@ -116,14 +131,61 @@ def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFra
     ``account_balance_after`` and ``card_outstanding_after`` are NULL for
     invalid amounts, out-of-range amounts and wrong owners. ``card_blocked`` is
     true on the accepted payment that leaves an unblocked card over its limit.
+
+    Plan: until a customer's first request that could be refused, every request
+    is accepted, so balances are running sums (window functions partitioned by
+    account and by card, JVM side) and blocks are the first over-limit payment
+    per card. From that request on, the customer's requests are folded in order,
+    starting from the balances and statuses the earlier requests left; customers
+    who never run short never reach the fold.
     """
-    checkpoint_dir(payments.sparkSession)
+    spark = payments.sparkSession
+    checkpoint_dir(spark)
     # read by both the fold and the statically refused rows: computed once, from files
     classified = classify_payments(payments, accounts, cards).checkpoint(eager=True)
     in_fold = F.col("static_outcome").isNull() | (F.col("static_outcome") == "unknown_balance")
-    ship_package(payments.sparkSession)
-    n = partitions or int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (classified.filter(in_fold)
+    movable = F.col("static_outcome").isNull()
+    order = ["requested_at", "payment_id"]
+    upto = Window.unboundedPreceding, Window.currentRow
+    by_account = Window.partitionBy("account_id").orderBy(*order).rowsBetween(*upto)
+    by_card = Window.partitionBy("card_id").orderBy(*order).rowsBetween(*upto)
+    paid = F.when(movable, F.col("amount_cents")).otherwise(F.lit(0))
+    rows = (classified.filter(in_fold)
+            .withColumn("position", F.struct(*order))
+            .withColumn("paid_cents", paid)
+            .withColumn("account_prefix", F.sum("paid_cents").over(by_account))
+            .withColumn("card_prefix", F.sum("paid_cents").over(by_card))
+            .checkpoint(eager=True))
+    placed = rows.join(_first_refusals(rows), "customer_id", "left")
+    clean = F.col("first_refusal").isNull() | (F.col("position") < F.col("first_refusal"))
+
+    card_after = F.col("card_open_cents") - F.col("card_prefix")
+    over = (movable & (card_after > F.col("limit_cents")) & F.col("card_status").isNotNull()
+            & (F.col("card_status") != "Blocked"))
+    first_over = F.min(F.when(over, F.col("position"))).over(Window.partitionBy("card_id"))
+    early = placed.filter(clean)
+    from_sums = early.select(
+        "payment_id", "customer_id", "account_id", "card_id", "amount",
+        F.coalesce("static_outcome", F.lit("accepted")).alias("outcome"),
+        from_cents(F.col("account_open_cents") - F.col("account_prefix"), 12).alias("account_balance_after"),
+        from_cents(card_after, 10).alias("card_outstanding_after"),
+        F.coalesce(over & (F.col("position") == first_over), F.lit(False)).alias("card_blocked"))
+
+    # balances and statuses the early requests leave for the fold
+    acct_left = early.groupBy("account_id").agg(F.sum("paid_cents").alias("acct_paid"))
+    card_left = early.groupBy("card_id").agg(
+        F.sum("paid_cents").alias("card_paid"), F.max(over.cast("int")).alias("was_blocked"))
+    late = (placed.filter(~clean)
+            .join(acct_left, "account_id", "left").join(card_left, "card_id", "left")
+            .withColumn("account_open_cents", F.col("account_open_cents") - F.coalesce("acct_paid", F.lit(0)))
+            .withColumn("card_open_cents", F.col("card_open_cents") - F.coalesce("card_paid", F.lit(0)))
+            .withColumn("card_status", F.when(F.col("was_blocked") == 1, F.lit("Blocked"))
+                        .otherwise(F.col("card_status"))))
+    ship_package(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folded = (late.select("payment_id", "customer_id", "account_id", "card_id", "amount", "requested_at",
+                          "static_outcome", "amount_cents", "account_open_cents", "card_open_cents",
+                          "limit_cents", "card_status")
               .repartition(n, "customer_id")
               .sortWithinPartitions("customer_id", "requested_at", "payment_id")
               .mapInPandas(_fold_partition, _FOLD_SCHEMA)
@@ -136,7 +198,7 @@ def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFra
         F.lit(None).cast("decimal(12,2)").alias("account_balance_after"),
         F.lit(None).cast("decimal(10,2)").alias("card_outstanding_after"),
         F.lit(False).alias("card_blocked"))
-    return folded.unionByName(unfolded)
+    return from_sums.unionByName(folded).unionByName(unfolded)
 
 
 def accounts_after_payments(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
