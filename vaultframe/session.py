@@ -110,16 +110,6 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
         folder.rstrip("/") + "/_COMPLETE")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the session's file system (local or distributed)."""
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 _SHIPPED: set[int] = set()
 
 

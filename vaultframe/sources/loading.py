@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +52,16 @@ def load_bank_tables(spark: SparkSession, data_dir: str, run_dir: str,
     ``<run_dir>/tables/<name>``; untypeable rows go to
     ``<run_dir>/quarantine/<name>`` with a reason. Fails when a table is missing.
     Counts come from the written files, so rows_read = loaded + quarantined.
+    Each raw table is scanned once: it is kept (memory, then disk) for its two
+    writes and released after them.
     """
     report = []
     for name in tables:
-        raw = spark.read.parquet(table_path(data_dir, name))
+        raw = spark.read.parquet(table_path(data_dir, name)).persist(StorageLevel.MEMORY_AND_DISK)
         typed = type_table(raw, name)
         typed.loaded.write.parquet(f"{run_dir}/tables/{name}")
         typed.quarantined.write.parquet(f"{run_dir}/quarantine/{name}")
+        raw.unpersist()
         loaded = spark.read.parquet(f"{run_dir}/tables/{name}").count()
         quarantined = spark.read.parquet(f"{run_dir}/quarantine/{name}").count()
         report.append((name, loaded + quarantined, loaded, quarantined))

@@ -37,6 +37,21 @@ from vaultframe.streaming.runner import run_until_caught_up, stream_run_dir
 
 LATENESS = timedelta(hours=72)
 FINAL = "final"
+# Largest id list pushed into a table scan as an IN filter; beyond it, a semi-join.
+PUSHED_ID_LIMIT = 20_000
+
+
+def rows_for_ids(table: DataFrame, key: str, ids_from: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``key`` occurs in ``ids_from``.
+
+    A micro-batch names few ids, so they are pushed into the scan as an IN
+    filter, which Parquet answers from row-group statistics instead of reading
+    the whole table; a longer list falls back to a semi-join.
+    """
+    ids = [r[0] for r in ids_from.select(key).distinct().limit(PUSHED_ID_LIMIT + 1).collect()]
+    if len(ids) <= PUSHED_ID_LIMIT:
+        return table.filter(F.col(key).isin(ids))
+    return table.join(ids_from.select(key).distinct(), key, "left_semi")
 
 
 class VersionedState:
@@ -218,10 +233,12 @@ class CardPaymentStream(OrderedLedgerStream):
     def _post(self, released: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
         acc_paid = totals.filter(F.col("kind") == "account").select(F.col("id").alias("account_id"), "paid")
         card_paid = totals.filter(F.col("kind") == "card").select(F.col("id").alias("card_id"), "paid", "blocked")
-        accounts = (self.accounts.join(acc_paid, "account_id", "left")
+        accounts = (rows_for_ids(self.accounts, "account_id", released)
+                    .join(acc_paid, "account_id", "left")
                     .withColumn("balance", F.when(F.col("paid").isNull(), F.col("balance"))
                                 .otherwise(F.col("balance") - F.col("paid")).cast("decimal(12,2)")).drop("paid"))
-        cards = (self.cards.join(card_paid, "card_id", "left")
+        cards = (rows_for_ids(self.cards, "card_id", released)
+                 .join(card_paid, "card_id", "left")
                  .withColumn("outstanding", F.when(F.col("paid").isNull(), F.col("outstanding"))
                              .otherwise(F.col("outstanding") - F.col("paid")).cast("decimal(10,2)"))
                  .withColumn("status", F.when(F.coalesce("blocked", F.lit(False)), F.lit("Blocked"))
