@@ -94,6 +94,17 @@ def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> st
     return f"{output_root(spark, out_dir).rstrip('/')}/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def audit_path(spark: SparkSession, audit: str, run_dir: str, out_dir: str | None = None) -> str:
+    """Where a run appends to an audit table: ``<root>/audit/<audit>/run=<run id>``.
+
+    Each audit table is one Parquet table partitioned by run, so every run
+    appends a partition and ``spark.read.parquet(<root>/audit/<audit>)`` reads
+    the whole history with a ``run`` column.
+    """
+    run_id = run_dir.rstrip("/").rsplit("/", 1)[-1]
+    return f"{output_root(spark, out_dir).rstrip('/')}/audit/{audit}/run={run_id}"
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back.
 
