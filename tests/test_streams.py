@@ -128,3 +128,27 @@ def test_unordered_tables_in_one_micro_batch_equal_batch(spark, odd_dir, tmp_pat
     assert keyed(cash, "event_id") == keyed(cash_ledger.post_cash(t["cash_events"], t["branches"]), "event_id")
     assert keyed(pay, "payment_id") == keyed(
         card_ledger.apply_card_payments(t["card_payments"], t["accounts"], t["credit_cards"]), "payment_id")
+
+
+def test_card_blocked_once_and_old_status_comes_from_state(spark, tmp_path):
+    from tests.rows import D, table
+    source = tmp_path / "source"
+    (source / "credit_cards.parquet").mkdir(parents=True)
+
+    def card(status, outstanding):
+        return {"card_id": 7, "customer_id": 1, "card_type": "Visa", "card_number": "7", "cvv": 1,
+                "credit_limit": D("1000.00"), "outstanding": D(outstanding), "status": status}
+
+    updates = [[card("Active", "500.00")], [card("Active", "1500.00")], [card("Active", "1600.00")]]
+    for i, rows in enumerate(updates):
+        folder = tmp_path / f"u{i}"
+        table(spark, "credit_cards", rows).coalesce(1).write.parquet(str(folder))
+        part = next(p for p in os.listdir(folder) if p.endswith(".parquet"))
+        target = source / "credit_cards.parquet" / f"part-{i}.parquet"
+        shutil.copy2(folder / part, target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    blocks = audits.stream_card_blocks(spark, str(source), run_dir=str(tmp_path / "run"),
+                                       max_files_per_trigger=1).collect()
+    assert len(blocks) == 1
+    assert blocks[0].old_status == "Active"
+    assert blocks[0].reason == "Outstanding Balance (1500.00) exceeded Credit Limit (1000.00)"
