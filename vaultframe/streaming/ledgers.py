@@ -23,8 +23,6 @@ time, not with the history of the stream.
 from __future__ import annotations
 
 from datetime import timedelta
-from typing import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,22 +82,26 @@ class OrderedLedgerStream:
     """The held / released bookkeeping shared by the ledger streams.
 
     ``table`` names the streamed table, ``key`` its event id and ``time`` its
-    event time. ``post(released, totals)`` posts released events starting from
-    the running ``totals`` and returns ``(outcomes, new_totals)``, where totals
-    are additive per-key sums of what has been posted so far.
+    event time. Subclasses post released events starting from the running
+    totals (:meth:`post`) and add a batch's written outcomes to the totals
+    (:meth:`next_totals`); totals are additive per-key sums of what has been
+    posted so far.
     """
 
     def __init__(self, spark: SparkSession, run: str, table: str, key: str, time: str,
-                 totals_schema: str, totals_key: str,
-                 post: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
-                 outcome_schema: str):
+                 totals_schema: str, outcome_schema: str):
         self.spark, self.run, self.table = spark, run, table
         self.key, self.time = key, time
         self.raw_schema = schema_of(table).simpleString()[len("struct<"):-1].replace(":", " ")
-        self.totals_schema, self.totals_key = totals_schema, totals_key
-        self.post, self.outcome_schema = post, outcome_schema
+        self.totals_schema, self.outcome_schema = totals_schema, outcome_schema
         self.state = VersionedState(spark, f"{run}/_state")
 
+    def post(self, released: DataFrame, totals: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
@@ -113,8 +115,10 @@ class OrderedLedgerStream:
         return (self.state.read("held", prev, self.raw_schema), self.state.read("seen", prev, seen_schema),
                 self.state.read("totals", prev, self.totals_schema), meta[0] if meta else None)
 
-    def _write_outcomes(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.run}/outcomes/batch={name}")
+    def _write_outcomes(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.run}/outcomes/batch={name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(self.outcome_schema).parquet(path)
 
     def step(self, batch: DataFrame, epoch: int) -> None:
         """Process one micro-batch and commit the next state version."""
@@ -136,9 +140,9 @@ class OrderedLedgerStream:
         else:
             ready = t.isNull()
         released = pool.filter(ready)
-        outcomes, new_totals = self.post(released, totals)
-        late_rows = self._late_outcomes(late)
-        self._write_outcomes(f"{epoch:012d}", outcomes.unionByName(late_rows))
+        written = self._write_outcomes(f"{epoch:012d}",
+                                       self.post(released, totals).unionByName(self._late_outcomes(late)))
+        new_totals = self.next_totals(written.filter(F.col("outcome") != "late"), totals)
         keep_ids = F.lit(True) if new_max is None else (t.isNull() | (t >= F.lit(new_max - 2 * LATENESS)))
         next_seen = (seen.unionByName(released.select(self.key, self.time))
                      .unionByName(late.select(self.key, self.time)).filter(keep_ids))
@@ -152,8 +156,7 @@ class OrderedLedgerStream:
     def drain(self) -> None:
         """Post every held event in order, once the input has ended."""
         held, _, totals, _ = self._load(None)
-        outcomes, _ = self.post(held, totals)
-        self._write_outcomes(FINAL, outcomes)
+        self._write_outcomes(FINAL, self.post(held, totals))
 
     def _late_outcomes(self, late: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -179,21 +182,22 @@ class CashLedgerStream(OrderedLedgerStream):
     def __init__(self, spark: SparkSession, run: str, branches: DataFrame):
         self.branches = branches
         super().__init__(spark, run, "cash_events", "event_id", "service_at",
-                         "branch_id string, net decimal(22,2)", "branch_id", self._post, _CASH_OUTCOME_SCHEMA)
+                         "branch_id string, net decimal(22,2)", _CASH_OUTCOME_SCHEMA)
 
-    def _post(self, released: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def post(self, released: DataFrame, totals: DataFrame) -> DataFrame:
         openings = (vault_openings(self.branches)
                     .join(totals.withColumnRenamed("branch_id", "canonical_branch"), "canonical_branch", "left")
                     .withColumn("opening", (F.col("opening") + F.coalesce("net", F.lit(0))).cast("decimal(12,2)"))
                     .drop("net"))
-        outcomes = post_cash(released, self.branches, openings=openings).persist()
+        return post_cash(released, self.branches, openings=openings)
+
+    def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
         signed = F.when(F.col("service_type") == "Deposit", F.col("amount")).otherwise(-F.col("amount"))
         moved = (outcomes.filter(F.col("outcome") == "posted").groupBy("branch_id")
                  .agg(F.sum(signed).alias("moved")))
-        new_totals = (totals.join(moved, "branch_id", "full")
-                      .select("branch_id", (F.coalesce("net", F.lit(0)) + F.coalesce("moved", F.lit(0)))
-                              .cast("decimal(22,2)").alias("net")))
-        return outcomes, new_totals
+        return (totals.join(moved, "branch_id", "full")
+                .select("branch_id", (F.coalesce("net", F.lit(0)) + F.coalesce("moved", F.lit(0)))
+                        .cast("decimal(22,2)").alias("net")))
 
     def _late_outcomes(self, late: DataFrame) -> DataFrame:
         canonical = vault_openings(self.branches).select("canonical_branch", "bkey")
@@ -227,10 +231,9 @@ class CardPaymentStream(OrderedLedgerStream):
     def __init__(self, spark: SparkSession, run: str, accounts: DataFrame, cards: DataFrame):
         self.accounts, self.cards = accounts, cards
         super().__init__(spark, run, "card_payments", "payment_id", "requested_at",
-                         "kind string, id bigint, paid decimal(22,2), blocked boolean", "id",
-                         self._post, _PAYMENT_OUTCOME_SCHEMA)
+                         "kind string, id bigint, paid decimal(22,2), blocked boolean", _PAYMENT_OUTCOME_SCHEMA)
 
-    def _post(self, released: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def post(self, released: DataFrame, totals: DataFrame) -> DataFrame:
         acc_paid = totals.filter(F.col("kind") == "account").select(F.col("id").alias("account_id"), "paid")
         card_paid = totals.filter(F.col("kind") == "card").select(F.col("id").alias("card_id"), "paid", "blocked")
         accounts = (rows_for_ids(self.accounts, "account_id", released)
@@ -243,7 +246,9 @@ class CardPaymentStream(OrderedLedgerStream):
                              .otherwise(F.col("outstanding") - F.col("paid")).cast("decimal(10,2)"))
                  .withColumn("status", F.when(F.coalesce("blocked", F.lit(False)), F.lit("Blocked"))
                              .otherwise(F.col("status"))).drop("paid", "blocked"))
-        outcomes = apply_card_payments(released, accounts, cards).persist()
+        return apply_card_payments(released, accounts, cards)
+
+    def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
         accepted = outcomes.filter(F.col("outcome") == "accepted")
         moved = (accepted.groupBy(F.col("account_id").alias("id"))
                  .agg(F.sum("amount").alias("moved"), F.lit(False).alias("now_blocked"))
@@ -251,13 +256,12 @@ class CardPaymentStream(OrderedLedgerStream):
                  .unionByName(accepted.groupBy(F.col("card_id").alias("id"))
                               .agg(F.sum("amount").alias("moved"), F.max("card_blocked").alias("now_blocked"))
                               .withColumn("kind", F.lit("card"))))
-        new_totals = (totals.join(moved, ["kind", "id"], "full")
-                      .select("kind", "id",
-                              (F.coalesce("paid", F.lit(0)) + F.coalesce("moved", F.lit(0))).cast("decimal(22,2)")
-                              .alias("paid"),
-                              (F.coalesce("blocked", F.lit(False)) | F.coalesce("now_blocked", F.lit(False)))
-                              .alias("blocked")))
-        return outcomes, new_totals
+        return (totals.join(moved, ["kind", "id"], "full")
+                .select("kind", "id",
+                        (F.coalesce("paid", F.lit(0)) + F.coalesce("moved", F.lit(0))).cast("decimal(22,2)")
+                        .alias("paid"),
+                        (F.coalesce("blocked", F.lit(False)) | F.coalesce("now_blocked", F.lit(False)))
+                        .alias("blocked")))
 
     def _late_outcomes(self, late: DataFrame) -> DataFrame:
         return late.select("payment_id", "customer_id", "account_id", "card_id", "amount",
