@@ -286,3 +286,17 @@ def daily_positions(outcomes: DataFrame, branches: DataFrame) -> DataFrame:
                  .cast("decimal(12,2)").alias("closing_balance"),
                  F.count_if(F.col("outcome") == "posted").alias("posted"),
                  F.count_if(F.col("outcome") != "posted").alias("refused")))
+
+
+def floor_refusals(outcomes: DataFrame) -> DataFrame:
+    """Withdrawals refused at the vault floor, per branch and UTC day.
+
+    For each day with at least one refusal: how many withdrawals were refused,
+    the cash they asked for, and the lowest balance the vault showed that day
+    (the balance the refused withdrawals met).
+    """
+    return (outcomes.filter(F.col("outcome") == "below_floor")
+            .groupBy("branch_id", utc_date("service_at").alias("service_date"))
+            .agg(F.count(F.lit(1)).alias("refused_withdrawals"),
+                 F.sum("amount").cast("decimal(22,2)").alias("refused_amount"),
+                 F.min("balance_after").alias("lowest_balance")))

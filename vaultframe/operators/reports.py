@@ -242,3 +242,34 @@ def low_balance_accounts(accounts: DataFrame, limit: str = "1000.00") -> DataFra
     """Accounts whose balance is strictly below ``limit``, of any type or status."""
     return accounts.filter(F.col("balance") < F.lit(limit).cast("decimal(12,2)")).select(
         "account_id", "customer_id", "account_type", "balance", "status")
+
+
+def interest_schedule_summary(deposits: DataFrame) -> DataFrame:
+    """Scheduled and paid deposit interest per due month, by deposit status.
+
+    Schedule entries without a due date form their own month (NULL); NULL
+    interest counts as an entry but adds nothing to the total.
+    """
+    entries = deposits.select(F.col("status").alias("deposit_status"), F.explode("schedule").alias("s"))
+    return (entries.groupBy("deposit_status", F.col("s.status").alias("schedule_status"),
+                            F.trunc(F.col("s.due_on"), "month").alias("due_month"))
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.sum("s.interest").cast("decimal(20,2)").alias("total_interest")))
+
+
+def ticket_feedback_summary(tickets: DataFrame) -> DataFrame:
+    """Tickets and their feedback per category, categories compared ignoring case
+    and trailing blanks.
+
+    The category shown is the group's smallest spelling. Ratings outside 1-5 are
+    counted apart and left out of the average.
+    """
+    rating = F.col("feedback.rating")
+    valid = rating.between(1, 5)
+    return (tickets.groupBy(F.lower(F.rtrim("category")).alias("category_key"))
+            .agg(F.min("category").alias("category"),
+                 F.count(F.lit(1)).alias("tickets"),
+                 F.count("feedback").alias("with_feedback"),
+                 F.avg(F.when(valid, rating)).alias("average_rating"),
+                 F.count_if(rating.isNotNull() & ~valid).alias("out_of_range_ratings"))
+            .drop("category_key"))

@@ -149,3 +149,11 @@ def card_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_deposit_total(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, "customers", "fixed_deposits")
     return metrics.active_deposit_total(t["customers"], t["fixed_deposits"])
+
+
+def interest_schedule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.interest_schedule_summary(read_table(spark, data_dir, "fixed_deposits"))
+
+
+def ticket_feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ticket_feedback_summary(read_table(spark, data_dir, "tickets"))
