@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultframe.functions.columns import dedupe_by_key
 from vaultframe.operators import changes, quality
-from vaultframe.session import mark_complete, new_run_dir, write_parquet
+from vaultframe.session import mark_complete, new_run_dir, run_concurrently, write_parquet
 from vaultframe.sources import loading, nested
 from vaultframe.sources.schemas import BANK_TABLES, key_column
 from vaultframe.sources.tables import read_table, read_tables
@@ -39,14 +39,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Findings per table and check kind, combining all three checks.
 
-    The three finding sets are written first and the summary counts the written
-    files, so each check runs once.
+    The three finding sets are written first, side by side, and the summary
+    counts the written files, so each check runs once.
     """
     tables = read_tables(spark, data_dir, *BANK_TABLES)
     run = new_run_dir(spark, "quality_summary", out_dir)
-    rows = write_parquet(quality.validate_tables(tables), f"{run}/row_rules")
-    uniq = write_parquet(quality.check_unique(tables), f"{run}/unique")
-    refs = write_parquet(quality.check_references(tables), f"{run}/references")
+    found = run_concurrently({
+        "row_rules": lambda: write_parquet(quality.validate_tables(tables), f"{run}/row_rules"),
+        "unique": lambda: write_parquet(quality.check_unique(tables), f"{run}/unique"),
+        "references": lambda: write_parquet(quality.check_references(tables), f"{run}/references")})
+    rows, uniq, refs = found["row_rules"], found["unique"], found["references"]
     summary = write_parquet(quality.quality_summary(list(BANK_TABLES), rows, uniq, refs), f"{run}/summary")
     mark_complete(spark, run)
     return summary
@@ -59,12 +61,14 @@ EVENT_TABLES = ("logins", "cash_events", "card_payments")
 def deduplicate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each event table with one row per event id; report rows in and out."""
     run = new_run_dir(spark, "deduplicate_events", out_dir)
-    report = []
-    for name in EVENT_TABLES:
+
+    def dedupe(name: str) -> tuple[str, int, int, int]:
         raw = read_table(spark, data_dir, name)
         clean = write_parquet(dedupe_by_key(raw, key_column(name)), f"{run}/{name}")
         rows_in, rows_out = raw.count(), clean.count()
-        report.append((name, rows_in, rows_out, rows_in - rows_out))
+        return name, rows_in, rows_out, rows_in - rows_out
+
+    report = list(run_concurrently({name: (lambda n=name: dedupe(n)) for name in EVENT_TABLES}).values())
     mark_complete(spark, run)
     return spark.createDataFrame(report, "table_name string, rows_in bigint, rows_out bigint, copies_removed bigint")
 

@@ -150,3 +150,17 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from a few driver threads; returns their results.
+
+    Spark schedules jobs submitted from different threads side by side, so many
+    small per-table jobs fill the cluster instead of queueing one by one. The
+    first failure is raised once all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}

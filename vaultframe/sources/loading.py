@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultframe.session import run_concurrently
 from vaultframe.sources.schemas import BANK_TABLES, key_column, schema_of
 from vaultframe.sources.tables import table_path
 
@@ -53,10 +54,10 @@ def load_bank_tables(spark: SparkSession, data_dir: str, run_dir: str,
     ``<run_dir>/quarantine/<name>`` with a reason. Fails when a table is missing.
     Counts come from the written files, so rows_read = loaded + quarantined.
     Each raw table is scanned once: it is kept (memory, then disk) for its two
-    writes and released after them.
+    writes and released after them. Tables load side by side from a few driver
+    threads.
     """
-    report = []
-    for name in tables:
+    def load(name: str) -> tuple[str, int, int, int]:
         raw = spark.read.parquet(table_path(data_dir, name)).persist(StorageLevel.MEMORY_AND_DISK)
         typed = type_table(raw, name)
         typed.loaded.write.parquet(f"{run_dir}/tables/{name}")
@@ -64,6 +65,8 @@ def load_bank_tables(spark: SparkSession, data_dir: str, run_dir: str,
         raw.unpersist()
         loaded = spark.read.parquet(f"{run_dir}/tables/{name}").count()
         quarantined = spark.read.parquet(f"{run_dir}/quarantine/{name}").count()
-        report.append((name, loaded + quarantined, loaded, quarantined))
+        return name, loaded + quarantined, loaded, quarantined
+
+    report = list(run_concurrently({name: (lambda n=name: load(n)) for name in tables}).values())
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
