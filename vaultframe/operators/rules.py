@@ -7,6 +7,7 @@ partition the input: conditions are made NULL-safe before splitting on them.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,12 @@ from vaultframe.operators.reports import live_deposits
 DEFAULT_AS_OF = "2025-04-15 00:00:00"
 
 
+def utc_instant(text: str) -> datetime:
+    """An ISO date-time read as UTC, so the instant does not depend on the session time zone."""
+    value = datetime.fromisoformat(text)
+    return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value
+
+
 def audit_new_customers(customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One new-customer audit row per inserted customer, keyed by the customer id."""
     return customers.select("customer_id", "first_name", "last_name", "email", "phone",
@@ -62,7 +69,7 @@ def block_over_limit_cards(cards: DataFrame, as_of: str = DEFAULT_AS_OF) -> Card
         F.concat(F.lit("Outstanding Balance ("), money_text("outstanding"),
                  F.lit(") exceeded Credit Limit ("), money_text("credit_limit"), F.lit(")")).alias("reason"),
         F.col("status").alias("old_status"), F.lit("Blocked").alias("new_status"),
-        F.lit(as_of).cast("timestamp").alias("blocked_at"))
+        F.lit(utc_instant(as_of)).alias("blocked_at"))
     snapshot = flagged.withColumn(
         "status", F.when(F.col("_block"), F.lit("Blocked")).otherwise(F.col("status"))).drop("_block")
     return CardBlocks(snapshot, audit)
