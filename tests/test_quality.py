@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from tests.rows import D, branch, table
+from tests.rows import branch, table
 from vaultframe.operators import quality
 from vaultframe.sources.loading import type_table
 from vaultframe.sources.tables import read_tables
