@@ -29,3 +29,12 @@ def test_quantiles_within_rank_error(spark, odd_dir):
             below = sum(1 for x in values if x < v)
             at_most = sum(1 for x in values if x <= v)
             assert below <= (q + 0.01) * row.n and at_most >= (q - 0.01) * row.n
+
+
+def test_types_with_only_null_balances_still_get_a_row(spark):
+    from tests.rows import D, table
+    accounts = table(spark, "accounts", [
+        {"account_id": 1, "customer_id": 1, "account_type": "Business", "balance": None, "status": "Active"},
+        {"account_id": 2, "customer_id": 1, "account_type": "Savings", "balance": D("5.00"), "status": "Active"}])
+    got = {r.account_type: (r.n, r.p50, r.p99) for r in activity.account_balance_quantiles_approx(accounts).collect()}
+    assert got == {"Business": (0, None, None), "Savings": (1, D("5.00"), D("5.00"))}

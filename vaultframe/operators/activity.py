@@ -50,9 +50,15 @@ def login_distinct_ips_approx(logins: DataFrame) -> DataFrame:
 
 
 def account_balance_quantiles_approx(accounts: DataFrame) -> DataFrame:
-    """Approximate median and 99th percentile of balances per account type."""
+    """Approximate median and 99th percentile of balances per account type.
+
+    Every type present gets a row; ``n`` counts its non-NULL balances, and a
+    type whose balances are all NULL has NULL quantiles. The quantile sketch is
+    merged from per-task partial sketches, so a large type costs no shuffle of
+    its balances.
+    """
     q = F.percentile_approx("balance", [0.5, 0.99], QUANTILE_ACCURACY)
-    return (accounts.filter(F.col("balance").isNotNull()).groupBy("account_type")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    return (accounts.groupBy("account_type")
+            .agg(F.count("balance").alias("n"), q.alias("q"))
             .select("account_type", "n", F.col("q")[0].cast("decimal(12,2)").alias("p50"),
                     F.col("q")[1].cast("decimal(12,2)").alias("p99")))
