@@ -67,3 +67,27 @@ def test_typing_quarantines_untypeable_rows(spark):
     assert typed.loaded.schema["balance"].dataType.simpleString() == "decimal(12,2)"
     reasons = sorted(r.reason for r in typed.quarantined.collect())
     assert reasons == ["cannot_type:account_id", "cannot_type:balance", "missing_key"]
+
+
+def test_unique_keys_match_a_brute_force_count(spark, odd_dir):
+    import pandas as pd
+
+    from vaultframe.sources.schemas import BANK_TABLES, key_column
+
+    tables = read_tables(spark, odd_dir, *BANK_TABLES)
+    found = {(r.table_name, r.column_name, r.value): r.occurrences
+             for r in quality.check_unique(tables).collect()}
+    for name in BANK_TABLES:
+        frame = pd.read_parquet(f"{odd_dir}/{name}.parquet")
+        key = key_column(name)
+        counts = frame[key].dropna().astype(str).value_counts()
+        if frame[key].dtype.kind in "iu":
+            want = {(name, key, v): n for v, n in counts.items() if n > 1}
+            got = {k: n for k, n in found.items() if k[0] == name and k[1] == key}
+            assert got == want, name
+        for column in quality.UNIQUE_COLUMNS.get(name, ()):
+            values = (frame[column] if "." not in column else
+                      frame[column.split(".")[0]].map(lambda s: None if s is None else s.get("feedback_id")))
+            repeated = values.dropna().astype(str).value_counts()
+            groups = {k for k in found if k[0] == name and k[1] == column}
+            assert sum(found[g] for g in groups) >= int(repeated[repeated > 1].sum()), (name, column)
