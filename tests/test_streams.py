@@ -152,3 +152,30 @@ def test_card_blocked_once_and_old_status_comes_from_state(spark, tmp_path):
     assert len(blocks) == 1
     assert blocks[0].old_status == "Active"
     assert blocks[0].reason == "Outstanding Balance (1500.00) exceeded Credit Limit (1000.00)"
+
+
+def test_any_batch_sizes_give_the_batch_result(spark, small_dir, tmp_path_factory):
+    """Read in stored order, split into any number of files and micro-batches,
+    the ledger streams end equal to the batch jobs."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    t = read_tables(spark, small_dir, "cash_events", "branches", "card_payments", "accounts", "credit_cards")
+    want_cash = keyed(cash_ledger.post_cash(t["cash_events"], t["branches"]), "event_id")
+    want_pay = keyed(card_ledger.apply_card_payments(t["card_payments"], t["accounts"], t["credit_cards"]),
+                     "payment_id")
+
+    @settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(parts=st.integers(min_value=2, max_value=7), per_trigger=st.integers(min_value=1, max_value=3))
+    def check(parts, per_trigger):
+        root = str(tmp_path_factory.mktemp("sizes"))
+        for name in ("cash_events", "card_payments"):
+            split_in_stored_order(small_dir, root, name, parts)
+        for name in ("branches", "accounts", "credit_cards"):
+            shutil.copy2(f"{small_dir}/{name}.parquet", f"{root}/{name}.parquet")
+        cash = ledgers.stream_cash_ledger(spark, root, run_dir=f"{root}/cash", max_files_per_trigger=per_trigger)
+        pay = ledgers.stream_card_payments(spark, root, run_dir=f"{root}/pay", max_files_per_trigger=per_trigger)
+        assert keyed(cash, "event_id") == want_cash
+        assert keyed(pay, "payment_id") == want_pay
+
+    check()
