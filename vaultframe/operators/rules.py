@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import dedupe_by_key, money_text
@@ -191,3 +191,53 @@ def unfreeze_accounts(accounts: DataFrame) -> AccountChange:
                           F.when(thawed, F.lit("Active")).otherwise(F.col("status")).alias("status"),
                           thawed.alias("unfrozen"))
     return AccountChange(out, out.agg(F.count_if(F.col("unfrozen")).alias("unfrozen_accounts")))
+
+
+def apply_card_updates(cards: DataFrame, updates: DataFrame) -> CardBlocks:
+    """Apply a batch of card updates in time order, blocking each card at its first breach.
+
+    ``updates`` holds ``card_id``, ``updated_at`` and any of ``outstanding``,
+    ``credit_limit`` and ``status``; a NULL field leaves the value as it was, so
+    balance-only updates work. Per card, window functions carry the latest known
+    balance, limit and status through the updates (partitioned by card, so a
+    busy card is one window partition, never the whole batch). A card is blocked
+    at the first update leaving it strictly over its limit while the status
+    before that update is neither ``Blocked`` nor NULL; the block is logged with
+    that update's time, and later updates do not block it again.
+    """
+    known = cards.select("card_id", "customer_id", F.col("outstanding").alias("stored_outstanding"),
+                         F.col("credit_limit").alias("stored_limit"), F.col("status").alias("stored_status"))
+    for column in ("outstanding", "credit_limit", "status"):
+        if column not in updates.columns:
+            updates = updates.withColumn(column, F.lit(None).cast(cards.schema[column].dataType))
+    steps = updates.select("card_id", "updated_at", "outstanding", "credit_limit", "status").join(known, "card_id")
+    upto = Window.partitionBy("card_id").orderBy("updated_at").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("card_id").orderBy("updated_at").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (steps
+             .withColumn("now_outstanding", F.coalesce(F.last("outstanding", True).over(upto), "stored_outstanding"))
+             .withColumn("now_limit", F.coalesce(F.last("credit_limit", True).over(upto), "stored_limit"))
+             .withColumn("old_status", F.coalesce(F.last("status", True).over(before), "stored_status"))
+             .withColumn("breach", over_limit(F.col("now_outstanding"), F.col("now_limit"), F.col("old_status"))))
+    first = (steps.filter("breach").groupBy("card_id")
+             .agg(F.min_by(F.struct("updated_at", "customer_id", "now_outstanding", "now_limit", "old_status"),
+                           "updated_at").alias("b"))
+             .select("card_id", "b.*"))
+    audit = first.select(
+        "card_id", "customer_id",
+        F.concat(F.lit("Outstanding Balance ("), money_text("now_outstanding"),
+                 F.lit(") exceeded Credit Limit ("), money_text("now_limit"), F.lit(")")).alias("reason"),
+        "old_status", F.lit("Blocked").alias("new_status"), F.col("updated_at").alias("blocked_at"))
+    final = (steps.withColumn("now_status", F.coalesce(F.last("status", True).over(upto), "stored_status"))
+             .groupBy("card_id")
+             .agg(F.max_by(F.struct("now_outstanding", "now_limit", "now_status"), "updated_at").alias("f")))
+    blocked = first.select("card_id", F.lit(True).alias("was_blocked"))
+    snapshot = (cards.join(final, "card_id", "left").join(blocked, "card_id", "left")
+                .select(*[F.when(F.col("f").isNotNull(), F.col("f.now_outstanding")).otherwise(F.col("outstanding"))
+                          .alias("outstanding") if c == "outstanding" else
+                          F.when(F.col("f").isNotNull(), F.col("f.now_limit")).otherwise(F.col("credit_limit"))
+                          .alias("credit_limit") if c == "credit_limit" else
+                          F.when(F.col("was_blocked"), F.lit("Blocked"))
+                          .when(F.col("f").isNotNull(), F.col("f.now_status")).otherwise(F.col("status"))
+                          .alias("status") if c == "status" else F.col(c)
+                          for c in cards.columns]))
+    return CardBlocks(snapshot, audit)
