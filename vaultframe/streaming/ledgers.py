@@ -141,8 +141,8 @@ class OrderedLedgerStream:
         else:
             ready = t.isNull()
         released = pool.filter(ready)
-        written = self._write_outcomes(f"{epoch:012d}",
-                                       self.post(released, totals).unionByName(self._late_outcomes(late)))
+        posted = self._post_unless_empty(released, totals)
+        written = self._write_outcomes(f"{epoch:012d}", posted.unionByName(self._late_outcomes(late)))
         new_totals = self.next_totals(written.filter(F.col("outcome") != "late"), totals)
         keep_ids = F.lit(True) if new_max is None else (t.isNull() | (t >= F.lit(new_max - 2 * LATENESS)))
         next_seen = (seen.unionByName(released.select(self.key, self.time))
@@ -157,7 +157,13 @@ class OrderedLedgerStream:
     def drain(self) -> None:
         """Post every held event in order, once the input has ended."""
         held, _, totals, _ = self._load(None)
-        self._write_outcomes(FINAL, self.post(held, totals))
+        self._write_outcomes(FINAL, self._post_unless_empty(held, totals))
+
+    def _post_unless_empty(self, released: DataFrame, totals: DataFrame) -> DataFrame:
+        """Post released events; a batch that releases nothing skips the ledger's jobs."""
+        if released.isEmpty():
+            return self._empty(self.outcome_schema)
+        return self.post(released, totals)
 
     def _late_outcomes(self, late: DataFrame) -> DataFrame:
         raise NotImplementedError
