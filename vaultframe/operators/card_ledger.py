@@ -131,6 +131,8 @@ def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFra
     ``account_balance_after`` and ``card_outstanding_after`` are NULL for
     invalid amounts, out-of-range amounts and wrong owners. ``card_blocked`` is
     true on the accepted payment that leaves an unblocked card over its limit.
+    ``partitions`` fixes the number of fold partitions; by default adaptive
+    execution sizes them.
 
     Plan: until a customer's first request that could be refused, every request
     is accepted, so balances are running sums (window functions partitioned by
@@ -182,11 +184,11 @@ def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFra
             .withColumn("card_status", F.when(F.col("was_blocked") == 1, F.lit("Blocked"))
                         .otherwise(F.col("card_status"))))
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folded = (late.select("payment_id", "customer_id", "account_id", "card_id", "amount", "requested_at",
                           "static_outcome", "amount_cents", "account_open_cents", "card_open_cents",
                           "limit_cents", "card_status")
-              .repartition(n, "customer_id")
+              .transform(lambda df: df.repartition(partitions, "customer_id") if partitions
+                         else df.repartition("customer_id"))
               .sortWithinPartitions("customer_id", "requested_at", "payment_id")
               .mapInPandas(_fold_partition, _FOLD_SCHEMA)
               .select("payment_id", "customer_id", "account_id", "card_id", "amount", "outcome",

@@ -170,6 +170,8 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
     from its last balances. Returns one row per distinct event: the canonical
     branch id (NULL when unknown), the event's columns, ``outcome`` and
     ``balance_after`` (NULL for unknown branch, no single vault and missing time).
+    ``partitions`` fixes the number of fold partitions; by default adaptive
+    execution sizes them.
 
     Plan: the deduplicated, classified events and then the events with their
     in-segment running sums are checkpointed, since several branches of the
@@ -210,11 +212,11 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
         from_cents(F.col("start") + F.col("prefix")).alias("balance_after"))
 
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folded = (placed.filter(~clean)
               .select("event_id", "branch_id", "channel", "service_type", "service_at", "amount",
                       "static_outcome", "delta_cents", F.col("fold_from").alias("opening_cents"))
-              .repartition(n, "branch_id")
+              .transform(lambda df: df.repartition(partitions, "branch_id") if partitions
+                         else df.repartition("branch_id"))
               .sortWithinPartitions("branch_id", "service_at", "event_id")
               .mapInPandas(_fold_partition, _FOLD_SCHEMA)
               .select("event_id", "branch_id", "channel", "service_type", "service_at", "amount",
