@@ -55,9 +55,12 @@ def vault_openings(branches: DataFrame) -> DataFrame:
 
 
 def classify_cash_events(events: DataFrame, openings: DataFrame) -> DataFrame:
-    """Deduplicate events, attach the branch and set every balance-free outcome."""
+    """Deduplicate events, attach the branch and set every balance-free outcome.
+
+    ``openings`` (one row per branch) should come size-checked for broadcast.
+    """
     ev = dedupe_by_key(events, "event_id").withColumn("bkey", branch_key("branch_id"))
-    joined = ev.join(broadcast_if_small(openings), "bkey", "left")
+    joined = ev.join(openings, "bkey", "left")
     static = (F.when(F.col("canonical_branch").isNull(), "unknown_branch")
               .when(F.col("n_vaults") != 1, "no_single_vault")
               .when(F.col("service_at").isNull(), "missing_time")
