@@ -90,3 +90,31 @@ def payment_model(payments: pd.DataFrame, accounts: pd.DataFrame, cards: pd.Data
                 c[3] = "Blocked"
             out[p.payment_id] = ("accepted", a[1], c[1], blocked)
     return out
+
+
+def card_update_model(cards: pd.DataFrame, updates: pd.DataFrame) -> tuple[dict, dict]:
+    """(blocks, snapshot) applying partial card updates in time order, one by one.
+
+    blocks: card_id -> (old_status, outstanding, limit) of the first block;
+    snapshot: card_id -> (outstanding, limit, status) after all updates.
+    """
+    state = {r.card_id: [None if pd.isna(r.outstanding) else r.outstanding, r.credit_limit,
+                         None if pd.isna(r.status) else r.status, False] for r in cards.itertuples(index=False)}
+    blocks = {}
+    for u in updates.sort_values(["card_id", "updated_at"]).itertuples(index=False):
+        if u.card_id not in state:
+            continue
+        s = state[u.card_id]
+        old_status = s[2]
+        if not pd.isna(u.outstanding):
+            s[0] = u.outstanding
+        if not pd.isna(u.credit_limit):
+            s[1] = u.credit_limit
+        if u.status is not None and not pd.isna(u.status):
+            s[2] = u.status
+        if (u.card_id not in blocks and s[0] is not None and s[0] > s[1]
+                and old_status is not None and old_status != "Blocked"):
+            blocks[u.card_id] = (old_status, s[0], s[1])
+            s[3] = True
+    snapshot = {k: (v[0], v[1], "Blocked" if v[3] else v[2]) for k, v in state.items()}
+    return blocks, snapshot

@@ -75,3 +75,37 @@ def test_card_fold_equals_sequential_model(spark, requests, replay, balances):
            for r in out.collect()}
     assert got == payment_model(pd.DataFrame(rows), pd.DataFrame(accounts), pd.DataFrame(cards))
     assert len(got) == len({r["payment_id"] for r in rows})
+
+
+card_update = st.tuples(
+    st.integers(min_value=1, max_value=4),                        # card
+    st.integers(min_value=0, max_value=10_000),                   # seconds after start, distinct per card below
+    st.one_of(st.none(), st.integers(min_value=0, max_value=300_000)),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=200_000)),
+    st.sampled_from([None, None, "Active", "Blocked", "Expired"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(updates=st.lists(card_update, min_size=1, max_size=25, unique_by=lambda u: (u[0], u[1])))
+def test_card_updates_equal_sequential_model(spark, updates):
+    from tests.models import card_update_model
+    from vaultframe.operators import rules
+
+    cards = [{"card_id": i, "customer_id": 1, "card_type": "Visa", "card_number": str(i), "cvv": 1,
+              "credit_limit": D("1000.00"), "outstanding": D("500.00"), "status": s}
+             for i, s in [(1, "Active"), (2, None), (3, "Blocked"), (4, "Expired")]]
+    rows = [(c, START + timedelta(seconds=sec), None if o is None else D(o) / 100,
+             None if lim is None else D(lim) / 100, st_) for c, sec, o, lim, st_ in updates]
+    frame = spark.createDataFrame(rows, "card_id bigint, updated_at timestamp, outstanding decimal(10,2), "
+                                        "credit_limit decimal(10,2), status string")
+    result = rules.apply_card_updates(table(spark, "credit_cards", cards), frame)
+    got_blocks = {r.card_id: (r.old_status, r.reason) for r in result.audit.collect()}
+    got_cards = {r.card_id: (r.outstanding, r.credit_limit, r.status) for r in result.cards.collect()}
+    want_blocks, want_cards = card_update_model(
+        pd.DataFrame(cards), pd.DataFrame(rows, columns=["card_id", "updated_at", "outstanding", "credit_limit",
+                                                         "status"]))
+    assert got_cards == want_cards
+    assert {k: v[0] for k, v in got_blocks.items()} == {k: v[0] for k, v in want_blocks.items()}
+    for k, (_, outstanding, limit) in want_blocks.items():
+        assert got_blocks[k][1] == f"Outstanding Balance ({outstanding:.2f}) exceeded Credit Limit ({limit:.2f})"
