@@ -11,18 +11,22 @@ from vaultframe.sources.tables import read_table, read_tables
 
 
 def failed_logins_by_customer_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed logins per customer and day with the distinct addresses used."""
     return activity.failed_logins_by_customer_day(read_table(spark, data_dir, "logins"))
 
 
 def login_distinct_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct login addresses per customer."""
     return activity.login_distinct_ips_approx(read_table(spark, data_dir, "logins"))
 
 
 def account_balance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 99th-percentile balance per account type."""
     return activity.account_balance_quantiles_approx(read_table(spark, data_dir, "accounts"))
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str, as_of: str = "2025-04-15") -> DataFrame:
+    """One risk row per customer: product, deposits, debt ratio, utilisation and loans."""
     t = read_tables(spark, data_dir, "customers", "accounts", "credit_cards", "fixed_deposits",
                     "loan_applications")
     return profiles.customer_risk_profile(t["customers"], t["accounts"], t["credit_cards"],
