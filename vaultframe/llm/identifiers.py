@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultframe.llm.tables import corpus_table, stored
+from vaultframe.llm.tables import corpus_table, row_key, stored
 
 #: Known kinds, in the order in which spans of one start are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -50,11 +50,6 @@ def _holds(kind: Column, value: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(10, 15)).otherwise(True))
 
 
-def row_key(docs: DataFrame) -> Column:
-    """What names a document: its id, or a hash of its text if it has none."""
-    return F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
-
-
 def find_matches(docs: DataFrame) -> DataFrame:
     """All valid matches: ``key``, ``kind``, ``start``, ``end`` (characters), ``value`` and the text ``before``.
 

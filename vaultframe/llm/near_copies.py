@@ -6,9 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultframe.llm.identifiers import row_key
 from vaultframe.llm.rolling import Substrings, mix
-from vaultframe.llm.tables import corpus_table, map_slices, stored
+from vaultframe.llm.tables import corpus_table, map_slices, row_key, stored
 
 #: Words in a shingle, and the weighted Jaccard similarity from which texts are near copies.
 WORDS = 5

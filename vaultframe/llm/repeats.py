@@ -16,10 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultframe.llm.identifiers import row_key
 from vaultframe.llm.rolling import Substrings, mix
 from vaultframe.llm.suffixes import suffix_order
-from vaultframe.llm.tables import corpus_table, map_slices, stored
+from vaultframe.llm.tables import corpus_table, map_slices, row_key, stored
 from vaultframe.session import ship_package
 
 LENGTH = 200
@@ -210,6 +209,17 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     return map_slices(rows, start, "key long, doc_id long, n_bytes long, from array<int>, to array<int>, kept binary")
 
 
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """Put what ``cut_repeats`` leaves in place of ``text``; characters cut in part go. Other columns stay."""
+    cut = cut_repeats(docs).select("key", "kept").dropDuplicates(["key"])
+    left = map_slices(cut, lambda: lambda columns: {"text": [data.decode(errors="ignore") for data in columns["kept"]]},
+                      "key long, text string").select(F.col("key").alias("_key"), F.col("text").alias("_text"))
+    others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    rows = docs.select(row_key(docs).alias("_key"), others.alias("_doc")).join(left, "_key")
+    return rows.select(*(F.col("_text").alias("text") if name == "text" else F.col(f"_doc.`{name}`")
+                         for name in docs.columns))
+
+
 def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that repeat."""
     cut = cut_repeats(corpus_table(spark, data_dir, "documents"))

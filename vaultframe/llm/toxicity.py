@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultframe.llm.tables import corpus_table, map_slices, texts_of
+from vaultframe.llm.tables import corpus_table, map_slices, row_key, texts_of
 
 #: Toxic and clean texts that a model is fitted on at most, and the longest text used for it.
 TRAINING_TEXTS = 2500
@@ -152,6 +152,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not toxic, with all their columns; learnt as in ``score_documents``."""
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    toxic = score_texts(keyed, fit_on_labels(docs, labels.where(~held_out()))).where("score >= 0.5")
+    rows = docs.select(row_key(docs).alias("_key"), F.struct("*").alias("_doc"))
+    return (rows.join(toxic.select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+            .select(*(F.col(f"_doc.`{name}`") for name in docs.columns)))
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on labels outside the held-out fifth, then score all documents."""
     docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
