@@ -17,7 +17,7 @@ from vaultframe.session import ship_package
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 #: A shard's most texts and about its most bytes; texts in a block; queries that run together.
-SHARD_TEXTS, SHARD_BYTES, BLOCK_TEXTS, QUERY_BLOCK = 1 << 15, 32 << 20, 64, 2000
+SHARD_TEXTS, SHARD_BYTES, BLOCK_TEXTS, QUERY_BLOCK = 1 << 15, 16 << 20, 64, 2000
 
 _SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -27,12 +27,10 @@ def count_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
     Terms are hashes of lower-case words; words are runs of letters, digits and non-ASCII characters.
     """
-    data = [text.lower().encode().translate(_SPACES) + b" " for text in texts]
-    joined = np.frombuffer(b" " + b"".join(data), np.uint8)
-    edges = np.flatnonzero(np.diff((joined != 32).astype(np.int8)))
-    starts, ends = edges[::2] + 1, edges[1::2] + 1
-    text = np.searchsorted(np.cumsum([len(x) for x in data]), starts - 1, "right")
-    terms = Substrings(joined).hashes(starts, ends)
+    part = np.cumsum([len(text) for text in texts]) >> 20  # hash about a megabyte at a time
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    found = [_terms(texts[a:b], a) for a, b in zip(cuts, cuts[1:]) if a < b]
+    terms, text = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.uint64), np.empty(0, np.int64))
     order = np.lexsort((text, terms))
     terms, text_of = terms[order], text[order]
     first = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (text_of[1:] != text_of[:-1]))[:len(terms)])
@@ -40,6 +38,16 @@ def count_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
             np.bincount(text, minlength=len(texts)))
 
 
+def _terms(texts: list[str], first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word, the texts numbered from ``first``."""
+    data = [text.lower().encode().translate(_SPACES) + b" " for text in texts]
+    joined = np.frombuffer(b" " + b"".join(data), np.uint8)
+    edges = np.flatnonzero(np.diff((joined != 32).astype(np.int8)))
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    text = np.searchsorted(np.cumsum([len(x) for x in data]), starts - 1, "right") + first
+    return Substrings(joined).hashes(starts, ends), text
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """An inverted index of each shard: texts that are read together, terms and their postings."""
     ship_package(docs.sparkSession)
