@@ -2,10 +2,10 @@
 
 from vaultframe.functions.columns import (
     branch_key, cents, dedupe_by_key, from_cents, full_name, money_text,
-    utc_date, whole_years_between, casefold_key, broadcast_if_small,
+    utc_date, whole_years_between, casefold_key,
 )
 
 __all__ = [
     "branch_key", "cents", "dedupe_by_key", "from_cents", "full_name", "money_text",
-    "utc_date", "whole_years_between", "casefold_key", "broadcast_if_small",
+    "utc_date", "whole_years_between", "casefold_key",
 ]

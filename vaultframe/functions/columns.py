@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 # Text keys of the bank compare ignoring case and accents (Unicode root collation).
 CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
-# Dimension tables at or below this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def full_name(first: str | Column = "first_name", last: str | Column = "last_name") -> Column:
@@ -77,14 +75,3 @@ def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     is hot.
     """
     return df.dropDuplicates([key])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking its row count.
-
-    Tables over the limit are returned unmarked and joined by shuffle instead.
-    Only call this on dimension tables; the check runs a count over them.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import (
-    branch_key, broadcast_if_small, cents, dedupe_by_key, from_cents, utc_date,
+    branch_key, cents, dedupe_by_key, from_cents, utc_date,
 )
 from vaultframe.session import checkpoint_dir, ship_package
 from vaultframe.sources.schemas import MAX_POSTING_AMOUNT, VAULT_FLOOR
@@ -57,7 +57,7 @@ def vault_openings(branches: DataFrame) -> DataFrame:
 def classify_cash_events(events: DataFrame, openings: DataFrame) -> DataFrame:
     """Deduplicate events, attach the branch and set every balance-free outcome.
 
-    ``openings`` (one row per branch) should come size-checked for broadcast.
+    ``openings`` has one row per branch.
     """
     ev = dedupe_by_key(events, "event_id").withColumn("bkey", branch_key("branch_id"))
     joined = ev.join(openings, "bkey", "left")
@@ -189,7 +189,6 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
         events = events.filter(F.col("channel") == channel)
     if openings is None:
         openings = vault_openings(branches)
-    openings = broadcast_if_small(openings)
     spark = events.sparkSession
     checkpoint_dir(spark)
     # each is read by several branches of the result: computed once, from files
@@ -285,7 +284,7 @@ def daily_positions(outcomes: DataFrame, branches: DataFrame) -> DataFrame:
     single = vault_openings(branches).filter(F.col("n_vaults") == 1).select(
         F.col("canonical_branch").alias("branch_id"))
     return (outcomes.filter(F.col("service_at").isNotNull())
-            .join(broadcast_if_small(single), "branch_id", "left_semi")
+            .join(single, "branch_id", "left_semi")
             .groupBy("branch_id", utc_date("service_at").alias("service_date"))
             .agg(F.max_by("balance_after", F.struct("service_at", "event_id"))
                  .cast("decimal(12,2)").alias("closing_balance"),

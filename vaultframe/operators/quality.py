@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vaultframe.functions.columns import branch_key, broadcast_if_small, casefold_key
+from vaultframe.functions.columns import branch_key, casefold_key
 from vaultframe.sources.schemas import ENUMS, VAULT_FLOOR, key_column
 
 # Columns that must hold a value.
@@ -157,7 +157,7 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
         counted = (tables[child].filter(F.col(ccol).isNotNull())
                    .groupBy(F.col(ccol).alias("v")).agg(F.count(F.lit(1)).alias("rows")))
         if pcol == "branch_id":
-            parents = broadcast_if_small(tables[parent].select(branch_key(pcol).alias("k")).distinct())
+            parents = tables[parent].select(branch_key(pcol).alias("k")).distinct()
             orphans = counted.join(parents, branch_key("v") == F.col("k"), "left_anti")
         else:
             parents = tables[parent].select(F.col(pcol).alias("v")).distinct()

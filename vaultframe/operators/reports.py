@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import (
-    branch_key, broadcast_if_small, casefold_key, dedupe_by_key, full_name, money_text,
+    branch_key, casefold_key, dedupe_by_key, full_name, money_text,
 )
 
 
@@ -23,10 +23,10 @@ def employee_directory(employees: DataFrame, branches: DataFrame) -> DataFrame:
     Employees whose branch id matches no branch (ignoring case) are left out.
     Ordered by employee id.
     """
-    b = broadcast_if_small(branches.select(
+    b = branches.select(
         branch_key("branch_id").alias("bkey"),
         F.concat(F.col("branch_id"), F.lit(" - "), F.col("branch_name")).alias("branch_label"),
-        "address"))
+        "address")
     return (employees.select("employee_id", full_name().alias("employee_name"), "job_title",
                              branch_key("branch_id").alias("bkey"))
             .join(b, "bkey")
@@ -70,7 +70,7 @@ def atm_flow_by_branch(branches: DataFrame, cash_events: DataFrame) -> DataFrame
         .select("event_id", "branch_id", "service_type", "amount"), "event_id")
     flows = (events.groupBy(branch_key("branch_id").alias("bkey"), "service_type")
              .agg(F.sum("amount").cast("decimal(22,2)").alias("total_amount")))
-    b = broadcast_if_small(branches.select("branch_id", "branch_name", branch_key("branch_id").alias("bkey")))
+    b = branches.select("branch_id", "branch_name", branch_key("branch_id").alias("bkey"))
     return (flows.join(b, "bkey")
             .select("branch_id", "branch_name", "service_type", "total_amount")
             .orderBy("branch_name"))
@@ -209,12 +209,10 @@ def cash_events_with_holdings(cash_events: DataFrame, branches: DataFrame) -> Da
     Replayed copies count once; events of unknown branches or of branches
     without a vault give no row.
     """
-    vaults = broadcast_if_small(
-        branches.select(F.col("branch_id").alias("holdings_branch_id"),
-                        branch_key("branch_id").alias("bkey"),
-                        F.explode("vaults").alias("v"))
-        .select("holdings_branch_id", "bkey", F.col("v.vault_id").alias("vault_id"),
-                F.col("v.amount").alias("holdings")))
+    vaults = (branches.select(F.col("branch_id").alias("holdings_branch_id"),
+                              branch_key("branch_id").alias("bkey"), F.explode("vaults").alias("v"))
+              .select("holdings_branch_id", "bkey", F.col("v.vault_id").alias("vault_id"),
+                      F.col("v.amount").alias("holdings")))
     events = dedupe_by_key(cash_events, "event_id")
     return (events.withColumn("bkey", branch_key("branch_id")).join(vaults, "bkey")
             .select("event_id", "channel", "branch_id", "service_type", "service_at", "amount",

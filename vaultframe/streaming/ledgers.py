@@ -27,7 +27,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultframe.functions.columns import broadcast_if_small
 from vaultframe.operators.card_ledger import apply_card_payments
 from vaultframe.operators.cash_ledger import post_cash, vault_openings
 from vaultframe.sources.schemas import schema_of
@@ -208,7 +207,7 @@ class CashLedgerStream(OrderedLedgerStream):
 
     def _late_outcomes(self, late: DataFrame) -> DataFrame:
         canonical = vault_openings(self.branches).select("canonical_branch", "bkey")
-        return (late.withColumn("bkey", F.lower("branch_id")).join(broadcast_if_small(canonical), "bkey", "left")
+        return (late.withColumn("bkey", F.lower("branch_id")).join(canonical, "bkey", "left")
                 .select("event_id", F.col("canonical_branch").alias("branch_id"), "channel", "service_type",
                         "service_at", "amount", F.lit("late").alias("outcome"),
                         F.lit(None).cast("decimal(12,2)").alias("balance_after")))
