@@ -10,10 +10,6 @@ from vaultframe.operators.rules import failed_login_audit_rows, screening_outcom
 from vaultframe.sources.tables import stream_table
 from vaultframe.streaming.runner import read_output, run_until_caught_up, stream_run_dir
 
-# How far behind the latest event a replayed copy may still arrive and be
-# recognised; copies and late events of the bank's feeds stay within 72 hours.
-REPLAY_HORIZON = "96 hours"
-
 
 def _now_ntz() -> F.Column:
     return F.current_timestamp().cast("timestamp_ntz")
@@ -23,16 +19,14 @@ def stream_failed_logins(spark: SparkSession, source_dir: str, run_dir: str | No
                          out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append one audit row per distinct failed login as logins arrive.
 
-    Copies of a login are dropped with watermark-bounded deduplication on its
-    id, so state holds only the ids of the last few days, not of all time.
+    A login counts however late it arrives, so the state keeps the id of every
+    failed login to recognise copies; use the RocksDB state store for long runs.
     ``logged_at`` is the processing time. Returns the audit folder as a table.
     """
     run = stream_run_dir(spark, "stream_failed_logins", run_dir, out_dir)
     failed = (stream_table(spark, source_dir, "logins", max_files_per_trigger)
               .filter(F.col("status") == "Failed")
-              .withColumn("event_time", F.col("login_at").cast("timestamp"))
-              .withWatermark("event_time", REPLAY_HORIZON)
-              .dropDuplicatesWithinWatermark(["login_id"]))
+              .dropDuplicates(["login_id"]))
     audit = failed_login_audit_rows(failed, _now_ntz())
     run_until_caught_up(audit.writeStream.format("parquet").outputMode("append"),
                         f"{run}/_checkpoint", f"{run}/audit")
