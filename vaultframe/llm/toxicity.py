@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vaultframe.llm.tables import corpus_table, map_slices, row_key, texts_of
 
 #: Toxic and clean texts that a model is fitted on at most, and the longest text used for it.
-TRAINING_TEXTS = 2500
+TRAINING_TEXTS = 1200
 TRAINING_CHARS = 20_000
 
 #: Words and stems share this many weights by their hash.
@@ -54,8 +54,9 @@ def fit_weights(texts: list[list[np.ndarray]], toxic: np.ndarray, steps: int = 1
     lines = [line for text in texts for line in text]
     if not lines or toxic.min() == toxic.max():
         return np.zeros(WEIGHTS), -6.0 if not len(toxic) or not toxic.max() else 6.0
-    word = np.concatenate(lines).astype(np.int64)
+    word = np.concatenate(lines)
     line = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+    del lines
     text = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     used, word = np.unique(word, return_inverse=True)
     seen = np.zeros(len(used))
@@ -65,7 +66,7 @@ def fit_weights(texts: list[list[np.ndarray]], toxic: np.ndarray, steps: int = 1
     value[-1] = -4.0
     mean, power = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, steps + 1):
-        score = np.bincount(line, value[word], len(lines)) + value[-1]
+        score = np.bincount(line, value[word], len(text)) + value[-1]
         toxic_line = 1 / (1 + np.exp(-score))
         log_clean = np.bincount(text, np.log1p(-np.minimum(toxic_line, 1 - 1e-12)), len(texts))
         toxic_text = np.maximum(-np.expm1(log_clean), 1e-12)
