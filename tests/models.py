@@ -99,9 +99,9 @@ def card_update_model(cards: pd.DataFrame, updates: pd.DataFrame) -> tuple[dict,
     snapshot: card_id -> (outstanding, limit, status) after all updates.
     """
     state = {r.card_id: [None if pd.isna(r.outstanding) else r.outstanding, r.credit_limit,
-                         None if pd.isna(r.status) else r.status, False] for r in cards.itertuples(index=False)}
+                         None if pd.isna(r.status) else r.status] for r in cards.itertuples(index=False)}
     blocks = {}
-    for u in updates.sort_values(["card_id", "updated_at"]).itertuples(index=False):
+    for u in updates.sort_values(["changed_at", "update_id"]).itertuples(index=False):
         if u.card_id not in state:
             continue
         s = state[u.card_id]
@@ -115,6 +115,6 @@ def card_update_model(cards: pd.DataFrame, updates: pd.DataFrame) -> tuple[dict,
         if (u.card_id not in blocks and s[0] is not None and s[0] > s[1]
                 and old_status is not None and old_status != "Blocked"):
             blocks[u.card_id] = (old_status, s[0], s[1])
-            s[3] = True
-    snapshot = {k: (v[0], v[1], "Blocked" if v[3] else v[2]) for k, v in state.items()}
+            s[2] = "Blocked"
+    snapshot = {k: (v[0], v[1], v[2]) for k, v in state.items()}
     return blocks, snapshot

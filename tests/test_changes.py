@@ -36,6 +36,13 @@ def test_append_numbers_keyless_rows_above_the_maximum(spark):
     assert [c for _, c in new] == [2, 2, 5, 8]
 
 
+def test_append_keeps_large_nullable_ids(spark):
+    big = 2 ** 53 + 1
+    batch = table(spark, "accounts", [{"customer_id": c, "account_type": "Savings"} for c in (None, big)])
+    out = changes.append_with_keys(batch.limit(0), batch, "account_id", ["customer_id"])
+    assert sorted((r.account_id, r.customer_id) for r in out.collect()) == [(1, None), (2, big)]
+
+
 def test_updates_set_columns_by_key_and_last_change_wins(spark):
     accts = table(spark, "accounts", [{"account_id": k, "customer_id": 1, "account_type": "Savings",
                                        "balance": D("1.00"), "status": "Active"} for k in (1, 2)])
@@ -55,6 +62,8 @@ def test_protected_identifiers_round_trip_and_wrong_key_fails(spark):
                                         "branch_id": "B001"}])
     key = os.urandom(32)
     out = changes.protect_identifiers(custs, key)
+    plan = out._jdf.queryExecution().toString().lower()
+    assert key.hex() not in plan and str(list(key))[1:-1] not in plan
     assert out.schema["ssn"].dataType.simpleString() == "binary"
     back = {r.customer_id: r.plain for r in out.select(
         "customer_id", F.aes_decrypt("ssn", F.lit(key), F.lit("GCM")).cast("string").alias("plain")).collect()}

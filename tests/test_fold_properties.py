@@ -95,15 +95,15 @@ def test_card_updates_equal_sequential_model(spark, updates):
     cards = [{"card_id": i, "customer_id": 1, "card_type": "Visa", "card_number": str(i), "cvv": 1,
               "credit_limit": D("1000.00"), "outstanding": D("500.00"), "status": s}
              for i, s in [(1, "Active"), (2, None), (3, "Blocked"), (4, "Expired")]]
-    rows = [(c, START + timedelta(seconds=sec), None if o is None else D(o) / 100,
-             None if lim is None else D(lim) / 100, st_) for c, sec, o, lim, st_ in updates]
-    frame = spark.createDataFrame(rows, "card_id bigint, updated_at timestamp, outstanding decimal(10,2), "
+    rows = [(n, c, START + timedelta(seconds=sec), None if o is None else D(o) / 100,
+             None if lim is None else D(lim) / 100, st_) for n, (c, sec, o, lim, st_) in enumerate(updates)]
+    frame = spark.createDataFrame(rows, "update_id bigint, card_id bigint, changed_at timestamp, outstanding decimal(10,2), "
                                         "credit_limit decimal(10,2), status string")
     result = rules.apply_card_updates(table(spark, "credit_cards", cards), frame)
     got_blocks = {r.card_id: (r.old_status, r.reason) for r in result.audit.collect()}
     got_cards = {r.card_id: (r.outstanding, r.credit_limit, r.status) for r in result.cards.collect()}
     want_blocks, want_cards = card_update_model(
-        pd.DataFrame(cards), pd.DataFrame(rows, columns=["card_id", "updated_at", "outstanding", "credit_limit",
+        pd.DataFrame(cards), pd.DataFrame(rows, columns=["update_id", "card_id", "changed_at", "outstanding", "credit_limit",
                                                          "status"]))
     assert got_cards == want_cards
     assert {k: v[0] for k, v in got_blocks.items()} == {k: v[0] for k, v in want_blocks.items()}

@@ -186,21 +186,27 @@ def test_card_updates_block_at_the_first_breach(spark):
     cards = table(spark, "credit_cards", [
         {"card_id": i, "customer_id": 1, "card_type": "Visa", "card_number": str(i), "cvv": 1,
          "credit_limit": D("1000.00"), "outstanding": D("100.00"), "status": s}
-        for i, s in [(1, "Active"), (2, None), (3, "Active"), (4, "Expired")]])
-    # balance-only updates, a limit cut, and a status change to Blocked before a breach
+        for i, s in [(1, "Active"), (2, None), (3, "Active"), (4, "Expired"), (5, "Active")]])
+    # balance-only updates, a limit cut, a status change to Blocked before a breach, and a
+    # card set to Active again after its block, which a further breach leaves alone
     updates = spark.createDataFrame([
         (1, at(1), D("900.00"), None, None), (1, at(2), D("1500.00"), None, None), (1, at(3), D("1600.00"), None, None),
         (2, at(1), D("2000.00"), None, None),
         (3, at(1), None, None, "Blocked"), (3, at(2), D("5000.00"), None, None),
-        (4, at(1), None, D("50.00"), None)],
-        "card_id bigint, updated_at timestamp, outstanding decimal(10,2), credit_limit decimal(10,2), status string")
+        (4, at(1), None, D("50.00"), None),
+        (5, at(1), D("1500.00"), None, "Active"), (5, at(2), None, None, "Active"), (5, at(3), D("1700.00"), None, None),
+        (9, at(1), D("1.00"), None, None)],
+        "card_id bigint, changed_at timestamp, outstanding decimal(10,2), credit_limit decimal(10,2), status string")
+    updates = updates.withColumn("update_id", F.hour("changed_at") + F.col("card_id") * 100)
+    updates = updates.unionByName(updates)  # replayed copies
     result = rules.apply_card_updates(cards, updates)
     audit = {r.card_id: r for r in result.audit.collect()}
-    assert set(audit) == {1, 4}
+    assert set(audit) == {1, 4, 5} and result.audit.count() == 3
     assert audit[1].blocked_at == datetime.fromtimestamp(at(2).timestamp())
     assert audit[1].reason == "Outstanding Balance (1500.00) exceeded Credit Limit (1000.00)"
     assert audit[4].old_status == "Expired" and audit[4].reason.endswith("(50.00)")
     snap = {r.card_id: (r.outstanding, r.credit_limit, r.status) for r in result.cards.collect()}
     assert snap == {1: (D("1600.00"), D("1000.00"), "Blocked"), 2: (D("2000.00"), D("1000.00"), None),
-                    3: (D("5000.00"), D("1000.00"), "Blocked"), 4: (D("100.00"), D("50.00"), "Blocked")}
+                    3: (D("5000.00"), D("1000.00"), "Blocked"), 4: (D("100.00"), D("50.00"), "Blocked"),
+                    5: (D("1700.00"), D("1000.00"), "Active")}
     assert result.cards.filter(F.col("card_id") == 2).count() == 1

@@ -31,6 +31,24 @@ def test_typing_fails_when_a_column_is_absent(spark, small_dir):
         type_table(raw, "accounts")
 
 
+def test_values_that_a_cast_would_change_are_quarantined(spark, small_dir):
+    accounts = spark.createDataFrame(
+        [(1.0, 1, "Savings", "10.12", "Active"), (1.7, 1, "Savings", "10.12", "Active"),
+         (2.0, 1, "Savings", "10.129", "Active"), (3.0, 1, "Savings", None, "Active")],
+        "account_id double, customer_id int, account_type string, balance string, status string")
+    typed = type_table(accounts, "accounts")
+    assert typed.loaded.schema == schema_of("accounts")
+    assert {r.account_id for r in typed.loaded.collect()} == {1, 3}
+    assert sorted(r.reason for r in typed.quarantined.collect()) == ["cannot_type:account_id", "cannot_type:balance"]
+    branches = spark.createDataFrame(
+        [("B1", "a", "b", "c", [("7", 1.5)]), ("B2", "a", "b", "c", [("oops", 1.5)]), ("B3", "a", "b", "c", None)],
+        "branch_id string, branch_name string, address string, phone string, "
+        "vaults array<struct<vault_id: string, amount: double>>")
+    typed = type_table(branches, "branches")
+    assert {r.branch_id for r in typed.loaded.collect()} == {"B1", "B3"}
+    assert [r.reason for r in typed.quarantined.collect()] == ["cannot_type:vaults"]
+
+
 def test_load_counts_every_stored_row(spark, odd_dir, tmp_path):
     report = {r.table_name: r for r in load_bank_tables(spark, odd_dir, str(tmp_path / "run"),
                                                         tables=("logins", "branches")).collect()}

@@ -42,7 +42,7 @@ CASH_OUTCOMES = ("unknown_branch", "no_single_vault", "missing_time", "unsupport
 CHANNEL_METHOD = {"ATM": "ATM", "In-Store": "In-Store"}
 
 _FOLD_SCHEMA = ("event_id bigint, branch_id string, channel string, service_type string, "
-                "service_at timestamp, amount decimal(12,2), outcome string, balance_cents bigint")
+                "service_micros bigint, amount decimal(12,2), outcome string, balance_cents bigint")
 
 
 def vault_openings(branches: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         outcome = np.where(movable, np.where(posted, "posted", "below_floor"), static.to_numpy())
         yield pd.DataFrame({
             "event_id": pdf["event_id"], "branch_id": pdf["branch_id"], "channel": pdf["channel"],
-            "service_type": pdf["service_type"], "service_at": pdf["service_at"],
+            "service_type": pdf["service_type"], "service_micros": pdf["service_micros"],
             "amount": pdf["amount"], "outcome": outcome, "balance_cents": out})
 
 
@@ -138,6 +138,21 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 SEGMENT_SECONDS = 3600
 
 
+def _running_in_segments(classified: DataFrame) -> DataFrame:
+    """Each event's effect in cents and the running sum up to it within its segment, as if
+    nothing were refused at the floor; ``withdrawal_prefix`` is that sum at withdrawals only."""
+    movable = F.col("static_outcome").isNull()
+    signed = F.when(F.col("service_type") == "Deposit", cents("amount")).otherwise(-cents("amount"))
+    in_segment = Window.partitionBy("branch_id", "segment").orderBy("service_at", "event_id")
+    return (classified
+            .withColumn("delta_cents", F.when(movable, signed).otherwise(F.lit(0).cast("bigint")))
+            .withColumn("segment", F.floor(F.unix_seconds("service_at") / F.lit(SEGMENT_SECONDS)))
+            .withColumn("prefix", F.sum("delta_cents").over(
+                in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("withdrawal_prefix",
+                        F.when(movable & (F.col("service_type") == "Withdrawal"), F.col("prefix"))))
+
+
 def _segment_starts(to_fold: DataFrame, openings: DataFrame) -> DataFrame:
     """Per (branch, hour) segment: the balance it starts from if every earlier
     segment of the branch posts without a refusal, and whether it is clean.
@@ -195,17 +210,7 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
     classified = classify_cash_events(events, openings).checkpoint(eager=True)
     in_fold = F.col("static_outcome").isNull() | F.col("static_outcome").isin(
         "unsupported_service", "invalid_amount", "amount_out_of_range")
-    movable = F.col("static_outcome").isNull()
-    in_segment = Window.partitionBy("branch_id", "segment").orderBy("service_at", "event_id")
-    running = F.sum("delta_cents").over(in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    to_fold = (classified.filter(in_fold)
-               .withColumn("delta_cents", F.when(movable, F.when(F.col("service_type") == "Deposit", cents("amount"))
-                                                .otherwise(-cents("amount"))).otherwise(F.lit(0).cast("bigint")))
-               .withColumn("segment", F.floor(F.unix_seconds("service_at") / F.lit(SEGMENT_SECONDS)))
-               .withColumn("prefix", running)
-               .withColumn("withdrawal_prefix",
-                           F.when(movable & (F.col("service_type") == "Withdrawal"), F.col("prefix")))
-               .checkpoint(eager=True))
+    to_fold = _running_in_segments(classified.filter(in_fold)).checkpoint(eager=True)
     placed = to_fold.join(_segment_starts(to_fold, openings), ["branch_id", "segment"])
     clean = F.col("first_unclean").isNull() | (F.col("segment") < F.col("first_unclean"))
     posted_from_sums = placed.filter(clean).select(
@@ -214,14 +219,16 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
         from_cents(F.col("start") + F.col("prefix")).alias("balance_after"))
 
     ship_package(spark)
+    # times cross into Python as whole microseconds, which no session time zone can shift
     folded = (placed.filter(~clean)
-              .select("event_id", "branch_id", "channel", "service_type", "service_at", "amount",
-                      "static_outcome", "delta_cents", F.col("fold_from").alias("opening_cents"))
+              .select("event_id", "branch_id", "channel", "service_type",
+                      F.unix_micros("service_at").alias("service_micros"), "amount", "static_outcome", "delta_cents", F.col("fold_from").alias("opening_cents"))
               .transform(lambda df: df.repartition(partitions, "branch_id") if partitions
                          else df.repartition("branch_id"))
-              .sortWithinPartitions("branch_id", "service_at", "event_id")
+              .sortWithinPartitions("branch_id", "service_micros", "event_id")
               .mapInPandas(_fold_partition, _FOLD_SCHEMA)
-              .select("event_id", "branch_id", "channel", "service_type", "service_at", "amount",
+              .select("event_id", "branch_id", "channel", "service_type",
+                      F.timestamp_micros("service_micros").alias("service_at"), "amount",
                       "outcome", from_cents("balance_cents").alias("balance_after")))
     unfolded = classified.filter(~in_fold).select(
         "event_id", "branch_id", "channel", "service_type", "service_at", "amount",
@@ -236,11 +243,15 @@ class CashPosting(NamedTuple):
     holdings: DataFrame   # the new holdings table: one row per vault
 
 
-def posting_outputs(outcomes: DataFrame, branches: DataFrame) -> CashPosting:
-    """Audit, refusals and the new holdings snapshot from posting outcomes."""
-    audit = outcomes.filter(F.col("outcome") == "posted").select(
+def posted_audit(outcomes: DataFrame) -> DataFrame:
+    """The posted-cash audit rows of posting outcomes."""
+    return outcomes.filter(F.col("outcome") == "posted").select(
         "event_id", "branch_id", F.col("channel").alias("method"), "service_type", "amount",
         F.col("service_at").alias("posted_at"))
+
+
+def posting_outputs(outcomes: DataFrame, branches: DataFrame) -> CashPosting:
+    """Audit, refusals and the new holdings snapshot from posting outcomes."""
     refused = outcomes.filter(F.col("outcome") != "posted").select(
         "event_id", "branch_id", "channel", "service_type", "service_at", "amount",
         F.col("outcome").alias("reason"))
@@ -249,7 +260,7 @@ def posting_outputs(outcomes: DataFrame, branches: DataFrame) -> CashPosting:
                 .select(F.col("v.vault_id").alias("vault_id"), "branch_id", F.col("v.amount").alias("amount"))
                 .join(closing, "vault_id", "left")
                 .select("vault_id", "branch_id", F.coalesce("closing_balance", "amount").alias("amount")))
-    return CashPosting(outcomes, audit, refused, holdings)
+    return CashPosting(outcomes, posted_audit(outcomes), refused, holdings)
 
 
 def branch_positions(outcomes: DataFrame, branches: DataFrame) -> DataFrame:
@@ -304,3 +315,44 @@ def floor_refusals(outcomes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("refused_withdrawals"),
                  F.sum("amount").cast("decimal(22,2)").alias("refused_amount"),
                  F.min("balance_after").alias("lowest_balance")))
+
+
+def with_holdings(branches: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The branches with the vault amounts of a holdings snapshot, where it has the vault."""
+    now = holdings.groupBy("branch_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("vault_id", "amount"))).alias("_now"))
+    vaults = F.transform("vaults", lambda v: v.withField(
+        "amount", F.coalesce(F.col("_now")[v["vault_id"]], v["amount"])))
+    return branches.join(now, "branch_id", "left").withColumn("vaults", vaults).select(*branches.columns)
+
+
+def already_posted(events: DataFrame, audit: DataFrame) -> DataFrame:
+    """Outcome rows of the events that the posted-cash audit holds already."""
+    return audit.join(events.select("event_id"), "event_id", "left_semi").select(
+        "event_id", "branch_id", F.col("method").alias("channel"), "service_type",
+        F.col("posted_at").alias("service_at"), "amount", F.lit("already_posted").alias("outcome"),
+        F.lit(None).cast("decimal(12,2)").alias("balance_after"))
+
+
+def vault_cash_needed(events: DataFrame, branches: DataFrame) -> DataFrame:
+    """The least cash each single-vault branch had to open with for no refusal at the floor.
+
+    With no refusal, balances are the opening plus a running sum, so the opening must
+    lift the lowest running sum at a withdrawal to the floor. The sums are taken per
+    branch and hour first, then over a branch's hours, so a busy branch spreads over
+    many tasks.
+    """
+    openings = vault_openings(branches)
+    movable = classify_cash_events(events, openings).filter(F.col("static_outcome").isNull())
+    hours = (_running_in_segments(movable).groupBy("branch_id", "segment")
+             .agg(F.sum("delta_cents").alias("net"), F.min("withdrawal_prefix").alias("low")))
+    earlier = Window.partitionBy("branch_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    lowest = (hours.withColumn("low", F.coalesce(F.sum("net").over(earlier), F.lit(0)) + F.col("low"))
+              .groupBy("branch_id").agg(F.min("low").alias("low")))
+    needed = from_cents(F.lit(FLOOR_CENTS) - F.least(F.coalesce("low", F.lit(0)), F.lit(0)), 22)
+    return (openings.filter(F.col("n_vaults") == 1)
+            .select(F.col("canonical_branch").alias("branch_id"), F.col("opening").alias("opening_balance"))
+            .join(lowest, "branch_id", "left")
+            .select("branch_id", "opening_balance", needed.alias("needed_opening"))
+            .withColumn("shortfall", F.when(F.col("opening_balance").isNotNull(), F.greatest(
+                F.col("needed_opening") - F.col("opening_balance"), F.lit(0))).cast("decimal(22,2)")))

@@ -7,13 +7,12 @@ table rather than editing it in place.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from vaultframe.session import checkpoint_dir, ship_package
+from vaultframe.functions.columns import utc_instant
+from vaultframe.session import checkpoint_dir
 from vaultframe.sources.schemas import schema_of
 
 # Values a column takes when an insert omits it, per table; "now" is the load time.
@@ -48,48 +47,42 @@ def apply_defaults(batch: DataFrame, table: str, as_of: str) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
             continue
         default = INSERT_DEFAULTS.get(table, {}).get(field.name)
-        value = F.lit(as_of) if default == "now" else F.lit(default)
+        if default != "now":
+            value = F.lit(default)
+        elif isinstance(field.dataType, TimestampType):
+            value = F.lit(utc_instant(as_of))
+        else:
+            value = F.lit(as_of)
         cols.append(value.cast(field.dataType).alias(field.name))
     return batch.select(*cols)
 
 
-def _number_partition(offsets: dict[int, int], key: str):
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        nxt = offsets.get(TaskContext.get().partitionId(), 0)
-        for pdf in batches:
-            pdf[key] = range(nxt, nxt + len(pdf))
-            nxt += len(pdf)
-            yield pdf
-    return number
-
-
 def append_with_keys(table: DataFrame, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Append ``batch`` to ``table``, keeping supplied keys and numbering the rest.
 
     Rows without a key are numbered ``max + 1, max + 2, ...`` in ``order``, where
     ``max`` is the largest key of the table and of the batch's supplied keys, as
     an auto-increment counter does. Numbering is distributed: the keyless rows are
-    range-sorted and written to the checkpoint folder so partitions are fixed,
-    each partition's size is counted, and every partition numbers its rows from
-    the prefix sum of the sizes before it. Only one number per partition reaches
-    the driver. The numbered rows are checkpointed before the union, so each
-    task's partition id is the one its offset was computed for.
+    range-sorted and written to the checkpoint folder, which fixes each row's
+    partition and place, and a partition's rows count on from the sizes of the
+    partitions before it. Only one number per partition reaches the driver.
     """
     spark = table.sparkSession
     checkpoint_dir(spark)
-    ship_package(spark)
     top = table.select(key).unionByName(batch.select(key)).agg(F.max(key)).first()[0]
-    base = (top or 0) + 1
     keyless = batch.filter(F.col(key).isNull()).sort(*order, *[c for c in batch.columns if c not in order])
-    keyless = keyless.checkpoint(eager=True)
-    sizes = dict(keyless.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    offsets, running = {}, base
-    for part in sorted(sizes):
-        offsets[part] = running
-        running += sizes[part]
-    # numbered in its own job: inside a union a task's partition id is shifted
-    numbered = keyless.mapInPandas(_number_partition(offsets, key), keyless.schema).checkpoint(eager=True)
+    # the row id holds the partition above its lowest 33 bits and the row's place within it in them
+    placed = keyless.checkpoint(eager=True).withColumn("_row_id", F.monotonically_increasing_id())
+    placed = placed.withColumn("_part", F.shiftright("_row_id", 33))
+    offsets, running = [], (top or 0) + 1
+    for part, rows in sorted(placed.groupBy("_part").count().collect()):
+        offsets.append((part, running))
+        running += rows
+    starts = F.broadcast(spark.createDataFrame(offsets, "_part bigint, _start bigint"))  # a row per partition
+    place = F.col("_row_id").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = (placed.join(starts, "_part")
+                .withColumn(key, (F.col("_start") + place).cast(table.schema[key].dataType))
+                .select(*batch.columns))
     return table.unionByName(batch.filter(F.col(key).isNotNull())).unionByName(numbered)
 
 
@@ -119,8 +112,10 @@ def protect_identifiers(customers: DataFrame, key: bytes) -> DataFrame:
     Spark's ``aes_encrypt`` draws a fresh nonce per value and stores it with the
     tag in the output, so ``aes_decrypt`` with the same key restores the
     identifier. A NULL identifier stays NULL. ``key`` must be 32 bytes and comes
-    from the caller.
+    from the caller. It enters the plan as a one-row subquery, not as a literal,
+    so neither ``explain`` nor the event log shows it.
     """
     if len(key) != 32:
         raise ValueError("the key must be 32 bytes for AES-256")
-    return customers.withColumn("ssn", F.aes_encrypt(F.col("ssn").cast("binary"), F.lit(key), F.lit("GCM")))
+    secret = customers.sparkSession.createDataFrame([(bytearray(key),)], "secret binary").scalar()
+    return customers.withColumn("ssn", F.aes_encrypt(F.col("ssn").cast("binary"), secret, F.lit("GCM")))

@@ -7,24 +7,17 @@ partition the input: conditions are made NULL-safe before splitting on them.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultframe.functions.columns import dedupe_by_key, money_text
+from vaultframe.functions.columns import dedupe_by_key, money_text, utc_instant
 from vaultframe.operators.reports import live_deposits
 
 DEFAULT_AS_OF = "2025-04-15 00:00:00"
 
 
-def utc_instant(text: str) -> datetime:
-    """An ISO date-time read as UTC, so the instant does not depend on the session time zone."""
-    value = datetime.fromisoformat(text)
-    return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value
-
-
 def audit_new_customers(customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One new-customer audit row per inserted customer, keyed by the customer id."""
     return customers.select("customer_id", "first_name", "last_name", "email", "phone",
@@ -81,11 +74,15 @@ class Screening(NamedTuple):
     audit: DataFrame     # refusal audit rows, kept although the insert is refused
 
 
+def _opens_too_low(minimum: str) -> F.Column:
+    return F.coalesce(F.col("account_type").isin("Checking", "Savings")
+                      & (F.col("balance") < F.lit(minimum).cast("decimal(12,2)")), F.lit(False))
+
+
 def screening_outcomes(accounts: DataFrame, minimum: str = "5000.00") -> DataFrame:
     """Per account opening: refused when a checking or savings account opens below
     ``minimum``; a NULL balance and exactly the minimum pass."""
-    refused = F.coalesce(F.col("account_type").isin("Checking", "Savings")
-                         & (F.col("balance") < F.lit(minimum).cast("decimal(12,2)")), F.lit(False))
+    refused = _opens_too_low(minimum)
     message = f"Initial deposit must be at least ${int(float(minimum))} per account."
     return accounts.select(
         "account_id", "customer_id", (~refused).alias("accepted"),
@@ -96,7 +93,7 @@ def screening_outcomes(accounts: DataFrame, minimum: str = "5000.00") -> DataFra
 def screen_new_accounts(accounts: DataFrame, minimum: str = "5000.00") -> Screening:
     """Screen a batch of account openings against the minimum opening deposit."""
     outcomes = screening_outcomes(accounts, minimum)
-    accepted = accounts.join(outcomes.filter("accepted").select("account_id"), "account_id", "left_semi")
+    accepted = accounts.filter(~_opens_too_low(minimum))
     audit = outcomes.filter(~F.col("accepted")).select(
         "customer_id", F.col("audit_amount").alias("amount"), "description", "account_id")
     return Screening(outcomes, accepted, audit)
@@ -112,7 +109,8 @@ def _flag(df: DataFrame, rank: int) -> DataFrame:
 
 
 # Reasons a customer delete is refused, in the order they are tested.
-DELETE_REASONS = ("has_loan_application", "has_live_deposit", "has_account", "has_login", "has_deposit")
+DELETE_REASONS = ("has_loan_application", "has_live_deposit", "has_account", "has_login", "has_deposit",
+                  "has_new_customer_audit", "has_blocked_card_audit", "has_payment_audit")
 
 
 def _first_reason(customers: DataFrame, blockers: list[DataFrame]) -> DataFrame:
@@ -142,18 +140,24 @@ class CustomerDeletes(NamedTuple):
 
 def delete_customers(customers: DataFrame, applications: DataFrame, deposits: DataFrame,
                      accounts: DataFrame, logins: DataFrame, cards: DataFrame,
-                     as_of: str = "2025-04-15", audited_customers: DataFrame | None = None) -> CustomerDeletes:
+                     as_of: str = "2025-04-15", new_customer_audit: DataFrame | None = None,
+                     card_block_audit: DataFrame | None = None,
+                     payment_audit: DataFrame | None = None) -> CustomerDeletes:
     """Delete every customer the guard and the foreign keys allow, cascading to cards.
 
     After the guard, any account, login or deposit row of the customer blocks the
-    delete, as do rows of the new-customer audit when one is given. Cards go with
-    their customer. All blockers are reduced to distinct customer ids and merged in
+    delete. So do audit rows, where those tables are given: the new-customer audit
+    by its customer, the card-block and payment audits by the customer who holds the
+    card they name, so no audit names a removed card. Cards go with their customer. All blockers are reduced to distinct customer ids and merged in
     one aggregation.
     """
     blockers = [_flag(applications, 1), _flag(live_deposits(deposits, as_of), 2),
                 _flag(accounts, 3), _flag(logins, 4), _flag(deposits, 5)]
-    if audited_customers is not None:
-        blockers.append(_flag(audited_customers, 5))
+    if new_customer_audit is not None:
+        blockers.append(_flag(new_customer_audit, 6))
+    for rank, audit in ((7, card_block_audit), (8, payment_audit)):
+        if audit is not None:
+            blockers.append(_flag(cards.join(audit.select("card_id"), "card_id", "left_semi"), rank))
     reasons = _first_reason(customers, blockers)
     card_counts = cards.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_cards"))
     outcomes = (reasons.join(card_counts, "customer_id", "left")
@@ -196,48 +200,45 @@ def unfreeze_accounts(accounts: DataFrame) -> AccountChange:
 def apply_card_updates(cards: DataFrame, updates: DataFrame) -> CardBlocks:
     """Apply a batch of card updates in time order, blocking each card at its first breach.
 
-    ``updates`` holds ``card_id``, ``updated_at`` and any of ``outstanding``,
-    ``credit_limit`` and ``status``; a NULL field leaves the value as it was, so
-    balance-only updates work. Per card, window functions carry the latest known
-    balance, limit and status through the updates (partitioned by card, so a
-    busy card is one window partition, never the whole batch). A card is blocked
-    at the first update leaving it strictly over its limit while the status
-    before that update is neither ``Blocked`` nor NULL; the block is logged with
-    that update's time, and later updates do not block it again.
+    ``updates`` holds ``update_id``, ``card_id``, ``changed_at``, ``outstanding``,
+    ``credit_limit`` and ``status``; a NULL value leaves the card's as it was, and
+    copies of an update count once. Updates apply per card by ``(changed_at,
+    update_id)``. The first update that leaves a card strictly over its limit, while
+    the status before it is neither ``Blocked`` nor NULL, blocks and logs the card,
+    whatever status it sets itself. Later updates never block the card again, and a
+    status they set stands. Updates of unknown cards do nothing.
+
+    Window functions carry each card's latest values through its updates, so a busy
+    card is one window partition, never the whole batch.
     """
     known = cards.select("card_id", "customer_id", F.col("outstanding").alias("stored_outstanding"),
                          F.col("credit_limit").alias("stored_limit"), F.col("status").alias("stored_status"))
-    for column in ("outstanding", "credit_limit", "status"):
-        if column not in updates.columns:
-            updates = updates.withColumn(column, F.lit(None).cast(cards.schema[column].dataType))
-    steps = updates.select("card_id", "updated_at", "outstanding", "credit_limit", "status").join(known, "card_id")
-    upto = Window.partitionBy("card_id").orderBy("updated_at").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("card_id").orderBy("updated_at").rowsBetween(Window.unboundedPreceding, -1)
-    steps = (steps
+    card = Window.partitionBy("card_id")
+    in_turn = card.orderBy("changed_at", "update_id")
+    upto = in_turn.rowsBetween(Window.unboundedPreceding, 0)
+    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    steps = (dedupe_by_key(updates, "update_id").join(known, "card_id")
+             .withColumn("turn", F.struct("changed_at", "update_id"))
              .withColumn("now_outstanding", F.coalesce(F.last("outstanding", True).over(upto), "stored_outstanding"))
              .withColumn("now_limit", F.coalesce(F.last("credit_limit", True).over(upto), "stored_limit"))
              .withColumn("old_status", F.coalesce(F.last("status", True).over(before), "stored_status"))
-             .withColumn("breach", over_limit(F.col("now_outstanding"), F.col("now_limit"), F.col("old_status"))))
-    first = (steps.filter("breach").groupBy("card_id")
-             .agg(F.min_by(F.struct("updated_at", "customer_id", "now_outstanding", "now_limit", "old_status"),
-                           "updated_at").alias("b"))
-             .select("card_id", "b.*"))
-    audit = first.select(
-        "card_id", "customer_id",
+             .withColumn("breach", over_limit(F.col("now_outstanding"), F.col("now_limit"), F.col("old_status")))
+             .withColumn("blocked_in", F.min(F.when(F.col("breach"), F.col("turn"))).over(card)))
+    audit = steps.filter(F.col("turn") == F.col("blocked_in")).select(
+        "card_id", "customer_id", "update_id",
         F.concat(F.lit("Outstanding Balance ("), money_text("now_outstanding"),
                  F.lit(") exceeded Credit Limit ("), money_text("now_limit"), F.lit(")")).alias("reason"),
-        "old_status", F.lit("Blocked").alias("new_status"), F.col("updated_at").alias("blocked_at"))
-    final = (steps.withColumn("now_status", F.coalesce(F.last("status", True).over(upto), "stored_status"))
-             .groupBy("card_id")
-             .agg(F.max_by(F.struct("now_outstanding", "now_limit", "now_status"), "updated_at").alias("f")))
-    blocked = first.select("card_id", F.lit(True).alias("was_blocked"))
-    snapshot = (cards.join(final, "card_id", "left").join(blocked, "card_id", "left")
-                .select(*[F.when(F.col("f").isNotNull(), F.col("f.now_outstanding")).otherwise(F.col("outstanding"))
-                          .alias("outstanding") if c == "outstanding" else
-                          F.when(F.col("f").isNotNull(), F.col("f.now_limit")).otherwise(F.col("credit_limit"))
-                          .alias("credit_limit") if c == "credit_limit" else
-                          F.when(F.col("was_blocked"), F.lit("Blocked"))
-                          .when(F.col("f").isNotNull(), F.col("f.now_status")).otherwise(F.col("status"))
-                          .alias("status") if c == "status" else F.col(c)
-                          for c in cards.columns]))
+        "old_status", F.lit("Blocked").alias("new_status"), F.col("changed_at").alias("blocked_at"))
+    stands = F.col("status").isNotNull() & (F.col("blocked_in").isNull() | (F.col("turn") > F.col("blocked_in")))
+    final = steps.groupBy("card_id").agg(
+        F.max_by(F.struct("now_outstanding", "now_limit"), "turn").alias("now"),
+        F.max_by("status", F.when(stands, F.col("turn"))).alias("set_status"),
+        F.max(F.col("blocked_in").isNotNull()).alias("was_blocked"))
+    updated = F.col("now").isNotNull()
+    new_values = {
+        "outstanding": F.when(updated, F.col("now.now_outstanding")).otherwise(F.col("outstanding")),
+        "credit_limit": F.when(updated, F.col("now.now_limit")).otherwise(F.col("credit_limit")),
+        "status": F.coalesce("set_status", F.when(F.col("was_blocked"), F.lit("Blocked")), "status")}
+    snapshot = cards.join(final, "card_id", "left").select(
+        *[new_values[c].alias(c) if c in new_values else F.col(c) for c in cards.columns])
     return CardBlocks(snapshot, audit)

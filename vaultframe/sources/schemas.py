@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve bank tables.
+"""Declared schemas of the bank tables.
 
 Nothing is inferred: every read names its types. Money is exact ``decimal(p,2)``;
 ``timestamp`` columns are instants (UTC), ``timestamp_ntz`` columns are wall-clock
@@ -56,6 +56,18 @@ _DDL = {
 
 BANK_TABLES: tuple[str, ...] = tuple(_DDL)
 
+# Tables of changes and past results, kept beside the bank tables.
+_DDL |= {
+    "card_updates": (
+        "update_id bigint, card_id bigint, outstanding decimal(10,2), credit_limit decimal(10,2), "
+        "status string, changed_at timestamp"),
+    "payment_audit": (
+        "transaction_id bigint, customer_id bigint, account_id bigint, card_id bigint, "
+        "amount decimal(6,2), paid_at timestamp"),
+    "account_snapshots": (
+        "snapshot_id bigint, account_id bigint, snapshot_on date, balance decimal(12,2)"),
+}
+
 # Allowed values of the enumerated columns, spelled exactly as the bank stores them.
 ENUMS: dict[tuple[str, str], tuple[str, ...]] = {
     ("customers", "status"): ("Active", "Suspended", "Closed"),
