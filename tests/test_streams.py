@@ -179,3 +179,18 @@ def test_any_batch_sizes_give_the_batch_result(spark, small_dir, tmp_path_factor
         assert keyed(pay, "payment_id") == want_pay
 
     check()
+
+
+def test_ledger_streams_write_the_batch_audits(spark, feed, tmp_path):
+    source = feed[0]
+    ledgers.stream_cash_ledger(spark, source, run_dir=str(tmp_path / "cash"), max_files_per_trigger=2)
+    t = read_tables(spark, source, "cash_events", "branches", "card_payments", "accounts", "credit_cards")
+    posted = cash_ledger.posted_audit(cash_ledger.post_cash(t["cash_events"], t["branches"]))
+    written = spark.read.parquet(str(tmp_path / "cash" / "audit" / "posted_cash")).select(*posted.columns)
+    assert written.exceptAll(posted).count() == posted.exceptAll(written).count() == 0
+    ledgers.stream_card_payments(spark, source, run_dir=str(tmp_path / "cards"), max_files_per_trigger=2)
+    outcomes = card_ledger.apply_card_payments(t["card_payments"], t["accounts"], t["credit_cards"])
+    batch = card_ledger.payment_outputs(outcomes, t["card_payments"], t["accounts"], t["credit_cards"])
+    for name, want in (("card_payments", batch.audit), ("card_blocks", batch.card_blocks)):
+        got = spark.read.parquet(str(tmp_path / "cards" / "audit" / name)).select(*want.columns)
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultframe.operators.rules import failed_login_audit_rows, screening_outcomes
+from vaultframe.operators.rules import failed_login_audit_rows, screen_new_accounts, screening_outcomes
 from vaultframe.sources.tables import stream_table
 from vaultframe.streaming.runner import read_output, run_until_caught_up, stream_run_dir
 
@@ -64,8 +64,7 @@ def stream_account_screening(spark: SparkSession, source_dir: str, minimum: str
         batch = batch.persist()
         outcomes = screening_outcomes(batch, minimum)
         outcomes.write.mode("overwrite").parquet(f"{run}/outcomes/batch={batch_id}")
-        accepted = batch.join(outcomes.filter("accepted").select("account_id"), "account_id", "left_semi")
-        accepted.write.mode("overwrite").parquet(f"{run}/accounts/batch={batch_id}")
+        screen_new_accounts(batch, minimum).accepted.write.mode("overwrite").parquet(f"{run}/accounts/batch={batch_id}")
         (outcomes.filter(~F.col("accepted"))
          .select("customer_id", F.col("audit_amount").alias("amount"), "description", "account_id")
          .write.mode("overwrite").parquet(f"{run}/minimum_balance_audit/batch={batch_id}"))
@@ -81,7 +80,7 @@ def stream_account_screening(spark: SparkSession, source_dir: str, minimum: str
 
 _BLOCK_OUTPUT = ("card_id bigint, customer_id bigint, reason string, old_status string, new_status string, "
                  "blocked_at timestamp")
-_CARD_STATE = "outstanding_cents bigint, limit_cents bigint, status string"
+_CARD_STATE = "outstanding_cents bigint, limit_cents bigint, status string, blocked boolean"
 
 
 def _money(cents) -> str:
@@ -100,26 +99,28 @@ def _apply_card_updates(key, updates, state):
     strictly above the new limit and the status before the update (the kept
     state, or the update's own status for a card seen for the first time) is
     neither ``Blocked`` nor NULL, the card is blocked: one audit row, and the
-    kept status becomes ``Blocked``.
+    kept status becomes ``Blocked``. Later updates never block the card again, and
+    a status they set stands.
     """
     import pandas as pd
 
     rows = pd.concat(list(updates))
     current = state.get if state.exists else None
+    blocked = current is not None and current[3]
     out = []
     for r in rows.itertuples(index=False):
         old_status = current[2] if current is not None else (None if pd.isna(r.status) else r.status)
         new_status = None if pd.isna(r.status) else r.status
         over = (not pd.isna(r.outstanding_cents) and not pd.isna(r.limit_cents)
                 and int(r.outstanding_cents) > int(r.limit_cents))
-        if over and old_status is not None and old_status != "Blocked":
+        if over and not blocked and old_status is not None and old_status != "Blocked":
             out.append({"card_id": r.card_id, "customer_id": r.customer_id,
                         "reason": f"Outstanding Balance ({_money(r.outstanding_cents)}) exceeded "
                                   f"Credit Limit ({_money(r.limit_cents)})",
                         "old_status": old_status, "new_status": "Blocked", "blocked_at": r.processed_at})
-            new_status = "Blocked"
+            new_status, blocked = "Blocked", True
         current = (None if pd.isna(r.outstanding_cents) else int(r.outstanding_cents),
-                   None if pd.isna(r.limit_cents) else int(r.limit_cents), new_status)
+                   None if pd.isna(r.limit_cents) else int(r.limit_cents), new_status, blocked)
     state.update(current)
     yield pd.DataFrame(out, columns=["card_id", "customer_id", "reason", "old_status", "new_status", "blocked_at"])
 

@@ -10,7 +10,7 @@ order. Each micro-batch therefore:
    latest time seen so far, since no event that is not late can still precede
    them, and keeps the rest held;
 4. posts the released events with the batch ledger operator, starting from the
-   balances the state records, and writes outcomes and the next state.
+   balances the state records, and writes outcomes, audits and the next state.
 
 State lives in Parquet folders under the run folder, one version per batch id,
 and a version counts only once its commit marker is written; a replayed batch
@@ -27,29 +27,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultframe.operators.card_ledger import apply_card_payments
-from vaultframe.operators.cash_ledger import post_cash, vault_openings
+from vaultframe.operators.card_ledger import apply_card_payments, payment_outputs
+from vaultframe.operators.cash_ledger import post_cash, posted_audit, vault_openings
 from vaultframe.sources.schemas import schema_of
 from vaultframe.sources.tables import read_table, stream_table
 from vaultframe.streaming.runner import run_until_caught_up, stream_run_dir
 
 LATENESS = timedelta(hours=72)
 FINAL = "final"
-# Largest id list pushed into a table scan as an IN filter; beyond it, a semi-join.
-PUSHED_ID_LIMIT = 20_000
-
-
-def rows_for_ids(table: DataFrame, key: str, ids_from: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose ``key`` occurs in ``ids_from``.
-
-    A micro-batch names few ids, so they are pushed into the scan as an IN
-    filter, which Parquet answers from row-group statistics instead of reading
-    the whole table; a longer list falls back to a semi-join.
-    """
-    ids = [r[0] for r in ids_from.select(key).distinct().limit(PUSHED_ID_LIMIT + 1).collect()]
-    if len(ids) <= PUSHED_ID_LIMIT:
-        return table.filter(F.col(key).isin(ids))
-    return table.join(ids_from.select(key).distinct(), key, "left_semi")
 
 
 class VersionedState:
@@ -115,10 +100,18 @@ class OrderedLedgerStream:
         return (self.state.read("held", prev, self.raw_schema), self.state.read("seen", prev, seen_schema),
                 self.state.read("totals", prev, self.totals_schema), meta[0] if meta else None)
 
-    def _write_outcomes(self, name: str, df: DataFrame) -> DataFrame:
+    def _write_outcomes(self, name: str, df: DataFrame, released: DataFrame) -> DataFrame:
+        """Write a batch's outcomes and audits; a replayed batch overwrites its own."""
         path = f"{self.run}/outcomes/batch={name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(self.outcome_schema).parquet(path)
+        outcomes = self.spark.read.schema(self.outcome_schema).parquet(path)
+        for audit, rows in self.audits(outcomes, released).items():
+            rows.write.mode("overwrite").parquet(f"{self.run}/audit/{audit}/batch={name}")
+        return outcomes
+
+    def audits(self, outcomes: DataFrame, released: DataFrame) -> dict[str, DataFrame]:
+        """The audit rows of a batch's outcomes, by audit table."""
+        raise NotImplementedError
 
     def step(self, batch: DataFrame, epoch: int) -> None:
         """Process one micro-batch and commit the next state version."""
@@ -139,9 +132,10 @@ class OrderedLedgerStream:
             ready = t.isNull() | (t < F.lit(new_max - LATENESS))
         else:
             ready = t.isNull()
-        released = pool.filter(ready)
+        self.state.write("released", epoch, pool.filter(ready))
+        released = self.state.read("released", epoch, self.raw_schema)
         posted = self._post_unless_empty(released, totals)
-        written = self._write_outcomes(f"{epoch:012d}", posted.unionByName(self._late_outcomes(late)))
+        written = self._write_outcomes(f"{epoch:012d}", posted.unionByName(self._late_outcomes(late)), released)
         new_totals = self.next_totals(written.filter(F.col("outcome") != "late"), totals)
         keep_ids = F.lit(True) if new_max is None else (t.isNull() | (t >= F.lit(new_max - 2 * LATENESS)))
         next_seen = (seen.unionByName(released.select(self.key, self.time))
@@ -156,7 +150,7 @@ class OrderedLedgerStream:
     def drain(self) -> None:
         """Post every held event in order, once the input has ended."""
         held, _, totals, _ = self._load(None)
-        self._write_outcomes(FINAL, self._post_unless_empty(held, totals))
+        self._write_outcomes(FINAL, self._post_unless_empty(held, totals), held)
 
     def _post_unless_empty(self, released: DataFrame, totals: DataFrame) -> DataFrame:
         """Post released events; a batch that releases nothing skips the ledger's jobs."""
@@ -197,6 +191,9 @@ class CashLedgerStream(OrderedLedgerStream):
                     .drop("net"))
         return post_cash(released, self.branches, openings=openings)
 
+    def audits(self, outcomes: DataFrame, released: DataFrame) -> dict[str, DataFrame]:
+        return {"posted_cash": posted_audit(outcomes)}
+
     def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
         signed = F.when(F.col("service_type") == "Deposit", F.col("amount")).otherwise(-F.col("amount"))
         moved = (outcomes.filter(F.col("outcome") == "posted").groupBy("branch_id")
@@ -242,11 +239,11 @@ class CardPaymentStream(OrderedLedgerStream):
     def post(self, released: DataFrame, totals: DataFrame) -> DataFrame:
         acc_paid = totals.filter(F.col("kind") == "account").select(F.col("id").alias("account_id"), "paid")
         card_paid = totals.filter(F.col("kind") == "card").select(F.col("id").alias("card_id"), "paid", "blocked")
-        accounts = (rows_for_ids(self.accounts, "account_id", released)
+        accounts = (self.accounts.join(released.select("account_id"), "account_id", "left_semi")
                     .join(acc_paid, "account_id", "left")
                     .withColumn("balance", F.when(F.col("paid").isNull(), F.col("balance"))
                                 .otherwise(F.col("balance") - F.col("paid")).cast("decimal(12,2)")).drop("paid"))
-        cards = (rows_for_ids(self.cards, "card_id", released)
+        cards = (self.cards.join(released.select("card_id"), "card_id", "left_semi")
                  .join(card_paid, "card_id", "left")
                  .withColumn("outstanding", F.when(F.col("paid").isNull(), F.col("outstanding"))
                              .otherwise(F.col("outstanding") - F.col("paid")).cast("decimal(10,2)"))
@@ -254,6 +251,10 @@ class CardPaymentStream(OrderedLedgerStream):
                              .otherwise(F.col("status"))).drop("paid", "blocked"))
         return apply_card_payments(released, accounts, cards)
 
+    def audits(self, outcomes: DataFrame, released: DataFrame) -> dict[str, DataFrame]:
+        out = payment_outputs(outcomes, released, self.accounts, self.cards)
+        return {"card_payments": out.audit, "card_blocks": out.card_blocks}
+
     def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
         accepted = outcomes.filter(F.col("outcome") == "accepted")
         moved = (accepted.groupBy(F.col("account_id").alias("id"))
