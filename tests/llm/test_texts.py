@@ -143,6 +143,19 @@ def test_signatures_estimate_weighted_similarity():
 
 
 def test_search_equals_brute_force(docs, nothing):
+    check_search(docs)
+    assert search.search_texts(nothing, nothing).count() == 0
+
+
+def test_search_of_many_shards_leaves_out_no_match(spark):
+    """Few words in many texts: close scores, ties and copies in different shards."""
+    vocabulary, draw = words(60, 6), random.Random(7)
+    texts = [" ".join(draw.choices(vocabulary, range(60), k=draw.randint(1, 60))) for _ in range(250)]
+    rows = [(i, text, None, None, None) for i, text in enumerate(texts + texts[:50])]
+    check_search(spark.createDataFrame(rows, SCHEMA).repartition(12, "doc_id"))
+
+
+def check_search(docs):
     texts = {row.doc_id: Counter((row.text or "").lower().encode().translate(search._SPACES).split())
              for row in docs.where("doc_id is not null").dropDuplicates(["doc_id"]).collect()}
     docs = docs.dropDuplicates(["doc_id"])
@@ -157,7 +170,6 @@ def test_search_equals_brute_force(docs, nothing):
                   for i, text in texts.items()}
         best = sorted(((i, round(s, 6)) for i, s in scores.items() if s), key=lambda x: (-x[1], x[0]))[:3]
         assert found.get(query, []) == best
-    assert search.search_texts(nothing, nothing).count() == 0
 
 
 def test_quality_measures_and_cascade(docs):

@@ -19,6 +19,9 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: A shard's most texts and about its most bytes; texts in a block; queries that run together.
 SHARD_TEXTS, SHARD_BYTES, BLOCK_TEXTS, QUERY_BLOCK = 1 << 15, 16 << 20, 64, 2000
 
+#: Part of the score to beat that skipped terms may give together; one shard in so many is searched first.
+SKIPPED, FIRST_SHARDS = 0.5, 8
+
 _SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -91,60 +94,75 @@ class Shard:
         times = np.frombuffer(row.times, "<u4").astype(np.float64)
         longer = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words / max(mean_words, 1e-9))
         self._score = times * (SATURATION + 1) / (times + longer[self._text])
-        ends = np.cumsum(np.asarray(row.texts, np.int64))
-        term = np.repeat(np.arange(len(ends)), np.asarray(row.texts))
-        group = term * (1 << 12) + self._text // BLOCK_TEXTS
-        self._first = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
-        self._last = np.append(self._first[1:], len(group))
-        self._block = group[self._first] % (1 << 12)
-        self._best = np.maximum.reduceat(self._score, self._first) if len(group) else self._score
-        self._ends = np.searchsorted(self._first, ends)
-        self._starts = np.searchsorted(self._first, ends - np.asarray(row.texts, np.int64))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        self._texts = np.asarray(row.texts, np.int64)
+        self._ends = np.cumsum(self._texts)
+        self._starts = self._ends - self._texts
+        self._posting = np.repeat(np.arange(len(self._ends)), self._texts) * SHARD_TEXTS + self._text
+        block = self._posting // BLOCK_TEXTS
+        first = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
+        self._block = block[first] % (SHARD_TEXTS // BLOCK_TEXTS)
+        self._best = np.maximum.reduceat(self._score, first) if len(first) else self._score
+        self._first_block, self._last_block = np.searchsorted(first, self._starts), np.searchsorted(first, self._ends)
+        self._most = np.maximum.reduceat(self._score, self._starts) if len(first) else self._score
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int,
+               least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best texts, lower ids first among equals.
 
-        No text of a block can score more than the block's best postings together. The most
-        promising blocks are scored first; blocks that can't reach the k-th best are never opened.
+        Texts that score less than ``least`` are left out. The most frequent terms that together can't
+        give ``SKIPPED`` of it are skipped at first: their best postings in a block bound what they add to
+        its texts, and only texts that can still reach ``least`` have them looked up.
         """
+        least *= 1 - 1e-9  # sums in another order may differ in their last digits
         at = np.searchsorted(self.terms, terms)
         known = at < len(self.terms)
         known[known] = self.terms[at[known]] == terms[known]
-        rank = self._rank[at[known]]
-        parts, owner = _ranges(self._starts[rank], self._ends[rank])
-        weight = weights[known][owner]
-        blocks = self._block[parts]
-        bound = np.bincount(blocks, weight * self._best[parts], -(-len(self.ids) // BLOCK_TEXTS))
-        promising = np.argsort(-bound)[:max(1, 2 * k // BLOCK_TEXTS + 1)]
-        scores = np.zeros(len(self.ids))
-        self._open(scores, np.isin(blocks, promising), parts, weight)
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        more = bound >= least * (1 - 1e-9)
-        more[promising] = False
-        self._open(scores, more[blocks], parts, weight)
-        found = np.flatnonzero(scores > 0)
-        if len(found) > k:
-            found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
-        best = found[np.lexsort((self.ids[found], -scores[found]))][:k]
-        return self.ids[best], scores[best]
-
-    def _open(self, scores: np.ndarray, chosen: np.ndarray, parts: np.ndarray, weight: np.ndarray) -> None:
-        postings, owner = _ranges(self._first[parts[chosen]], self._last[parts[chosen]])
-        scores += np.bincount(self._text[postings], weight[chosen][owner] * self._score[postings], len(scores))
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of several ranges, and the range of each."""
-    sizes = ends - starts
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner], owner
+        rank, weight = self._rank[at[known]], weights[known]
+        most = weight * self._most[rank]
+        if most.sum() < least or not len(rank):
+            return self.ids[:0], np.zeros(0)
+        frequent = np.argsort(-self._texts[rank], kind="stable")
+        skipped = np.zeros(len(rank), bool)
+        skipped[frequent[np.cumsum(most[frequent]) < SKIPPED * least]] = True
+
+        opened, hidden = rank[~skipped], rank[skipped]
+        scores = _add_up(self._text, self._score, self._starts[opened], self._ends[opened], weight[~skipped],
+                         len(self.ids))
+        bound = _add_up(self._block, self._best, self._first_block[hidden], self._last_block[hidden],
+                        weight[skipped], -(-len(self.ids) // BLOCK_TEXTS))
+        bound = scores + np.repeat(bound, BLOCK_TEXTS)[:len(scores)]
+        near = np.flatnonzero((bound >= least) & (bound > 0))
+        scores = scores[near] + self._look_up(near, hidden, weight[skipped])
+        if len(near) > k:
+            least = max(least, np.partition(scores, -k)[-k])
+        near, scores = near[scores >= least], scores[scores >= least]
+        best = near[np.lexsort((self.ids[near], -scores))][:k]
+        return self.ids[best], self._look_up(best, rank, weight)  # equal texts score alike in every shard
+
+    def _look_up(self, texts: np.ndarray, rank: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What some terms add to the scores of some texts, summed in the order of the terms."""
+        wanted = (rank[:, None] * SHARD_TEXTS + texts).ravel()
+        at = np.minimum(np.searchsorted(self._posting, wanted), len(self._posting) - 1)
+        added = np.where(self._posting[at] == wanted, self._score[at], 0) * np.repeat(weight, len(texts))
+        return np.bincount(np.tile(np.arange(len(texts)), len(rank)), added, len(texts))
+
+
+def _add_up(at: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray, weight: np.ndarray,
+            size: int) -> np.ndarray:
+    """Sums, at each place, of the weighted values of several ranges."""
+    if not len(starts):
+        return np.zeros(size)
+    ranges = list(zip(starts.tolist(), ends.tolist()))
+    added = np.concatenate([values[a:b] for a, b in ranges]) * np.repeat(weight, ends - starts)
+    return np.bincount(np.concatenate([at[a:b] for a, b in ranges]), added, size)
 
 
 def search_texts(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best matches of every query's whole text: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
-    ``queries`` has ``doc_id`` and ``text``. Shards prune on their own; their best are merged exactly, since
-    all score with the same counts over all texts. Queries run in blocks, so that a task holds one
+    ``queries`` has ``doc_id`` and ``text``. Some shards are searched first; the others, and later shards of
+    a task, leave out what can't beat the best found so far. All score with the same counts over all texts,
+    so their best merge exactly. Queries run in blocks, so that a task holds one
     shard and one block. Texts without an id are neither asked nor found; null and empty queries and
     queries without a known word find nothing.
     """
@@ -178,15 +196,31 @@ def search_texts(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _search_block(index: DataFrame, queries: DataFrame, mean_words: float, k: int) -> DataFrame:
-    """The best matches of one block of queries in each shard."""
+    """The best matches of one block of queries: a few shards first, then the rest with the scores to beat."""
     rows = [(row.query_id, np.array(row.term, np.int64), np.array(row.weight)) for row in queries.collect()]
-    shared = index.sparkSession.sparkContext.broadcast(rows)
+    early = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(FIRST_SHARDS)) == 0
+    first = _search_shards(index.where(early), rows, {}, mean_words, k)
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    reached = first.withColumn("place", place).where(F.col("place") == k).select("query_id", "score").collect()
+    return first.unionAll(_search_shards(index.where(~early), rows, dict(map(tuple, reached)), mean_words, k))
+
+
+def _search_shards(index: DataFrame, queries: list[tuple[int, np.ndarray, np.ndarray]], reached: dict[int, float],
+                   mean_words: float, k: int) -> DataFrame:
+    """Each shard's best matches, without those below the score that a query has ``reached`` ``k`` times."""
+    shared = index.sparkSession.sparkContext.broadcast((queries, reached))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        queries, reached = shared.value
+        tops = np.zeros((len(queries), k))  # the best scores of this task's shards so far, lowest first
         for batch in batches:
             for row in batch.itertuples():
                 shard = Shard(row, mean_words)
-                found = [(query, *shard.search(terms, weights, k)) for query, terms, weights in shared.value]
+                found = []
+                for top, (query, terms, weights) in zip(tops, queries):
+                    ids, scores = shard.search(terms, weights, k, max(top[0], reached.get(query, 0.0)))
+                    top[:] = np.sort(np.append(top, scores))[-k:]
+                    found.append((query, ids, scores))
                 yield pd.DataFrame({"query_id": np.repeat([x[0] for x in found], [len(x[1]) for x in found]),
                                     "doc_id": np.concatenate([x[1] for x in found]),
                                     "score": np.concatenate([x[2] for x in found])})
