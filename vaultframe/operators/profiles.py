@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultframe.functions.columns import branch_key
 from vaultframe.operators import metrics, reports, views
 from vaultframe.operators.cash_ledger import branch_positions
-from vaultframe.operators.lending import score_loans
+from vaultframe.operators.lending import scored_applications
 
 
 def customer_risk_profile(customers: DataFrame, accounts: DataFrame, cards: DataFrame,
@@ -27,8 +27,7 @@ def customer_risk_profile(customers: DataFrame, accounts: DataFrame, cards: Data
             .agg(F.max("utilization").alias("max_utilization"),
                  F.count_if(F.coalesce(F.col("outstanding") > F.col("credit_limit"), F.lit(False)))
                  .alias("over_limit_cards")))
-    loans = (score_loans(applications, customers, accounts, f"{as_of_date} 00:00:00")
-             .join(applications.select("application_id", "customer_id"), "application_id")
+    loans = (scored_applications(applications, customers, accounts)
              .groupBy("customer_id")
              .agg(F.count_if(F.col("decision") == "Accepted").alias("accepted_loans"),
                   F.count_if(F.col("decision") == "Declined").alias("declined_loans")))

@@ -42,14 +42,11 @@ def account_overview(customers: DataFrame, accounts: DataFrame, beneficiaries: D
             .select("customer_id", "customer_name", "total_balance", "beneficiary_count"))
 
 
-def loan_status(applications: DataFrame, customers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each application of an existing customer with the review's decision and score."""
-    return (applications.select("application_id", "customer_id", F.col("amount").alias("loan_amount"))
-            .join(customers.select("customer_id", full_name().alias("customer_name")), "customer_id")
-            .join(reviews.select("application_id", F.col("decision").alias("loan_status"), "score"),
-                  "application_id", "left")
-            .select("application_id", "customer_id", "customer_name", "loan_amount",
-                    "loan_status", F.col("score").cast("decimal(10,4)").alias("score")))
+def loan_status(scored: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each scored application of an existing customer with the customer's name."""
+    return (scored.join(customers.select("customer_id", full_name().alias("customer_name")), "customer_id")
+            .select("application_id", "customer_id", "customer_name", F.col("amount").alias("loan_amount"),
+                    F.col("decision").alias("loan_status"), "score"))
 
 
 def branch_performance(branches: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -119,11 +119,11 @@ def account_overview_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.account_overview(t["customers"], t["accounts"], t["beneficiaries"], corrected=True)
 
 
-def loan_status(spark: SparkSession, data_dir: str, as_of: str = "2025-04-15 00:00:00") -> DataFrame:
+def loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application with its applicant's name and the review's decision and score."""
     t = read_tables(spark, data_dir, "loan_applications", "customers", "accounts")
-    reviews = lending.score_loans(t["loan_applications"], t["customers"], t["accounts"], as_of)
-    return views.loan_status(t["loan_applications"], t["customers"], reviews)
+    scored = lending.scored_applications(t["loan_applications"], t["customers"], t["accounts"])
+    return views.loan_status(scored, t["customers"])
 
 
 def branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
