@@ -132,6 +132,17 @@ def test_near_copies_share_a_class(docs, nothing):
     assert near_copies.group_copies(nothing).count() == 0
 
 
+def test_near_copies_in_a_crowded_band_are_all_linked(spark):
+    """Twenty pairs of near copies share one band; most texts resemble no leader."""
+    texts = []
+    for i in range(20):
+        text = words(100, 100 + i)
+        texts += [" ".join(text), " ".join([*text[:50], "changed", *text[51:]])]
+    table = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    roots = near_copies.link_texts(table, table.selectExpr("key", "7L as band")).collect()
+    assert {row.key: row.root for row in roots} == {i: i - 1 for i in range(1, 40, 2)}
+
+
 def test_signatures_estimate_weighted_similarity():
     one = (np.arange(1, 300, dtype=np.uint64), np.tile([1, 5, 2], 100)[:299])
     other = (np.arange(60, 360, dtype=np.uint64), np.tile([3, 2, 2], 100))

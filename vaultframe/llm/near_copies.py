@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultframe.llm.rolling import Substrings, mix
 from vaultframe.llm.tables import corpus_table, map_slices, row_key, stored
+from vaultframe.session import ship_package
 
 #: Words in a shingle, and the weighted Jaccard similarity from which texts are near copies.
 WORDS = 5
@@ -16,9 +20,11 @@ SIMILARITY = 0.8
 #: Bands of a signature and rows in a band. Texts at the similarity share no band in 3 of a million cases.
 BANDS, ROWS = 24, 4
 
-#: Leaders that each band compares its texts with, one after the other. A pair of near copies shares
-#: about ten bands, so it is linked, directly or through others, unless ten pairs of leaders all fail.
-TURNS = 2
+#: Shingles are counted by so many values of their hash, to tell rare ones from frequent ones.
+COUNTERS = 1 << 18
+
+#: Texts and shingles in a block of texts that are compared together, and rows of a shingle joined together.
+BLOCK_TEXTS, BLOCK_SHINGLES, JOINED_ROWS = 1000, 1 << 20, 1000
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -158,34 +164,139 @@ def connect(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _candidates(bands: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of each band's leader and the band's texts that are not in its group yet.
+def _candidates(bands: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of each band's leader and the band's other texts.
+
+    Each band draws its own leader. A band thus gives at most one pair per text, however many share it.
+    """
+    leaders = bands.groupBy("band").agg(F.min_by("key", F.xxhash64("band", "key")).alias("leader"))
+    return (bands.join(leaders, "band").where("key != leader")
+            .select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b")).distinct())
+
+
+def single_shingles(text: str) -> np.ndarray:
+    """A hash for each occurrence of each shingle: texts share as many as the weight that they share."""
+    values, times = shingles(text)
+    occurrence = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return mix(np.repeat(values, times) ^ mix(occurrence.astype(np.uint64)))
+
+
+def _count_shingles(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall to each of the ``COUNTERS``."""
+    ship_package(texts.sparkSession)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        times = np.zeros(COUNTERS, np.int64)
+        for rows in batches:
+            for text in rows["text"]:
+                np.add.at(times, single_shingles(text) % np.uint64(COUNTERS), 1)
+        place = np.flatnonzero(times)
+        yield pd.DataFrame({"place": place, "times": times[place]})
+
+    found = texts.select("text").mapInPandas(count, "place int, times long").groupBy("place").agg(F.sum("times").alias("times"))
+    rows, times = found.toPandas(), np.zeros(COUNTERS, np.int64)
+    times[rows["place"]] = rows["times"]
+    return times
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of every text, so many that near copies share one: ``key``, ``root``, ``size`` (all
+    shingles of the text), ``shingle`` and its ``place`` in the order from rare to frequent."""
+    shared = texts.sparkSession.sparkContext.broadcast(_count_shingles(texts))
+
+    def start():
+        def work(columns: dict[str, list]) -> dict:
+            out: dict[str, list] = {"size": [], "rare": []}
+            for text in columns["text"]:
+                found = single_shingles(text)
+                order = np.lexsort((found, shared.value[found % np.uint64(COUNTERS)]))
+                least = int(np.ceil(SIMILARITY * len(found) - 1e-6))  # what a near copy shares at least
+                out["size"].append(len(found))
+                out["rare"].append(found[order[:len(found) - least + 1]].view(np.int64))
+            return out
+
+        return work
+
+    rows = map_slices(texts.select("key", "root", "text"), start, "key long, root long, size long, rare array<long>")
+    return rows.select("key", "root", "size", F.posexplode("rare").alias("place", "shingle"))
+
+
+def _possible_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that share a rare shingle early enough to be near copies.
 
-    The leader changes with ``turn``. A band thus gives at most one pair per text, however many share it.
+    Up to the first shingle that two texts share they have nothing in common, so they share at most
+    what follows in either. The largest group of a shingle is only joined with the others, not with itself.
     """
-    root = F.col("key") if roots is None else F.coalesce("root", "key")
-    known = (bands if roots is None else bands.join(roots, "key", "left")).select("band", "key", root.alias("root"))
-    leader = F.min_by(F.struct("key", "root"), F.xxhash64("key", F.lit(turn))).alias("leader")
-    leaders = (known.groupBy("band").agg(leader, F.min("root").alias("low"), F.max("root").alias("high"))
-               .where("low != high").select("band", "leader"))
-    return (known.join(leaders, "band").where("root != leader.root")
-            .select(F.least("leader.key", "key").alias("a"), F.greatest("leader.key", "key").alias("b")).distinct())
+    part = F.pmod(F.xxhash64("key"), F.ceil(F.col("texts") / JOINED_ROWS))
+    one = (rare.where("root != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("texts") / JOINED_ROWS) - 1)))
+           .select("shingle", "part", *(F.col(name).alias(f"{name}_a") for name in ("key", "root", "size", "place"))))
+    other = rare.select("shingle", part.alias("part"), "main", "key", "root", "size", "place")
+    most = F.least(F.col("size") - F.col("place"), F.col("size_a") - F.col("place_a"))
+    least = (F.col("size") + F.col("size_a")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return (one.join(other, ["shingle", "part"]).where("root != root_a and (root = main or key_a < key)").where(most >= least)
+            .select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")).distinct())
+
+
+def _blocks(rare: DataFrame) -> DataFrame:
+    """A ``block`` for each text: texts with the same most frequent rare shingle, in parts of bounded size."""
+    homes = rare.groupBy("key").agg(F.max_by("shingle", F.struct("texts", "shingle")).alias("home"), F.max("size").alias("size"))
+    parts = homes.groupBy("home").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
+    return homes.join(parts, "home").select("key", F.xxhash64("home", F.pmod(F.xxhash64("key"), "parts")).alias("block"))
+
+
+def _verify_blocks(pairs: DataFrame, texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """As ``verify_pairs``, for many pairs of few texts: a text is sent once for each two blocks, not for each pair."""
+    ship_package(texts.sparkSession)
+    for name in "ab":
+        pairs = pairs.join(blocks.select(F.col("key").alias(name), F.col("block").alias(f"block_{name}")), name)
+    pairs = stored(pairs.select("a", "b", F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high")), "pairs")
+    asked = (pairs.select(F.col("low").alias("one"), F.col("high").alias("other"), F.explode(F.array("a", "b")).alias("key"))
+             .distinct().join(texts.select("key", "text"), "key"))
+
+    def compare(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        sets = [single_shingles(text) for text in texts["text"]]
+        sizes = np.array([len(x) for x in sets], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        _, names = np.unique(np.concatenate(sets), return_inverse=True)
+        place = pd.Series(np.arange(len(texts)), texts["key"])
+        pairs = pairs.sort_values("a")
+        a, b = place[pairs["a"]].to_numpy(), place[pairs["b"]].to_numpy()
+        has, shared = np.zeros(len(names), bool), np.empty(len(a), np.int64)
+        cuts = np.flatnonzero(np.diff(a, prepend=-1, append=-1))
+        for first, last in zip(cuts, cuts[1:]):
+            own = names[starts[a[first]]:starts[a[first]] + sizes[a[first]]]
+            has[own] = True
+            shared[first:last] = [np.count_nonzero(has[names[starts[x]:starts[x] + sizes[x]]]) for x in b[first:last]]
+            has[own] = False
+        return pairs.loc[shared / (sizes[a] + sizes[b] - shared) >= SIMILARITY, ["a", "b"]]
+
+    return pairs.groupBy("low", "high").cogroup(asked.groupBy("one", "other")).applyInPandas(compare, "a long, b long")
+
+
+def find_other_links(texts: DataFrame, bands: DataFrame, roots: DataFrame) -> DataFrame:
+    """All near copies ``a``, ``b`` of different groups among the texts whose bands still span several groups."""
+    known = bands.join(roots, "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
+    wide = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    texts = stored(texts.join(known.join(wide, "band", "left_semi").select("key", "root").distinct(), "key"), "unsettled")
+    rare = stored(_rare_shingles(texts), "shingles")
+    groups = (rare.groupBy("shingle", "root").agg(F.count("*").alias("texts")).groupBy("shingle")
+              .agg(F.max_by("root", "texts").alias("main"), F.sum("texts").alias("texts"), F.count("*").alias("groups")))
+    rare = stored(rare.join(groups.where("groups > 1"), "shingle"), "shingles")
+    return _verify_blocks(_possible_pairs(rare), texts, _blocks(rare))
 
 
 def link_texts(texts: DataFrame, bands: DataFrame) -> DataFrame:
     """Groups of texts linked by near copies: ``key`` and ``root`` for texts with a link.
 
-    In each of ``TURNS`` turns every band compares its texts with one leader.
+    Every band compares its texts with one leader, which links most near copies cheaply. Texts of bands
+    that still span several groups are then compared with all that can be near copies of them.
     """
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     bands = stored(bands.join(shared, "band"), "bands")
     texts = stored(texts.join(bands.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "candidates")
-    links = stored(verify_pairs(_candidates(bands, None, 0), texts), "copies")
-    roots = connect(links)
-    for turn in range(1, TURNS):
-        links = links.unionAll(stored(verify_pairs(_candidates(bands, roots, turn), texts), "copies"))
-        roots = connect(links)
-    return roots
+    roots = connect(stored(verify_pairs(_candidates(bands), texts), "copies"))
+    others = stored(find_other_links(texts, bands, roots), "copies")
+    return connect(roots.select(F.col("key").alias("a"), F.col("root").alias("b")).unionAll(others))
 
 
 def group_copies(docs: DataFrame) -> DataFrame:
