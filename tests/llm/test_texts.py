@@ -123,6 +123,25 @@ def test_repeats_equal_brute_force(docs, nothing):
     assert repeats.drop_repeats(docs).columns == docs.columns
 
 
+def test_common_line_is_compared_in_many_tasks(spark):
+    """A line of 150 bytes between different texts, some of which share more than the line."""
+    line, texts = " ".join(words(40, 9))[:150], []
+    for i in range(60):
+        texts.append(" ".join(words(60, 200 + i)) + line + " ".join(words(60, 300 + i // 2 if i < 20 else 300 + i)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = repeats._meet(repeats._announce(table.selectExpr("doc_id as key", "text"), 16), 10)
+    left = runs.where("open and not crowded").groupBy("anchor").count().agg({"count": "max"}).first()[0]
+    assert runs.where("crowded").count() > 10 and (left or 0) <= 10
+
+    def starts(crowd: int) -> set:
+        return {(row.key, run.start + i) for row in repeats.find_repeats(table, crowd).collect()
+                for run in row.runs for i in range(run.windows)}
+
+    windows = Counter(text[i:i + 200] for text in texts for i in range(len(text) - 199))
+    expected = {(key, i) for key, text in enumerate(texts) for i in range(len(text) - 199) if windows[text[i:i + 200]] > 1}
+    assert expected and starts(10) == starts(1000) == expected
+
+
 def test_near_copies_share_a_class(docs, nothing):
     classes = {row.key: row.class_id for row in near_copies.group_copies(docs).collect()}
     assert classes[0] == classes[1] == classes[2] and classes[5] == classes[6]

@@ -28,6 +28,9 @@ ANCHOR = 48
 STRETCH = 1 << 21
 TASK_BYTES = 16 << 20
 
+#: Different surroundings of one anchor that one task compares at most. The windows of more are dealt out by content.
+CROWD = 5000
+
 #: Bytes that are one symbol of the strings whose suffixes are sorted.
 BLOCK = 50
 
@@ -83,11 +86,12 @@ def _announce(texts: DataFrame, tasks: int) -> DataFrame:
     return texts.mapInPandas(pack, "task long, packet binary")
 
 
-def _meet(packets: DataFrame) -> DataFrame:
+def _meet(packets: DataFrame, crowd: int) -> DataFrame:
     """Compare the surroundings of equal anchors.
 
     Runs whose surroundings all occur elsewhere are repeats as a whole (``open`` is false). Of
-    other surroundings of a repeated anchor one run each is left to compare byte by byte.
+    other surroundings of a repeated anchor one run each is left to compare byte by byte, or window
+    by window if the anchor has more than ``crowd`` of them (``crowded``).
     """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         runs = np.frombuffer(b"".join(rows["packet"]), _PACKET)
@@ -96,20 +100,22 @@ def _meet(packets: DataFrame) -> DataFrame:
         other = new | np.append(True, runs["around"][1:] != runs["around"][:-1])
         same = np.cumsum(other) - 1
         repeated = np.bincount(same)[same] > 1
-        mixed = np.bincount(np.cumsum(new) - 1, other)[np.cumsum(new) - 1] > 1
-        compared, whole = runs[mixed & other], runs[repeated]
+        different = np.bincount(np.cumsum(new) - 1, other)[np.cumsum(new) - 1]
+        left = (different > 1) & other
+        compared, whole = runs[left], runs[repeated]
         out = np.concatenate([whole, compared])
         return pd.DataFrame({"key": out["key"], "start": out["start"], "windows": out["windows"],
                              "before": out["before"], "anchor": out["anchor"].astype(np.int64),
-                             "open": np.arange(len(out)) >= len(whole)})
+                             "open": np.arange(len(out)) >= len(whole),
+                             "crowded": np.append(np.zeros(len(whole), bool), different[left] > crowd)})
 
     return packets.groupBy("task").applyInPandas(
-        compare, "key long, start int, windows int, before int, anchor long, open boolean")
+        compare, "key long, start int, windows int, before int, anchor long, open boolean, crowded boolean")
 
 
 def _surroundings(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The bytes around each open run's anchor."""
-    asked = runs.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "windows", "before", "anchor")).alias("runs"))
+    """The bytes around each run's anchor."""
+    asked = runs.groupBy("key").agg(F.collect_list(F.struct("start", "windows", "before", "anchor")).alias("runs"))
     rows = texts.join(asked, "key").select("key", F.col("text").cast("binary").alias("data"), F.explode("runs").alias("run"))
     return rows.select("key", "run.*", F.substring("data", F.col("run.start") + 1, F.col("run.windows") + (LENGTH - 1))
                        .alias("around"))
@@ -165,14 +171,33 @@ def _compare_bytes(surroundings: DataFrame, tasks: int) -> DataFrame:
             .applyInPandas(compare, "key long, start int, windows int"))
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
+def _compare_windows(surroundings: DataFrame) -> DataFrame:
+    """Single windows that occur elsewhere. They meet by their own hash, so a common anchor gathers nothing."""
+    def start():
+        def work(columns: dict[str, list]) -> dict:
+            return {"hashes": [Substrings(data).hashes(slice(0, n), slice(LENGTH, LENGTH + n)).view(np.int64)
+                               for data, n in zip(columns["around"], columns["windows"])]}
+
+        return work
+
+    hashed = map_slices(surroundings.select("key", "start", "windows", "around"), start, "key long, start int, hashes array<long>")
+    windows = stored(hashed.select("key", "start", F.posexplode("hashes").alias("place", "hash")), "windows")
+    repeated = windows.groupBy("hash").count().where("count > 1")
+    return (windows.join(repeated, "hash", "left_semi")
+            .select("key", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("windows")))
+
+
+def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``key`` (see ``row_key``) and ``runs`` of windows, first start and number, that occur anywhere else."""
     texts = docs.select(row_key(docs).alias("key"), F.coalesce(docs["text"], F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(16, size // TASK_BYTES)
-    runs = stored(_meet(_announce(texts, tasks)), "anchors")
-    compared = _compare_bytes(_surroundings(texts.dropDuplicates(["key"]), runs), tasks)
+    runs = stored(_meet(_announce(texts, tasks), crowd), "anchors")
+    texts, crowded = texts.dropDuplicates(["key"]), runs.where("crowded")
+    compared = _compare_bytes(_surroundings(texts, runs.where("open and not crowded")), tasks)
     repeats = runs.where("not open").select("key", "start", "windows").unionAll(compared)
+    if not crowded.isEmpty():
+        repeats = repeats.unionAll(_compare_windows(_surroundings(texts, crowded)))
     return repeats.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
