@@ -14,6 +14,7 @@ import pytest
 
 from vaultframe.llm import (byte_pairs, identifiers, near_copies, packing, quality_rules, repeats, search, sharding,
                             suffixes, toxicity, web_archive)
+from vaultframe.llm.tables import row_key
 
 SCHEMA = "doc_id long, text string, lang string, key string, score double"
 
@@ -133,8 +134,10 @@ def test_common_line_is_compared_in_many_tasks(spark):
     left = runs.where("open and not crowded").groupBy("anchor").count().agg({"count": "max"}).first()[0]
     assert runs.where("crowded").count() > 10 and (left or 0) <= 10
 
+    number = {row.key: row.doc_id for row in table.select("doc_id", row_key(table).alias("key")).collect()}
+
     def starts(crowd: int) -> set:
-        return {(row.key, run.start + i) for row in repeats.find_repeats(table, crowd).collect()
+        return {(number[row.key], run.start + i) for row in repeats.find_repeats(table, crowd).collect()
                 for run in row.runs for i in range(run.windows)}
 
     windows = Counter(text[i:i + 200] for text in texts for i in range(len(text) - 199))
@@ -143,7 +146,7 @@ def test_common_line_is_compared_in_many_tasks(spark):
 
 
 def test_near_copies_share_a_class(docs, nothing):
-    classes = {row.key: row.class_id for row in near_copies.group_copies(docs).collect()}
+    classes = {row.doc_id: row.class_id for row in near_copies.group_copies(docs).collect()}
     assert classes[0] == classes[1] == classes[2] and classes[5] == classes[6]
     assert len({classes[i] for i in (0, 3, 4, 5, 7, 8, 9, 10, 11, 12)}) == 10
     kept = near_copies.keep_one_of_each(docs)
@@ -215,6 +218,26 @@ def test_quality_measures_and_cascade(docs):
     assert one == other
 
 
+@pytest.fixture(scope="module")
+def confusable(spark):
+    """Rows that share an id but not a text, rows without an id or a text, and document 42. The address is invented."""
+    long = " ".join(words(100, 77))
+    texts = [(7, "write to ann@post.example"), (7, long), (7, None), (None, None), (None, ""), (42, "ask bob@post.example " + long), (None, long)]
+    return spark.createDataFrame([(i, text, "de", "k", 1.0) for i, text in texts], SCHEMA)
+
+
+def test_rows_are_not_confused_by_their_ids(confusable):
+    cut = Counter((row.doc_id, bytes(row.kept).decode()) for row in repeats.cut_repeats(confusable).collect())
+    assert cut == Counter([(7, "write to ann@post.example"), (7, ""), (7, ""), (None, ""), (None, ""), (42, "ask bob@post.example"), (None, "")]) or \
+        cut[42, "ask bob@post.example "] == 1 and sum(cut.values()) == 7
+    found = {(row.doc_id, row.spans) for row in identifiers.list_identifiers(confusable).collect()}
+    assert found == {(7, "email:9:25"), (7, ""), (None, ""), (42, "email:4:20")}
+    kept = near_copies.keep_one_of_each(confusable).collect()
+    assert len(kept) == 3 and {row.text for row in kept} >= {"write to ann@post.example"}
+    masked = Counter((row.doc_id, (row.text or "")[:14]) for row in identifiers.mask_identifiers(confusable).collect())
+    assert masked[7, "write to [EMAI"] == masked[42, "ask [EMAIL] " + words(100, 77)[0][:2]] == 1 and sum(masked.values()) == 7
+
+
 def test_toxic_sentence_is_learnt_from_labels_of_texts(spark):
     rows = [(i, ". ".join(" ".join(words(6, 10 * i + j)) for j in range(5)) + (". you vile grobnik" if i % 4 == 0 else ""),
              int(i % 4 == 0)) for i in range(240)]
@@ -224,6 +247,22 @@ def test_toxic_sentence_is_learnt_from_labels_of_texts(spark):
     assert sum((row.score >= 0.5) == row.toxic for row in scored) >= 76
     assert all("grobnik" in row.text[row.start:row.end] for row in scored if row.toxic and row.score >= 0.5)
 
+    clean = [row.text for row in table.where("toxic = 0").collect()]
+    odd = spark.createDataFrame([(1, ". ".join(clean * 200)), (2, None), (3, ""), (4, "!!! . .")], "doc_id long, text string")
+    assert all(row.score < 0.5 for row in toxicity.score_texts(odd, model).collect())
+    assert toxicity.keep_clean(odd, table.select("doc_id", "toxic")).count() == 4
+    nothing = table.limit(0)
+    assert toxicity.score_texts(nothing, toxicity.fit_on_labels(nothing, nothing)).count() == 0
+
+
+def test_drawn_texts_are_bounded_by_number_and_characters(spark):
+    rows = [(i, "x" * (1 + i % 3), i % 2) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    drawn = toxicity.draw_texts(table, table, 20, 25).collect()
+    for toxic in (True, False):
+        size = [len(row.text) for row in drawn if row.toxic == toxic]
+        assert 20 < sum(size) <= 25 and len(size) <= 20
+
 
 def test_shards_keep_equal_texts_together(docs, nothing):
     rows = sharding.assign_shards(docs, 4).collect()
@@ -233,6 +272,12 @@ def test_shards_keep_equal_texts_together(docs, nothing):
         slots.setdefault(row.shard, []).append(row.slot)
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
     assert len({row.shard for row in rows if row.doc_id in (0, 1)}) == 1
+    assert len({row.shard for row in rows if row.size == 1}) == 1  # null and empty texts
+    many = docs.sparkSession.createDataFrame([(i, "x" * (i * 37 % 997)) for i in range(2000)], "doc_id long, text string")
+    sizes = Counter()
+    for row in sharding.assign_shards(many, 8).collect():
+        sizes[row.shard] += row.size
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) < 0.01 * sum(sizes.values()) / 8
     assert sharding.assign_shards(nothing, 4).count() == 0
 
 

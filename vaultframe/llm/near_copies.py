@@ -103,8 +103,8 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
 
 
 def sign_texts(docs: DataFrame) -> DataFrame:
-    """``key``, a ``digest`` of the text and a hash for each band of every document."""
-    rows = docs.select(row_key(docs).alias("key"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    """``key``, ``doc_id``, a ``digest`` of the text and a hash for each band of every document."""
+    rows = docs.select(row_key(docs).alias("key"), "doc_id", F.coalesce(docs["text"], F.lit("")).alias("text"))
 
     def start():
         def work(columns: dict[str, list]) -> dict:
@@ -117,7 +117,7 @@ def sign_texts(docs: DataFrame) -> DataFrame:
 
         return work
 
-    return map_slices(rows.withColumn("digest", F.md5("text")), start, "key long, digest string, bands array<long>")
+    return map_slices(rows.withColumn("digest", F.md5("text")), start, "key long, doc_id long, digest string, bands array<long>")
 
 
 def verify_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -300,7 +300,7 @@ def link_texts(texts: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def group_copies(docs: DataFrame) -> DataFrame:
-    """The class of every document: ``key`` (see ``row_key``) and ``class_id``, the least key of its class.
+    """The class of every document: ``key`` (see ``row_key``), ``doc_id`` and ``class_id``, the least key of its class.
 
     Equal texts share a class, as do texts linked by near copies. Only one of each set of
     equal texts is compared with others. Null texts are empty, and all empty texts are equal.
@@ -313,7 +313,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     roots = link_texts(texts, bands)
     classes = (distinct.select("digest", "first").join(roots, F.col("first") == F.col("key"), "left")
                .select("digest", F.coalesce("root", "first").alias("class_id")))
-    return signed.select("key", "digest").join(classes, "digest").select("key", "class_id")
+    return signed.select("key", "doc_id", "digest").join(classes, "digest").select("key", "doc_id", "class_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -326,6 +326,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
 def group_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of every document."""
-    docs = corpus_table(spark, data_dir, "documents")
-    ids = docs.select("doc_id", row_key(docs).alias("key")).distinct()
-    return ids.join(group_copies(docs).distinct(), "key").select("doc_id", "class_id")
+    return group_copies(corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id")

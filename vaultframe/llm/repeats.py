@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultframe.llm.rolling import Substrings, mix
 from vaultframe.llm.suffixes import suffix_order
@@ -201,27 +202,37 @@ def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     return repeats.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
+def _with_repeats(docs: DataFrame) -> DataFrame:
+    """Every row as ``doc``, with ``key``, ``text``, and the ``starts`` and numbers of ``windows`` that repeat."""
+    others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    rows = docs.select(row_key(docs).alias("key"), others.alias("doc"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    none = F.array().cast("array<int>")
+    return rows.join(find_repeats(docs), "key", "left").select(
+        "key", "doc", "text", F.coalesce("runs.start", none).alias("starts"), F.coalesce("runs.windows", none).alias("windows"))
+
+
+def repeated_bytes(size: int, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes lie in a repeated window."""
+    change = np.zeros(size + 1, np.int32)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + windows + LENGTH - 1, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """Remove from every whole text each byte in a string of ``LENGTH`` bytes that also starts elsewhere.
 
     Returns ``key``, ``doc_id``, ``n_bytes``, the removed ``spans`` (byte from, byte to) and what is left
     as ``kept``. All occurrences go, the first included. Null texts are empty. A repeated row is an
-    occurrence of its own, so texts of ``LENGTH`` bytes and more in repeated rows vanish.
+    occurrence of its own, so texts of ``LENGTH`` bytes and more in repeated rows vanish. Rows that share
+    an id but not a text are different documents.
     """
-    rows = docs.select(row_key(docs).alias("key"), "doc_id", F.coalesce(docs["text"], F.lit("")).alias("text"))
-    rows = rows.join(find_repeats(docs), "key", "left")
-    rows = rows.select("key", "doc_id", "text", F.coalesce("runs.start", F.array().cast("array<int>")).alias("starts"),
-                       F.coalesce("runs.windows", F.array().cast("array<int>")).alias("windows"))
-
     def start():
         def work(columns: dict[str, list]) -> dict:
             out: dict[str, list] = {"n_bytes": [], "from": [], "to": [], "kept": []}
             for text, starts, windows in zip(columns["text"], columns["starts"], columns["windows"]):
                 data = text.encode()
-                change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, starts, 1)
-                np.add.at(change, np.minimum(starts + windows + LENGTH - 1, len(data)), -1)
-                removed = np.cumsum(change[:-1]) > 0
+                removed = repeated_bytes(len(data), starts, windows)
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], removed, [False]]).astype(np.int8)))
                 out["n_bytes"].append(len(data))
                 out["from"].append(edges[::2])
@@ -231,18 +242,30 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
         return work
 
+    rows = _with_repeats(docs).select("key", F.col("doc.doc_id").alias("doc_id"), "text", "starts", "windows")
     return map_slices(rows, start, "key long, doc_id long, n_bytes long, from array<int>, to array<int>, kept binary")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """Put what ``cut_repeats`` leaves in place of ``text``; characters cut in part go. Other columns stay."""
-    cut = cut_repeats(docs).select("key", "kept").dropDuplicates(["key"])
-    left = map_slices(cut, lambda: lambda columns: {"text": [data.decode(errors="ignore") for data in columns["kept"]]},
-                      "key long, text string").select(F.col("key").alias("_key"), F.col("text").alias("_text"))
-    others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{name}`") for name in docs.columns if name != "text"))
-    rows = docs.select(row_key(docs).alias("_key"), others.alias("_doc")).join(left, "_key")
-    return rows.select(*(F.col("_text").alias("text") if name == "text" else F.col(f"_doc.`{name}`")
-                         for name in docs.columns))
+    """Put what ``cut_repeats`` leaves in place of ``text``; characters cut in part go. Other columns stay.
+
+    Texts travel once: the other columns go along with them.
+    """
+    def start():
+        def work(columns: dict[str, list]) -> dict:
+            out = []
+            for text, starts, windows in zip(columns["text"], columns["starts"], columns["windows"]):
+                if len(starts):
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    text = data[~repeated_bytes(len(data), starts, windows)].tobytes().decode(errors="ignore")
+                out.append(text)
+            return {"text": out}
+
+        return work
+
+    rows = _with_repeats(docs).select("doc", "text", "starts", "windows")
+    left = map_slices(rows, start, StructType(rows.schema.fields[:2]))
+    return left.select(*(F.col("text") if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns))
 
 
 def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

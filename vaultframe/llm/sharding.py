@@ -91,8 +91,7 @@ def least_capacity(sizes: list[int], bins: int) -> list[int]:
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Deal rows to ``shards`` shards whose bytes are nearly equal; equal texts share a shard.
 
-    A row's size is the UTF-8 length of its text plus 1; null texts have size 1 and stay
-    together, apart from empty ones. Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and
+    A row's size is the UTF-8 length of its text plus 1; null texts count as empty ones. Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and
     ``slot``, the row's place in its shard. Shards differ by more than about a thousandth
     only if a group of equal texts is larger than an even share. Small groups are gathered in
     crates by a hash; crates differ widely in size, so that small ones fill the last gaps.
@@ -101,7 +100,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     rows = stored(docs.select(
         "doc_id", (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("key")), "sizes")
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("key")), "sizes")
     groups = (rows.groupBy("key").agg(F.sum("size").alias("bytes"))
               .withColumn("crate", F.floor(spread * spread * ITEMS).cast("int")))
     total = groups.agg(F.sum("bytes")).first()[0] or 0

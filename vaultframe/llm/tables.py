@@ -28,8 +28,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """What names a document: its id, or a hash of its text if it has none."""
-    return F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    """What names a row: a hash of its id and text, so that only exact copies of a document share it."""
+    return F.xxhash64(docs["doc_id"].cast("long"), F.coalesce(docs["text"], F.lit("")))
 
 
 def stored(df: DataFrame, step: str) -> DataFrame:
@@ -42,14 +42,14 @@ def stored(df: DataFrame, step: str) -> DataFrame:
 
 
 def map_slices(df: DataFrame, start: Callable[[], Callable[[dict[str, list]], dict]],
-               schema: str) -> DataFrame:
+               schema: str | StructType) -> DataFrame:
     """Apply a Python function to slices of at most ``SLICE_ROWS`` rows.
 
     ``start`` runs once per task and returns the function, which gets the columns by name
     (lists as numpy arrays) and returns new ones; columns it leaves out pass through.
     """
     ship_package(df.sparkSession)
-    types = to_arrow_schema(StructType.fromDDL(schema))
+    types = to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from vaultframe.llm.tables import corpus_table, map_slices, row_key, texts_of
 
-#: Toxic and clean texts that a model is fitted on at most, and the longest text used for it.
-TRAINING_TEXTS = 1200
-TRAINING_CHARS = 20_000
+#: Toxic and clean texts that a model is fitted on at most, and characters of each kind's texts together.
+TRAINING_TEXTS = 2500
+TRAINING_CHARS = 20_000_000
+
+#: How much worse a missed toxic text is than a clean one called toxic.
+MISSED = 12.0
 
 #: Words and stems share this many weights by their hash.
 WEIGHTS = 1 << 18
@@ -43,65 +47,83 @@ def sentence_features(sentence: str) -> list[int]:
     return list({number for word in set(sentence.lower().split()) for number in word_features(word)})
 
 
-def fit_weights(texts: list[list[np.ndarray]], toxic: np.ndarray, steps: int = 150, rate: float = 0.3,
-                decay: float = 2e-4) -> tuple[np.ndarray, float]:
+def fit_weights(words: np.ndarray, sizes: np.ndarray, lines: np.ndarray, toxic: np.ndarray, missed: float = MISSED,
+                steps: int = 150, rate: float = 0.3, decay: float = 2e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a sentence's score, from labels of texts.
 
-    A text is toxic if one of its sentences is: its probability is the noisy-or of theirs.
-    Gradients thus reach the sentences that explain a label most. Rare toxic texts count up to six times.
+    ``words`` holds the features of all sentences one after the other, ``sizes`` their number in each
+    sentence, and ``lines`` the number of sentences in each text. A text is toxic if one of its sentences
+    is: its probability is the noisy-or of theirs. Gradients thus reach the sentences that explain a label
+    most. Any one sentence of a long text is less likely to be the toxic one, so the logarithm of their
+    number is taken off each score. All toxic texts together count ``missed`` times as much as the clean ones.
     Adam, full batch.
     """
-    lines = [line for text in texts for line in text]
-    if not lines or toxic.min() == toxic.max():
+    if not len(lines) or toxic.min() == toxic.max():
         return np.zeros(WEIGHTS), -6.0 if not len(toxic) or not toxic.max() else 6.0
-    word = np.concatenate(lines)
-    line = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
-    del lines
-    text = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    used, word = np.unique(word, return_inverse=True)
-    seen = np.zeros(len(used))
-    np.add.at(seen, np.unique(word * len(texts) + text[line]) // len(texts), 1)
-    weight = np.clip((~toxic).sum() / toxic.sum(), 1, 6)
+    texts, starts = len(lines), np.cumsum(sizes) - sizes
+    text, some = np.repeat(np.arange(texts), lines), np.flatnonzero(sizes)
+    seen, ends = np.zeros(WEIGHTS, np.int32), np.cumsum(np.add.reduceat(sizes, np.cumsum(lines) - lines))
+    for first, last in zip(np.append(0, ends), ends):
+        seen[np.unique(words[first:last])] += 1
+    used = np.flatnonzero(seen)
+    place = np.zeros(WEIGHTS, np.int32)
+    place[used] = np.arange(len(used))
+    words, rare = place[words], seen[used] < 3  # a word of one or two texts says nothing of others
+    length, weight = np.log(lines)[text], missed * (~toxic).sum() / toxic.sum()
     value = np.zeros(len(used) + 1)
-    value[-1] = -4.0
+    value[-1] = -1.0
     mean, power = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, steps + 1):
-        score = np.bincount(line, value[word], len(text)) + value[-1]
+        score = value[-1] - length
+        if len(some):
+            score[some] += np.add.reduceat(value[words], starts[some])
         toxic_line = 1 / (1 + np.exp(-score))
-        log_clean = np.bincount(text, np.log1p(-np.minimum(toxic_line, 1 - 1e-12)), len(texts))
+        log_clean = np.bincount(text, np.log1p(-np.minimum(toxic_line, 1 - 1e-12)), texts)
         toxic_text = np.maximum(-np.expm1(log_clean), 1e-12)
         pull = np.where(toxic, -weight * (1 - toxic_text) / toxic_text, 1.0)[text] * toxic_line
-        slope = np.append(np.bincount(word, pull[line], len(used)), pull.sum()) / len(texts)
+        slope = np.append(np.bincount(words, np.repeat(pull, sizes), len(used)), pull.sum()) / texts
         slope[:-1] += decay * value[:-1]
         mean = 0.9 * mean + 0.1 * slope
         power = 0.99 * power + 0.01 * slope ** 2
         value -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(power / (1 - 0.99 ** step)) + 1e-4)
-        value[:-1][seen < 3] = 0  # a word of one or two texts says nothing of others
+        value[:-1][rare] = 0
     weights = np.zeros(WEIGHTS)
     weights[used] = value[:-1]
     return weights, float(value[-1])
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit on at most ``TRAINING_TEXTS`` texts of each label, of at most ``TRAINING_CHARS`` characters.
+def draw_texts(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, chars: int = TRAINING_CHARS) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``texts`` texts of each label, with at most ``chars`` characters together.
 
-    The texts are drawn by a hash of their id. Executors turn them into features.
+    They are drawn by a hash of their id among the labels alone, so that only drawn texts are sent. A text of any
+    length can be drawn.
     """
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = (texts_of(docs).where(F.length("text") <= TRAINING_CHARS).join(known, "doc_id")
-             .withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "text"))
-    drawn = texts.where("toxic > 0").limit(TRAINING_TEXTS).unionAll(texts.where("toxic = 0").limit(TRAINING_TEXTS))
+    known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
+             .agg((F.max("toxic") > 0).alias("toxic")).withColumn("draw", F.xxhash64("doc_id")))
+    drawn = known.where("toxic").orderBy("draw", "doc_id").limit(texts).unionAll(
+        known.where("not toxic").orderBy("draw", "doc_id").limit(texts))
+    rows = texts_of(docs)
+    sizes = (rows.select("doc_id", F.length("text").alias("size")).join(F.broadcast(drawn), "doc_id")
+             .groupBy("toxic", "draw", "doc_id").agg(F.sum("size").alias("size")).toPandas())
+    sizes = sizes.sort_values(["draw", "doc_id"])
+    chosen = sizes[sizes.groupby("toxic")["size"].cumsum() <= chars][["doc_id", "toxic"]]
+    ids = docs.sparkSession.createDataFrame(list(chosen.itertuples(index=False, name=None)), "doc_id long, toxic boolean")
+    return rows.join(F.broadcast(ids), "doc_id").select("text", "toxic")
 
+
+def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Fit on the texts that ``draw_texts`` draws. Executors turn them into features."""
     def start():
         def work(columns: dict[str, list]) -> dict:
             numbers = [[sentence_features(text[a:b]) for a, b in sentences(text)] for text in columns["text"]]
-            return {"words": [sum(text, []) for text in numbers], "sizes": [list(map(len, text)) for text in numbers]}
+            return {"words": [list(chain.from_iterable(text)) for text in numbers], "sizes": [list(map(len, text)) for text in numbers]}
 
         return work
 
-    rows = map_slices(drawn.select("toxic", "text"), start, "toxic int, words array<int>, sizes array<int>").toPandas()
-    lines = [np.split(words, np.cumsum(sizes)[:-1]) for words, sizes in zip(rows["words"], rows["sizes"])]
-    return fit_weights(lines, rows["toxic"].to_numpy() > 0)
+    rows = map_slices(draw_texts(docs, labels), start, "toxic boolean, words array<int>, sizes array<int>").toArrow()
+    words, sizes = rows["words"].combine_chunks(), rows["sizes"].combine_chunks()
+    return fit_weights(words.flatten().to_numpy(), sizes.flatten().to_numpy(), sizes.value_lengths().to_numpy(),
+                       rows["toxic"].to_numpy())
 
 
 def score_texts(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
@@ -122,7 +144,7 @@ def score_texts(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
             for text in columns["text"]:
                 places = sentences(text)
                 scores = np.array([sum(map(known.__getitem__, set(text[a:b].lower().split()))) for a, b in places])
-                chance = 1 / (1 + np.exp(-np.clip(scores + bias, -30, 30)))
+                chance = 1 / (1 + np.exp(-np.clip(scores + bias - np.log(len(places)), -30, 30)))
                 worst = int(chance.argmax())
                 out["score"].append(float(-np.expm1(np.log1p(-np.minimum(chance, 1 - 1e-12)).sum())))
                 out["start"].append(places[worst][0])
