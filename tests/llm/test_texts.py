@@ -248,9 +248,10 @@ def test_toxic_sentence_is_learnt_from_labels_of_texts(spark):
     assert all("grobnik" in row.text[row.start:row.end] for row in scored if row.toxic and row.score >= 0.5)
 
     clean = [row.text for row in table.where("toxic = 0").collect()]
-    odd = spark.createDataFrame([(1, ". ".join(clean * 200)), (2, None), (3, ""), (4, "!!! . .")], "doc_id long, text string")
+    odd = spark.createDataFrame([(901, ". ".join(clean * 200)), (902, None), (903, ""), (904, "!!! . .")], "doc_id long, text string")
     assert all(row.score < 0.5 for row in toxicity.score_texts(odd, model).collect())
-    assert toxicity.keep_clean(odd, table.select("doc_id", "toxic")).count() == 4
+    kept = toxicity.keep_clean(table.select("doc_id", "text").unionAll(odd), table.select("doc_id", "toxic"))
+    assert kept.where("doc_id > 900").count() == 4 and kept.count() < 200
     nothing = table.limit(0)
     assert toxicity.score_texts(nothing, toxicity.fit_on_labels(nothing, nothing)).count() == 0
 
