@@ -3,10 +3,13 @@ of nested columns and identifier protection."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import dedupe_by_key
-from vaultframe.operators import changes, quality
+from vaultframe.operators import changes, constraints, quality
 from vaultframe.session import mark_complete, new_run_dir, run_concurrently, write_parquet
 from vaultframe.sources import loading, nested
 from vaultframe.sources.schemas import BANK_TABLES, key_column
@@ -21,6 +24,32 @@ def load_bank_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return report
 
 
+def load_with_constraints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all twelve tables as the bank's schema would; returns every refused row with its reason.
+
+    Writes each table's inserted rows under ``tables``, its refused rows under ``refused``, and broken vaults,
+    interest and feedback under ``entries``. Tables that don't refer to one another are loaded side by side.
+    """
+    run = new_run_dir(spark, "load_with_constraints", out_dir)
+    inserted: dict[str, DataFrame] = {}
+    refused: dict[str, DataFrame] = {}
+
+    def load(table: str) -> None:
+        result = constraints.insert_rows(table, read_table(spark, data_dir, table), inserted)
+        refused[table] = write_parquet(result.refused, f"{run}/refused/{table}")
+        rows, entries = constraints.set_entries_apart(table, result.inserted)
+        inserted[table] = write_parquet(rows, f"{run}/tables/{table}")
+        if table in ("branches", "fixed_deposits", "tickets"):
+            entries.write.parquet(f"{run}/entries/{table}")
+
+    for step in constraints.LOAD_STEPS:
+        run_concurrently({table: (lambda name=table: load(name)) for table in step})
+    mark_complete(spark, run)
+    parts = [refused[table].select(F.lit(table).alias("table_name"), F.col(key_column(table)).cast("string").alias("row_key"),
+                                   "reason") for table in BANK_TABLES]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def validate_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row breaking a column rule: not_null, enum, length or range."""
     return quality.validate_tables(read_tables(spark, data_dir, *quality.RULE_TABLES))
