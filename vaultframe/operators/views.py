@@ -49,6 +49,20 @@ def loan_status(scored: DataFrame, customers: DataFrame) -> DataFrame:
                     F.col("decision").alias("loan_status"), "score"))
 
 
+def loan_status_by_review(applications: DataFrame, customers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each application of an existing customer with every stored review of it.
+
+    An application without a review has one row with NULL ``loan_status``, ``score`` and ``reviewed_at``; each
+    review adds a row. ``reviews`` has the columns of ``score_loans``.
+    """
+    names = customers.select("customer_id", full_name().alias("customer_name"))
+    return (applications.select("application_id", "customer_id", F.col("amount").alias("loan_amount"))
+            .join(names, "customer_id")
+            .join(reviews.select("application_id", F.col("decision").alias("loan_status"), "score", "reviewed_at"),
+                  "application_id", "left")
+            .select("application_id", "customer_id", "customer_name", "loan_amount", "loan_status", "score", "reviewed_at"))
+
+
 def branch_performance(branches: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per branch: accounts held by its customers and their total balance.
 

@@ -16,6 +16,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.vaultframe.outputDir"
 
@@ -105,6 +106,19 @@ def audit_path(spark: SparkSession, audit: str, run_dir: str, out_dir: str | Non
     return f"{output_root(spark, out_dir).rstrip('/')}/audit/{audit}/run={run_id}"
 
 
+def finish_audit(spark: SparkSession, audit: str, run_dir: str, out_dir: str | None = None) -> None:
+    """Note that a run has written all of its rows to an audit table."""
+    path = audit_path(spark, audit, run_dir, out_dir).replace(f"/audit/{audit}/", f"/audit/{audit}_finished/")
+    spark.range(1).coalesce(1).selectExpr("true as finished").write.parquet(path)
+
+
+def read_audit(spark: SparkSession, audit: str, out_dir: str | None = None) -> DataFrame:
+    """The rows of an audit table with their ``run``, without those of unfinished runs."""
+    folder = f"{output_root(spark, out_dir).rstrip('/')}/audit"
+    finished = spark.read.parquet(f"{folder}/{audit}_finished").select("run")
+    return spark.read.parquet(f"{folder}/{audit}").join(F.broadcast(finished), "run", "left_semi")  # a row for each run
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back.
 
