@@ -99,7 +99,7 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     account_bal[a], card_bal[c] = ab, cb
                     outcome[i] = "accepted"
                     st = card_status[c]
-                    if cb > int(limit[i]) and st is not None and not pd.isna(st) and st != "Blocked":
+                    if not pd.isna(limit[i]) and cb > int(limit[i]) and st is not None and not pd.isna(st) and st != "Blocked":
                         card_status[c] = "Blocked"
                         blocked[i] = True
             acc_after[i], card_after[i] = ab, cb

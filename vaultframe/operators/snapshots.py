@@ -13,10 +13,10 @@ def _fingerprint(columns: list[str]) -> Column:
 
 
 def compare_snapshots(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
-    """Keys whose rows differ: ``change``, ``changed_columns`` and the newer row as ``row``.
+    """Keys whose rows differ: ``change``, ``changed_columns``, the newer row as ``row`` and the older one as ``before``.
 
     ``change`` is ``insert``, ``delete`` or ``update``; ``changed_columns`` lists the columns that an update
-    changes, in the table's order. A deleted key has no ``row``. Two NULLs are alike. Keys must be unique and not NULL.
+    changes, in the table's order. A deleted key has no ``row``, an inserted one no ``before``. Two NULLs are alike. Keys must be unique and not NULL.
 
     All rows meet by key and fingerprint alone; whole rows are only fetched for the keys that changed.
     """
@@ -30,7 +30,7 @@ def compare_snapshots(older: DataFrame, newer: DataFrame, key: str) -> DataFrame
             .join(after, F.col(key) == F.col("_key"), "left").drop("_key"))
     differing = F.array_compact(F.array(*(
         F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"row.{c}")), F.lit(c)) for c in columns if c != key)))
-    return rows.select(key, "change", F.when(F.col("change") == "update", differing).alias("changed_columns"), "row")
+    return rows.select(key, "change", F.when(F.col("change") == "update", differing).alias("changed_columns"), "row", "before")
 
 
 def apply_changes(older: DataFrame, changes: DataFrame, key: str) -> DataFrame:

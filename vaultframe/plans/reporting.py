@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultframe.operators import metrics, reports, views
+from vaultframe.operators import metrics, reports, totals, views
 from vaultframe.operators import lending
+from vaultframe.session import mark_complete, new_run_dir, write_parquet
 from vaultframe.sources.tables import read_table, read_tables
 
 
@@ -188,3 +189,26 @@ def interest_schedule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets, feedback and average valid rating per ticket category."""
     return reports.ticket_feedback_summary(read_table(spark, data_dir, "tickets"))
+
+
+def store_overviews(accounts: DataFrame, branches: DataFrame, customers: DataFrame, beneficiaries: DataFrame,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the branch and customer totals of all accounts, to be kept up to date by ``refresh_overviews``."""
+    spark = accounts.sparkSession
+    return write_parquet(totals.account_totals(accounts, branches, customers, beneficiaries),
+                         f"{new_run_dir(spark, 'overviews', out_dir)}/totals")
+
+
+def refresh_overviews(stored: DataFrame, changes: DataFrame, branches: DataFrame, customers: DataFrame,
+                      beneficiaries: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Bring stored totals up to date by account changes as ``compare_snapshots`` finds them.
+
+    Writes the batch and the refreshed totals, and returns them as the two reports show them.
+    """
+    spark = stored.sparkSession
+    run = new_run_dir(spark, "overviews", out_dir)
+    batch = totals.signed_changes(write_parquet(changes, f"{run}/changes"))
+    fresh = write_parquet(totals.refresh_totals(stored, totals.account_totals(batch, branches, customers, beneficiaries)),
+                          f"{run}/totals")
+    mark_complete(spark, run)
+    return totals.show_totals(fresh, branches)
