@@ -10,7 +10,7 @@ import pytest
 
 from vaultframe.operators import card_ledger, cash_ledger, rules
 from vaultframe.sources.tables import read_tables
-from vaultframe.streaming import audits, ledgers
+from vaultframe.streaming import audits, card_blocks, ledgers
 
 PARTS = 6
 
@@ -34,13 +34,13 @@ def feed(tmp_path_factory, small_dir):
     """Two source folders that first hold half of each streamed table's files.
 
     ``events`` streams the event tables beside whole reference tables (branches,
-    accounts, cards); ``rows`` streams accounts, customers and cards themselves.
+    accounts, cards); ``rows`` streams accounts and customers themselves.
     Tables are split in stored order, in which no event is late."""
     root = tmp_path_factory.mktemp("feed")
     staged = str(root / "staged")
     os.makedirs(staged)
-    layout = {"events": (("cash_events", "card_payments", "logins"), ("branches", "accounts", "credit_cards")),
-              "rows": (("accounts", "customers", "credit_cards"), ())}
+    layout = {"events": (("cash_events", "card_payments", "card_updates", "logins"), ("branches", "accounts", "credit_cards")),
+              "rows": (("accounts", "customers"), ())}
     pending = []
     for folder, (streamed, whole) in layout.items():
         source = str(root / folder)
@@ -76,14 +76,14 @@ def test_streams_equal_batch_across_restart(spark, feed, small_dir):
             "customers": audits.stream_new_customers(spark, rows, run_dir=runs["customers"], max_files_per_trigger=2),
             "screening": audits.stream_account_screening(spark, rows, run_dir=runs["screening"],
                                                          max_files_per_trigger=1),
-            "blocks": audits.stream_card_blocks(spark, rows, run_dir=runs["blocks"], max_files_per_trigger=1),
+            "blocks": card_blocks.stream_card_blocks(spark, events, run_dir=runs["blocks"], max_files_per_trigger=1),
         }
 
     run_all()
     deliver_rest()
     out = run_all()
     t = read_tables(spark, small_dir, "cash_events", "branches", "card_payments", "accounts", "credit_cards",
-                    "logins", "customers")
+                    "logins", "customers", "card_updates")
     assert keyed(out["cash"], "event_id") == keyed(cash_ledger.post_cash(t["cash_events"], t["branches"]), "event_id")
     assert keyed(out["pay"], "payment_id") == keyed(
         card_ledger.apply_card_payments(t["card_payments"], t["accounts"], t["credit_cards"]), "payment_id")
@@ -94,8 +94,8 @@ def test_streams_equal_batch_across_restart(spark, feed, small_dir):
         tuple(r) for r in rules.audit_new_customers(t["customers"]).drop("created_at").collect())
     assert sorted(tuple(r) for r in out["screening"].collect()) == sorted(
         tuple(r) for r in rules.screen_new_accounts(t["accounts"]).outcomes.collect())
-    assert keyed(out["blocks"].drop("blocked_at"), "card_id") == keyed(
-        rules.block_over_limit_cards(t["credit_cards"]).audit.drop("blocked_at"), "card_id")
+    want = rules.apply_card_updates(t["credit_cards"], t["card_updates"]).audit
+    assert out["blocks"].columns == want.columns and keyed(out["blocks"], "card_id") == keyed(want, "card_id")
 
 
 def test_late_events_are_refused_and_change_nothing(spark, tmp_path):
@@ -130,28 +130,34 @@ def test_unordered_tables_in_one_micro_batch_equal_batch(spark, odd_dir, tmp_pat
         card_ledger.apply_card_payments(t["card_payments"], t["accounts"], t["credit_cards"]), "payment_id")
 
 
-def test_card_blocked_once_and_old_status_comes_from_state(spark, tmp_path):
-    from tests.rows import D, table
+def test_late_updates_move_or_withdraw_a_block(spark, tmp_path):
+    from tests.rows import D, table, ts
     source = tmp_path / "source"
-    (source / "credit_cards.parquet").mkdir(parents=True)
-
-    def card(status, outstanding):
-        return {"card_id": 7, "customer_id": 1, "card_type": "Visa", "card_number": "7", "cvv": 1,
-                "credit_limit": D("1000.00"), "outstanding": D(outstanding), "status": status}
-
-    updates = [[card("Active", "500.00")], [card("Active", "1500.00")], [card("Active", "1600.00")]]
-    for i, rows in enumerate(updates):
+    (source / "card_updates.parquet").mkdir(parents=True)
+    cards = table(spark, "credit_cards", [{"card_id": i, "customer_id": 1, "credit_limit": D("1000.00"), "outstanding": D("500.00"), "status": s}
+                                          for i, s in ((7, "Active"), (8, "Active"), (9, "Active"), (10, None))])
+    cards.coalesce(1).write.parquet(str(source / "credit_cards.parquet"))
+
+    def update(uid, card, at, outstanding=None, limit=None, status=None):
+        return {"update_id": uid, "card_id": card, "changed_at": ts(f"2024-01-{at}"), "status": status,
+                "outstanding": outstanding and D(outstanding), "credit_limit": limit and D(limit)}
+
+    batches = [[update(1, 7, "10T00:00", "1500.00"), update(2, 8, "10T00:00", "1500.00"), update(3, 9, "10T00:00", "10.00"),
+                update(4, 10, "10T00:00", "1500.00"), update(5, 99, "10T00:00", "1500.00")],
+               # Card 7 was over its limit earlier, card 8's limit had been raised, and card 9's update comes too late.
+               [update(6, 7, "09T00:00", "1200.00", status="Expired"), update(7, 8, "09T12:00", limit="2000.00"),
+                update(8, 9, "06T23:59", "5000.00"), update(1, 7, "10T00:00", "1500.00")]]
+    for i, rows in enumerate(batches):
         folder = tmp_path / f"u{i}"
-        table(spark, "credit_cards", rows).coalesce(1).write.parquet(str(folder))
+        table(spark, "card_updates", rows).coalesce(1).write.parquet(str(folder))
         part = next(p for p in os.listdir(folder) if p.endswith(".parquet"))
-        target = source / "credit_cards.parquet" / f"part-{i}.parquet"
+        target = source / "card_updates.parquet" / f"part-{i}.parquet"
         shutil.copy2(folder / part, target)
-        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
-    blocks = audits.stream_card_blocks(spark, str(source), run_dir=str(tmp_path / "run"),
-                                       max_files_per_trigger=1).collect()
-    assert len(blocks) == 1
-    assert blocks[0].old_status == "Active"
-    assert blocks[0].reason == "Outstanding Balance (1500.00) exceeded Credit Limit (1000.00)"
+        blocks = card_blocks.stream_card_blocks(spark, str(source), run_dir=str(tmp_path / "run"))
+        found = {row.card_id: (row.update_id, row.reason, row.old_status) for row in blocks.collect()}
+        reason = "Outstanding Balance ({}) exceeded Credit Limit (1000.00)"
+        assert found == ({7: (6, reason.format("1200.00"), "Active")} if i else
+                         {7: (1, reason.format("1500.00"), "Active"), 8: (2, reason.format("1500.00"), "Active")})
 
 
 def test_any_batch_sizes_give_the_batch_result(spark, small_dir, tmp_path_factory):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultframe.streaming import audits, ledgers
+from vaultframe.streaming import audits, card_blocks, ledgers
 
 
 def stream_failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def stream_account_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_card_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards blocked the first time a streamed update takes them over their limit."""
-    return audits.stream_card_blocks(spark, data_dir)
+    return card_blocks.stream_card_blocks(spark, data_dir)
 
 
 def stream_cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

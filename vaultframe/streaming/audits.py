@@ -1,5 +1,5 @@
-"""Audit rules on streams: failed logins, new customers, account screening and
-card blocks. Each equals its batch twin on the same rows."""
+"""Audit rules on streams: failed logins, new customers and account screening.
+Each equals its batch twin on the same rows."""
 
 from __future__ import annotations
 
@@ -76,79 +76,3 @@ def stream_account_screening(spark: SparkSession, source_dir: str, minimum: str
         spark, f"{run}/outcomes",
         "account_id bigint, customer_id bigint, accepted boolean, audit_amount int, description string, "
         "batch bigint").drop("batch")
-
-
-_BLOCK_OUTPUT = ("card_id bigint, customer_id bigint, reason string, old_status string, new_status string, "
-                 "blocked_at timestamp")
-_CARD_STATE = "outstanding_cents bigint, limit_cents bigint, status string, blocked boolean"
-
-
-def _money(cents) -> str:
-    sign = "-" if cents < 0 else ""
-    whole, part = divmod(abs(int(cents)), 100)
-    return f"{sign}{whole}.{part:02d}"
-
-
-def _apply_card_updates(key, updates, state):
-    """Apply one card's updates against its kept state.
-
-    Updates of a card in one micro-batch apply in the order the batch gives
-    them; across micro-batches, in arrival order.
-
-    An update sets the card's balance, limit and status. When the new balance is
-    strictly above the new limit and the status before the update (the kept
-    state, or the update's own status for a card seen for the first time) is
-    neither ``Blocked`` nor NULL, the card is blocked: one audit row, and the
-    kept status becomes ``Blocked``. Later updates never block the card again, and
-    a status they set stands.
-    """
-    import pandas as pd
-
-    rows = pd.concat(list(updates))
-    current = state.get if state.exists else None
-    blocked = current is not None and current[3]
-    out = []
-    for r in rows.itertuples(index=False):
-        old_status = current[2] if current is not None else (None if pd.isna(r.status) else r.status)
-        new_status = None if pd.isna(r.status) else r.status
-        over = (not pd.isna(r.outstanding_cents) and not pd.isna(r.limit_cents)
-                and int(r.outstanding_cents) > int(r.limit_cents))
-        if over and not blocked and old_status is not None and old_status != "Blocked":
-            out.append({"card_id": r.card_id, "customer_id": r.customer_id,
-                        "reason": f"Outstanding Balance ({_money(r.outstanding_cents)}) exceeded "
-                                  f"Credit Limit ({_money(r.limit_cents)})",
-                        "old_status": old_status, "new_status": "Blocked", "blocked_at": r.processed_at})
-            new_status, blocked = "Blocked", True
-        current = (None if pd.isna(r.outstanding_cents) else int(r.outstanding_cents),
-                   None if pd.isna(r.limit_cents) else int(r.limit_cents), new_status, blocked)
-    state.update(current)
-    yield pd.DataFrame(out, columns=["card_id", "customer_id", "reason", "old_status", "new_status", "blocked_at"])
-
-
-def stream_card_blocks(spark: SparkSession, source_dir: str, run_dir: str | None = None,
-                       out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Block each card the first time an update takes it over its limit.
-
-    The credit card table is read as a stream of card updates, each row the
-    card's new balance, limit and status. State per card (balance, limit and
-    status, with ``applyInPandasWithState``) supplies the status before each
-    update, so a card the stream has blocked is not blocked again. A card seen
-    for the first time is treated as just updated to its own values.
-    ``blocked_at`` is the processing time.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from vaultframe.functions.columns import cents
-    from vaultframe.session import ship_package
-
-    ship_package(spark)
-    run = stream_run_dir(spark, "stream_card_blocks", run_dir, out_dir)
-    updates = (stream_table(spark, source_dir, "credit_cards", max_files_per_trigger)
-               .select("card_id", "customer_id", cents("outstanding").alias("outstanding_cents"),
-                       cents("credit_limit").alias("limit_cents"), "status",
-                       F.current_timestamp().alias("processed_at")))
-    blocks = updates.groupBy("card_id").applyInPandasWithState(
-        _apply_card_updates, _BLOCK_OUTPUT, _CARD_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(blocks.writeStream.format("parquet").outputMode("append"),
-                        f"{run}/_checkpoint", f"{run}/audit")
-    return read_output(spark, f"{run}/audit", _BLOCK_OUTPUT)
