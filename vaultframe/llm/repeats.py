@@ -37,6 +37,7 @@ BLOCK = 50
 
 _PACKET = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("key", "<i8"), ("start", "<i4"), ("windows", "<i2"),
                     ("before", "<i2")])
+_WINDOW = np.dtype([("hash", "<u8"), ("key", "<i8"), ("start", "<i4")])
 
 
 def find_anchors(data: bytes, key: int) -> np.ndarray:
@@ -68,6 +69,14 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - step)], values[width - step:])
 
 
+def _deal(rows: np.ndarray, hashes: np.ndarray, tasks: int) -> pd.DataFrame:
+    """Pack rows by the task that their hash leads to."""
+    task = (hashes % np.uint64(tasks)).astype(np.int64)
+    order = np.argsort(task, kind="stable")
+    packets = np.split(rows[order], np.flatnonzero(np.diff(task[order])) + 1) if len(rows) else []
+    return pd.DataFrame({"task": np.unique(task), "packet": [packet.tobytes() for packet in packets]})
+
+
 def _announce(texts: DataFrame, tasks: int) -> DataFrame:
     """Anchors of all texts, packed by the task that compares them."""
     ship_package(texts.sparkSession)
@@ -77,12 +86,7 @@ def _announce(texts: DataFrame, tasks: int) -> DataFrame:
             for first in range(0, len(rows), 2000):
                 part = rows[first:first + 2000]
                 runs = np.concatenate([find_anchors(text.encode(), key) for key, text in zip(part["key"], part["text"])])
-                task = (runs["anchor"] % np.uint64(tasks)).astype(np.int64)
-                order = np.argsort(task, kind="stable")
-                cuts = np.flatnonzero(np.diff(task[order])) + 1
-                packets = np.split(runs[order], cuts) if len(runs) else []
-                yield pd.DataFrame({"task": task[order[np.append(0, cuts)]] if packets else [],
-                                    "packet": [packet.tobytes() for packet in packets]})
+                yield _deal(runs, runs["anchor"], tasks)
 
     return texts.mapInPandas(pack, "task long, packet binary")
 
@@ -116,7 +120,7 @@ def _meet(packets: DataFrame, crowd: int) -> DataFrame:
 
 def _surroundings(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """The bytes around each run's anchor."""
-    asked = runs.groupBy("key").agg(F.collect_list(F.struct("start", "windows", "before", "anchor")).alias("runs"))
+    asked = runs.groupBy("key").agg(F.collect_list(F.struct("start", "windows", "before", "anchor", "crowded")).alias("runs"))
     rows = texts.join(asked, "key").select("key", F.col("text").cast("binary").alias("data"), F.explode("runs").alias("run"))
     return rows.select("key", "run.*", F.substring("data", F.col("run.start") + 1, F.col("run.windows") + (LENGTH - 1))
                        .alias("around"))
@@ -172,20 +176,27 @@ def _compare_bytes(surroundings: DataFrame, tasks: int) -> DataFrame:
             .applyInPandas(compare, "key long, start int, windows int"))
 
 
-def _compare_windows(surroundings: DataFrame) -> DataFrame:
+def _compare_windows(surroundings: DataFrame, tasks: int) -> DataFrame:
     """Single windows that occur elsewhere. They meet by their own hash, so a common anchor gathers nothing."""
-    def start():
-        def work(columns: dict[str, list]) -> dict:
-            return {"hashes": [Substrings(data).hashes(slice(0, n), slice(LENGTH, LENGTH + n)).view(np.int64)
-                               for data, n in zip(columns["around"], columns["windows"])]}
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = np.empty(rows["windows"].sum(), _WINDOW)
+            ends = np.cumsum(rows["windows"].to_numpy(np.int64))
+            for key, start, n, data, end in zip(rows["key"], rows["start"], rows["windows"], rows["around"], ends):
+                part = found[end - n:end]
+                part["hash"] = Substrings(data).hashes(slice(0, n), slice(LENGTH, LENGTH + n))
+                part["key"], part["start"] = key, np.arange(start, start + n)
+            yield _deal(found, found["hash"], tasks)
 
-        return work
+    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        windows = np.frombuffer(b"".join(rows["packet"]), _WINDOW)
+        windows = windows[np.argsort(windows["hash"])]
+        same = windows["hash"][1:] == windows["hash"][:-1]
+        windows = windows[np.append(False, same) | np.append(same, False)]
+        return pd.DataFrame({"key": windows["key"], "start": windows["start"], "windows": np.ones(len(windows), np.int32)})
 
-    hashed = map_slices(surroundings.select("key", "start", "windows", "around"), start, "key long, start int, hashes array<long>")
-    windows = stored(hashed.select("key", "start", F.posexplode("hashes").alias("place", "hash")), "windows")
-    repeated = windows.groupBy("hash").count().where("count > 1")
-    return (windows.join(repeated, "hash", "left_semi")
-            .select("key", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("windows")))
+    packets = surroundings.select("key", "start", "windows", "around").mapInPandas(pack, "task long, packet binary")
+    return packets.groupBy("task").applyInPandas(repeated, "key long, start int, windows int")
 
 
 def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -194,11 +205,10 @@ def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(16, size // TASK_BYTES)
     runs = stored(_meet(_announce(texts, tasks), crowd), "anchors")
-    texts, crowded = texts.dropDuplicates(["key"]), runs.where("crowded")
-    compared = _compare_bytes(_surroundings(texts, runs.where("open and not crowded")), tasks)
-    repeats = runs.where("not open").select("key", "start", "windows").unionAll(compared)
-    if not crowded.isEmpty():
-        repeats = repeats.unionAll(_compare_windows(_surroundings(texts, crowded)))
+    around = _surroundings(texts.dropDuplicates(["key"]), runs.where("open"))  # both uses share its shuffles
+    repeats = runs.where("not open").select("key", "start", "windows").unionAll(_compare_bytes(around.where("not crowded"), tasks))
+    if not runs.where("crowded").isEmpty():
+        repeats = repeats.unionAll(_compare_windows(around.where("crowded"), tasks))
     return repeats.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
