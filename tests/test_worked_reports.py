@@ -106,3 +106,20 @@ def test_refreshed_totals_equal_fresh_ones(spark):
     by_branch = views.branch_performance(branches, customers, newer).selectExpr("'branch'", "branch_id", "total_accounts", "total_balance")
     by_customer = views.account_overview(customers, newer, payees).selectExpr("'customer'", "string(customer_id)", "beneficiary_count", "total_balance")
     assert rows(totals.show_totals(fresh, branches)) == rows(by_branch) | rows(by_customer)
+
+
+def test_atm_flows_and_payment_candidates(spark):
+    branches = table(spark, "branches", [branch("B002", name="Alpha"), branch("B001", name="Beta"), branch("B003", name="None")])
+    deposit = cash(1, "b001", "Deposit", "50.00", "2024-01-01T10:00")
+    events = table(spark, "cash_events", [deposit, deposit, cash(2, "B001", "Deposit", "-1.50", None), cash(3, "B001", "Withdrawal", None, None),
+                                          cash(4, "B002", "Withdrawal", "9.00", None), cash(5, "B002", "Transfer", "9.00", None),
+                                          cash(6, "B001", "Deposit", "7.00", None, channel="In-Store"), cash(7, "B099", "Deposit", "7.00", None)])
+    flows = [tuple(row) for row in reports.atm_flow_by_branch(branches, events).collect()]
+    assert flows[0] == ("B002", "Alpha", "Withdrawal", D("9.00"))
+    assert set(flows[1:]) == {("B001", "Beta", "Deposit", D("48.50")), ("B001", "Beta", "Withdrawal", None)} and len(flows) == 3
+    customers = table(spark, "customers", [person(1), person(2)])
+    cards = table(spark, "credit_cards", [card(1, 1, "30.00"), card(2, 1, None, status="Blocked"), card(3, 2, "5.00"), card(4, 9, "5.00")])
+    accounts = table(spark, "accounts", [acct(1, 1, "10.00"), acct(2, 1, None, "Closed"), acct(3, 9, "1.00")])
+    found = reports.payment_candidates(cards, customers, accounts)
+    assert {(row.customer_id, row.card_id, row.account_id) for row in found.collect()} == {(1, c, a) for c in (1, 2) for a in (1, 2)}
+    assert found.count() == 4
