@@ -28,20 +28,19 @@ from vaultframe.sources.schemas import MAX_POSTING_AMOUNT
 PAYMENT_OUTCOMES = ("invalid_amount", "amount_out_of_range", "not_owner", "unknown_balance",
                     "insufficient_funds", "overpayment", "accepted")
 
-_FOLD_SCHEMA = ("payment_id bigint, customer_id bigint, account_id bigint, card_id bigint, "
-                "amount decimal(12,2), outcome string, account_cents bigint, card_cents bigint, "
-                "card_blocked boolean")
+PAYMENT_FOLD_SCHEMA = ("payment_id bigint, customer_id bigint, account_id bigint, card_id bigint, "
+                       "amount decimal(12,2), outcome string, account_cents bigint, card_cents bigint, "
+                       "card_blocked boolean")
 
 
 def classify_payments(payments: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Deduplicate requests, attach opening balances and set balance-free outcomes."""
-    req = dedupe_by_key(payments, "payment_id")
+    """Attach opening balances to requests and set balance-free outcomes."""
     acc = accounts.select("account_id", F.col("customer_id").alias("account_owner"),
                           cents("balance").alias("account_open_cents"))
     crd = cards.select("card_id", F.col("customer_id").alias("card_owner"),
                        cents("outstanding").alias("card_open_cents"),
                        cents("credit_limit").alias("limit_cents"), F.col("status").alias("card_status"))
-    joined = req.join(acc, "account_id", "left").join(crd, "card_id", "left")
+    joined = payments.join(acc, "account_id", "left").join(crd, "card_id", "left")
     not_owner = (F.col("account_owner").isNull() | F.col("card_owner").isNull()
                  | (F.col("account_owner") != F.col("customer_id"))
                  | (F.col("card_owner") != F.col("customer_id")))
@@ -55,7 +54,7 @@ def classify_payments(payments: DataFrame, accounts: DataFrame, cards: DataFrame
                          "account_open_cents", "card_open_cents", "limit_cents", "card_status")
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def fold_payments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Apply one partition's requests, sorted by (customer, time, id), in order."""
     customer = None
     account_bal: dict[int, int | None] = {}
@@ -144,7 +143,7 @@ def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFra
     spark = payments.sparkSession
     checkpoint_dir(spark)
     # read by both the fold and the statically refused rows: computed once, from files
-    classified = classify_payments(payments, accounts, cards).checkpoint(eager=True)
+    classified = classify_payments(dedupe_by_key(payments, "payment_id"), accounts, cards).checkpoint(eager=True)
     in_fold = F.col("static_outcome").isNull() | (F.col("static_outcome") == "unknown_balance")
     movable = F.col("static_outcome").isNull()
     order = ["requested_at", "payment_id"]
@@ -190,7 +189,7 @@ def apply_card_payments(payments: DataFrame, accounts: DataFrame, cards: DataFra
               .transform(lambda df: df.repartition(partitions, "customer_id") if partitions
                          else df.repartition("customer_id"))
               .sortWithinPartitions("customer_id", "requested_at", "payment_id")
-              .mapInPandas(_fold_partition, _FOLD_SCHEMA)
+              .mapInPandas(fold_payments, PAYMENT_FOLD_SCHEMA)
               .select("payment_id", "customer_id", "account_id", "card_id", "amount", "outcome",
                       from_cents("account_cents", 12).alias("account_balance_after"),
                       from_cents("card_cents", 10).alias("card_outstanding_after"), "card_blocked"))

@@ -41,8 +41,8 @@ CASH_OUTCOMES = ("unknown_branch", "no_single_vault", "missing_time", "unsupport
 # Posted-cash audit method of each channel.
 CHANNEL_METHOD = {"ATM": "ATM", "In-Store": "In-Store"}
 
-_FOLD_SCHEMA = ("event_id bigint, branch_id string, channel string, service_type string, "
-                "service_micros bigint, amount decimal(12,2), outcome string, balance_cents bigint")
+CASH_FOLD_SCHEMA = ("event_id bigint, branch_id string, channel string, service_type string, "
+                    "service_micros bigint, amount decimal(12,2), outcome string, balance_cents bigint")
 
 
 def vault_openings(branches: DataFrame) -> DataFrame:
@@ -55,12 +55,11 @@ def vault_openings(branches: DataFrame) -> DataFrame:
 
 
 def classify_cash_events(events: DataFrame, openings: DataFrame) -> DataFrame:
-    """Deduplicate events, attach the branch and set every balance-free outcome.
+    """Attach the branch to each event and set every balance-free outcome.
 
     ``openings`` has one row per branch.
     """
-    ev = dedupe_by_key(events, "event_id").withColumn("bkey", branch_key("branch_id"))
-    joined = ev.join(openings, "bkey", "left")
+    joined = events.withColumn("bkey", branch_key("branch_id")).join(openings, "bkey", "left")
     static = (F.when(F.col("canonical_branch").isNull(), "unknown_branch")
               .when(F.col("n_vaults") != 1, "no_single_vault")
               .when(F.col("service_at").isNull(), "missing_time")
@@ -106,7 +105,7 @@ def _fold_block(bal: int, delta: np.ndarray, movable: np.ndarray, withdrawal: np
     return bal
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def fold_cash(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fold a partition sorted by (branch, time, id); state carries across batches."""
     branch, bal = None, 0
     for pdf in batches:
@@ -207,7 +206,7 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
     spark = events.sparkSession
     checkpoint_dir(spark)
     # each is read by several branches of the result: computed once, from files
-    classified = classify_cash_events(events, openings).checkpoint(eager=True)
+    classified = classify_cash_events(dedupe_by_key(events, "event_id"), openings).checkpoint(eager=True)
     in_fold = F.col("static_outcome").isNull() | F.col("static_outcome").isin(
         "unsupported_service", "invalid_amount", "amount_out_of_range")
     to_fold = _running_in_segments(classified.filter(in_fold)).checkpoint(eager=True)
@@ -226,7 +225,7 @@ def post_cash(events: DataFrame, branches: DataFrame, channel: str | None = None
               .transform(lambda df: df.repartition(partitions, "branch_id") if partitions
                          else df.repartition("branch_id"))
               .sortWithinPartitions("branch_id", "service_micros", "event_id")
-              .mapInPandas(_fold_partition, _FOLD_SCHEMA)
+              .mapInPandas(fold_cash, CASH_FOLD_SCHEMA)
               .select("event_id", "branch_id", "channel", "service_type",
                       F.timestamp_micros("service_micros").alias("service_at"), "amount",
                       "outcome", from_cents("balance_cents").alias("balance_after")))
@@ -343,7 +342,7 @@ def vault_cash_needed(events: DataFrame, branches: DataFrame) -> DataFrame:
     many tasks.
     """
     openings = vault_openings(branches)
-    movable = classify_cash_events(events, openings).filter(F.col("static_outcome").isNull())
+    movable = classify_cash_events(dedupe_by_key(events, "event_id"), openings).filter(F.col("static_outcome").isNull())
     hours = (_running_in_segments(movable).groupBy("branch_id", "segment")
              .agg(F.sum("delta_cents").alias("net"), F.min("withdrawal_prefix").alias("low")))
     earlier = Window.partitionBy("branch_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,213 +1,210 @@
 """The cash ledger and card payments as streams, in event-time order.
 
-Ledger outcomes depend on order, and events arrive up to a lateness bound out of
-order. Each micro-batch therefore:
-
-1. drops copies of events it has already seen or holds;
-2. refuses as ``late`` events older than the lateness bound behind the latest
-   event time of earlier batches;
-3. releases, in order, the held and new events older than the bound behind the
-   latest time seen so far, since no event that is not late can still precede
-   them, and keeps the rest held;
-4. posts the released events with the batch ledger operator, starting from the
-   balances the state records, and writes outcomes, audits and the next state.
-
-State lives in Parquet folders under the run folder, one version per batch id,
-and a version counts only once its commit marker is written; a replayed batch
-rewrites its own version, so nothing is posted twice. When the input ends, the
-held events are drained in order. The state holds balances, the events of the
-last lateness window and the ids of the last two windows, so it grows with
-time, not with the history of the stream.
+Ledger outcomes depend on order, and events arrive up to 72 hours out of order. So each
+branch (or paying customer) has keyed state: the events that an earlier one could still
+precede, and what was moved so far. The watermark trails the latest event time of earlier
+micro-batches by 72 hours. An event behind it is refused as ``late``. Once it has passed a
+held event, a timer fires, and the event is posted in order by the fold of the batch ledger.
+
+Spark keeps the state and its versions in the stream's checkpoint, so a restart neither
+loses nor repeats an event. A copy of a posted event is always late and changes nothing, so
+no list of posted ids is kept. When the input ends, the events still held are read from the
+state and posted by the batch ledger, without changing the state.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from vaultframe.operators.card_ledger import apply_card_payments, payment_outputs
-from vaultframe.operators.cash_ledger import post_cash, posted_audit, vault_openings
-from vaultframe.sources.schemas import schema_of
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
+
+from vaultframe.functions.columns import cents, from_cents
+from vaultframe.operators.card_ledger import (
+    PAYMENT_FOLD_SCHEMA, apply_card_payments, classify_payments, fold_payments, payment_outputs,
+)
+from vaultframe.operators.cash_ledger import (
+    CASH_FOLD_SCHEMA, classify_cash_events, fold_cash, post_cash, posted_audit, vault_openings,
+)
+from vaultframe.session import ship_package
 from vaultframe.sources.tables import read_table, stream_table
-from vaultframe.streaming.runner import run_until_caught_up, stream_run_dir
+from vaultframe.streaming.runner import keyed_state, read_state, run_until_caught_up, stream_run_dir
 
-LATENESS = timedelta(hours=72)
+LATENESS = "72 hours"
 FINAL = "final"
 
+_MOVED_KEY, _MOVED = "kind string, id bigint", "cents bigint, blocked boolean"
 
-class VersionedState:
-    """Parquet state folders versioned by batch id, with commit markers."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        try:
-            commits = self.spark.read.schema("epoch bigint").parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return None
-        if before is not None:
-            commits = commits.filter(F.col("epoch") < before)
-        return commits.agg(F.max("epoch")).first()[0]
-
-    def read(self, part: str, epoch: int, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{part}/epoch={epoch}")
-
-    def write(self, part: str, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{part}/epoch={epoch}")
-
-    def commit(self, epoch: int) -> None:
-        (self.spark.createDataFrame([(epoch,)], "epoch bigint")
-         .write.mode("overwrite").parquet(f"{self.root}/commits/c={epoch}"))
 
+class InTimeOrder(StatefulProcessor):
+    """Holds the events of one key until the watermark has passed them, then posts them in order.
 
-class OrderedLedgerStream:
-    """The held / released bookkeeping shared by the ledger streams.
-
-    ``table`` names the streamed table, ``key`` its event id and ``time`` its
-    event time. Subclasses post released events starting from the running
-    totals (:meth:`post`) and add a batch's written outcomes to the totals
-    (:meth:`next_totals`); totals are additive per-key sums of what has been
-    posted so far.
+    Rows have ``micros`` (their time), ``static_outcome`` and ``waits`` (whether their outcome
+    or balance depends on earlier ones). ``moved`` keeps what was posted so far, by ``(kind, id)``.
     """
 
-    def __init__(self, spark: SparkSession, run: str, table: str, key: str, time: str,
-                 totals_schema: str, outcome_schema: str):
-        self.spark, self.run, self.table = spark, run, table
-        self.key, self.time = key, time
-        self.raw_schema = schema_of(table).simpleString()[len("struct<"):-1].replace(":", " ")
-        self.totals_schema, self.outcome_schema = totals_schema, outcome_schema
-        self.state = VersionedState(spark, f"{run}/_state")
-
-    def post(self, released: DataFrame, totals: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
-        raise NotImplementedError
+    key: str            # the event id
+    held_schema: str    # the columns of a held event
+    output_schema: str  # the columns of an outcome
 
-    def _empty(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
-    def _load(self, before: int | None):
-        prev = self.state.last_committed(before)
-        seen_schema = f"{self.key} bigint, {self.time} timestamp"
-        if prev is None:
-            return (self._empty(self.raw_schema), self._empty(seen_schema),
-                    self._empty(self.totals_schema), None)
-        meta = self.state.read("meta", prev, "max_time timestamp").first()
-        return (self.state.read("held", prev, self.raw_schema), self.state.read("seen", prev, seen_schema),
-                self.state.read("totals", prev, self.totals_schema), meta[0] if meta else None)
-
-    def _write_outcomes(self, name: str, df: DataFrame, released: DataFrame) -> DataFrame:
-        """Write a batch's outcomes and audits; a replayed batch overwrites its own."""
-        path = f"{self.run}/outcomes/batch={name}"
-        df.write.mode("overwrite").parquet(path)
-        outcomes = self.spark.read.schema(self.outcome_schema).parquet(path)
-        for audit, rows in self.audits(outcomes, released).items():
-            rows.write.mode("overwrite").parquet(f"{self.run}/audit/{audit}/batch={name}")
-        return outcomes
+    def __init__(self) -> None:
+        # types are parsed here because Python workers have no session to do it
+        self.held_type, self.output_type = (StructType.fromDDL(ddl) for ddl in (self.held_schema, self.output_schema))
 
-    def audits(self, outcomes: DataFrame, released: DataFrame) -> dict[str, DataFrame]:
-        """The audit rows of a batch's outcomes, by audit table."""
+    def post(self, events: pd.DataFrame) -> pd.DataFrame:
+        """Outcomes of events in time order, which start from ``moved`` and add to it."""
         raise NotImplementedError
 
-    def step(self, batch: DataFrame, epoch: int) -> None:
-        """Process one micro-batch and commit the next state version."""
-        held, seen, totals, prev_max = self._load(epoch)
-        k, t = F.col(self.key), F.col(self.time)
-        new = (batch.dropDuplicates([self.key])
-               .join(seen.select(self.key), self.key, "left_anti")
-               .join(held.select(self.key), self.key, "left_anti")).persist()
-        if prev_max is not None:
-            is_late = F.coalesce(t < F.lit(prev_max - LATENESS), F.lit(False))
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.columns = self.held_type.names
+        self.held = handle.getListState("held", self.held_type)
+        self.moved = handle.getMapState("moved", _MOVED_KEY, _MOVED)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        earliest = None
+        for batch in rows:
+            late = (batch["micros"] < watermark).fillna(False).astype(bool) & (watermark > 0)
+            waits = batch["waits"].astype(bool) & ~late
+            if waits.any():
+                self.held.appendList(_as_tuples(batch.loc[waits, self.columns]))
+                first = int(batch.loc[waits, "micros"].min())
+                earliest = first if earliest is None else min(first, earliest)
+            settled = batch[~waits]
+            if len(settled):
+                outcome = settled["static_outcome"].mask(late[~waits], "late")
+                yield self._shaped(settled.assign(outcome=outcome))
+        if earliest is not None:
+            self._wake_after(earliest)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        held = pd.DataFrame(list(self.held.get()), columns=self.columns, dtype=object)
+        ready = (held["micros"] < watermark).astype(bool)
+        if not ready.any():
+            return
+        wait = held[~ready]
+        if len(wait):
+            self.held.put(_as_tuples(wait))
+            self._wake_after(int(wait["micros"].min()))
         else:
-            is_late = F.lit(False)
-        late, fresh = new.filter(is_late), new.filter(~is_late)
-        batch_max = fresh.agg(F.max(self.time)).first()[0]
-        new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
-        pool = held.unionByName(fresh)
-        if new_max is not None:
-            ready = t.isNull() | (t < F.lit(new_max - LATENESS))
-        else:
-            ready = t.isNull()
-        self.state.write("released", epoch, pool.filter(ready))
-        released = self.state.read("released", epoch, self.raw_schema)
-        posted = self._post_unless_empty(released, totals)
-        written = self._write_outcomes(f"{epoch:012d}", posted.unionByName(self._late_outcomes(late)), released)
-        new_totals = self.next_totals(written.filter(F.col("outcome") != "late"), totals)
-        keep_ids = F.lit(True) if new_max is None else (t.isNull() | (t >= F.lit(new_max - 2 * LATENESS)))
-        next_seen = (seen.unionByName(released.select(self.key, self.time))
-                     .unionByName(late.select(self.key, self.time)).filter(keep_ids))
-        self.state.write("held", epoch, pool.filter(~ready))
-        self.state.write("seen", epoch, next_seen)
-        self.state.write("totals", epoch, new_totals)
-        self.state.write("meta", epoch, self.spark.createDataFrame([(new_max,)], "max_time timestamp"))
-        self.state.commit(epoch)
-        new.unpersist()
-
-    def drain(self) -> None:
-        """Post every held event in order, once the input has ended."""
-        held, _, totals, _ = self._load(None)
-        self._write_outcomes(FINAL, self._post_unless_empty(held, totals), held)
-
-    def _post_unless_empty(self, released: DataFrame, totals: DataFrame) -> DataFrame:
-        """Post released events; a batch that releases nothing skips the ledger's jobs."""
-        if released.isEmpty():
-            return self._empty(self.outcome_schema)
-        return self.post(released, totals)
-
-    def _late_outcomes(self, late: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def outcomes(self) -> DataFrame:
-        """All outcomes, one row per event id; a posted outcome wins over ``late``."""
-        out = self.spark.read.schema(self.outcome_schema + ", batch string").parquet(f"{self.run}/outcomes")
-        first = Window.partitionBy(self.key).orderBy((F.col("outcome") == "late").cast("int"), "batch")
-        return (out.withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n", "batch"))
-
-    def run_stream(self, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-        stream = stream_table(self.spark, source_dir, self.table, max_files_per_trigger)
-        run_until_caught_up(stream.writeStream.foreachBatch(self.step), f"{self.run}/_checkpoint")
-        self.drain()
-        return self.outcomes()
-
-
-_CASH_OUTCOME_SCHEMA = ("event_id bigint, branch_id string, channel string, service_type string, "
-                        "service_at timestamp, amount decimal(12,2), outcome string, balance_after decimal(12,2)")
-
-
-class CashLedgerStream(OrderedLedgerStream):
-    def __init__(self, spark: SparkSession, run: str, branches: DataFrame):
-        self.branches = branches
-        super().__init__(spark, run, "cash_events", "event_id", "service_at",
-                         "branch_id string, net decimal(22,2)", _CASH_OUTCOME_SCHEMA)
-
-    def post(self, released: DataFrame, totals: DataFrame) -> DataFrame:
-        openings = (vault_openings(self.branches)
-                    .join(totals.withColumnRenamed("branch_id", "canonical_branch"), "canonical_branch", "left")
-                    .withColumn("opening", (F.col("opening") + F.coalesce("net", F.lit(0))).cast("decimal(12,2)"))
-                    .drop("net"))
-        return post_cash(released, self.branches, openings=openings)
-
-    def audits(self, outcomes: DataFrame, released: DataFrame) -> dict[str, DataFrame]:
-        return {"posted_cash": posted_audit(outcomes)}
+            self.held.clear()
+        yield self._shaped(self.post(held[ready].drop_duplicates(self.key).sort_values(["micros", self.key])))
+
+    def close(self) -> None:
+        pass
+
+    def _wake_after(self, micros: int) -> None:
+        """Keep one timer: the first millisecond after the earliest held event."""
+        at = micros // 1000 + 1
+        timers = list(self.handle.listTimers())
+        if not timers or at < min(timers):
+            for timer in timers:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(at)
+
+    def _shaped(self, outcomes: pd.DataFrame) -> pd.DataFrame:
+        """The output columns, in order; those that ``outcomes`` lacks are null."""
+        columns = {}
+        for field in self.output_type:
+            values = outcomes[field.name] if field.name in outcomes else pd.Series(None, outcomes.index, dtype=object)
+            kind = {"bigint": "Int64", "boolean": "boolean"}.get(field.dataType.simpleString(), object)
+            columns[field.name] = values.astype(kind)
+        return pd.DataFrame(columns)
+
+
+def _as_tuples(rows: pd.DataFrame) -> list[tuple]:
+    """Rows for the state: missing values as None, whole numbers as int (pandas reads nullable ones as floats)."""
+    columns = [[None if pd.isna(v) else int(v) if isinstance(v, float) else v for v in rows[name].tolist()]
+               for name in rows.columns]
+    return list(zip(*columns))
+
+
+class CashInTimeOrder(InTimeOrder):
+    """Cash events of one branch; ``moved`` has one entry, the vault's net change."""
+
+    key = "event_id"
+    held_schema = ("event_id bigint, branch_id string, channel string, service_type string, micros bigint, "
+                   "amount decimal(12,2), static_outcome string, delta_cents bigint, opening_cents bigint")
+    output_schema = CASH_FOLD_SCHEMA
+
+    def post(self, events: pd.DataFrame) -> pd.DataFrame:
+        vault = ("vault", 0)
+        net = self.moved.getValue(vault)[0] if self.moved.containsKey(vault) else 0
+        opening = events["opening_cents"].iat[0] or 0
+        outcomes = next(fold_cash(iter([events.assign(
+            opening_cents=opening + net, delta_cents=events["delta_cents"].astype("int64"), service_micros=events["micros"])])))
+        self.moved.updateValue(vault, (int(outcomes["balance_cents"].iat[-1]) - opening, False))
+        return outcomes
 
-    def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
-        signed = F.when(F.col("service_type") == "Deposit", F.col("amount")).otherwise(-F.col("amount"))
-        moved = (outcomes.filter(F.col("outcome") == "posted").groupBy("branch_id")
-                 .agg(F.sum(signed).alias("moved")))
-        return (totals.join(moved, "branch_id", "full")
-                .select("branch_id", (F.coalesce("net", F.lit(0)) + F.coalesce("moved", F.lit(0)))
-                        .cast("decimal(22,2)").alias("net")))
 
-    def _late_outcomes(self, late: DataFrame) -> DataFrame:
-        canonical = vault_openings(self.branches).select("canonical_branch", "bkey")
-        return (late.withColumn("bkey", F.lower("branch_id")).join(canonical, "bkey", "left")
-                .select("event_id", F.col("canonical_branch").alias("branch_id"), "channel", "service_type",
-                        "service_at", "amount", F.lit("late").alias("outcome"),
-                        F.lit(None).cast("decimal(12,2)").alias("balance_after")))
+class PaymentsInTimeOrder(InTimeOrder):
+    """Requests of one customer; ``moved`` has what each account paid and each card received."""
+
+    key = "payment_id"
+    held_schema = ("payment_id bigint, customer_id bigint, account_id bigint, card_id bigint, amount decimal(12,2), "
+                   "micros bigint, static_outcome string, amount_cents bigint, account_open_cents bigint, "
+                   "card_open_cents bigint, limit_cents bigint, card_status string")
+    output_schema = PAYMENT_FOLD_SCHEMA + ", requested_micros bigint"
+
+    def post(self, events: pd.DataFrame) -> pd.DataFrame:
+        moved = {tuple(key): tuple(value) for key, value in self.moved.iterator()}
+
+        def left(opening: str, kind: str, ids: str) -> list:
+            return [None if pd.isna(cents) else cents - moved.get((kind, i), (0, False))[0]
+                    for cents, i in zip(events[opening], events[ids])]
+
+        blocked = [moved.get(("card", card), (0, False))[1] for card in events["card_id"]]
+        outcomes = next(fold_payments(iter([events.assign(
+            account_open_cents=pd.Series(left("account_open_cents", "account", "account_id"), events.index, dtype=object),
+            card_open_cents=pd.Series(left("card_open_cents", "card", "card_id"), events.index, dtype=object),
+            card_status=events["card_status"].mask(blocked, "Blocked"))])))
+        accepted = (outcomes["outcome"] == "accepted").to_numpy()
+        changed = {}
+        for account, card, amount, now_blocked in zip(events["account_id"][accepted], events["card_id"][accepted],
+                                                      events["amount_cents"][accepted], outcomes["card_blocked"][accepted]):
+            for key, block in ((("account", account), False), (("card", card), bool(now_blocked))):
+                paid, was_blocked = changed.get(key) or moved.get(key, (0, False))
+                changed[key] = (paid + amount, was_blocked or block)
+        for key, value in changed.items():
+            self.moved.updateValue(key, value)
+        return outcomes.assign(requested_micros=events["micros"])
+
+
+def _write_batch(run: str, name: str, outcomes: DataFrame, audits) -> None:
+    """Write a batch's outcomes, then the audits made of them; a repeated batch overwrites its own."""
+    path = f"{run}/outcomes/batch={name}"
+    outcomes.write.mode("overwrite").parquet(path)
+    written = outcomes.sparkSession.read.schema(outcomes.schema).parquet(path)
+    for audit, rows in audits(written).items():
+        rows.write.mode("overwrite").parquet(f"{run}/audit/{audit}/batch={name}")
+
+
+def _run_ledger(spark: SparkSession, run: str, classified: DataFrame, group: str, ledger: InTimeOrder,
+                finish, drain, audits) -> DataFrame:
+    """Run a ledger stream to the end of its input and return one outcome per event id.
+
+    ``finish`` turns the processor's rows into outcomes, ``drain`` posts the held events
+    from what was moved, and ``audits`` makes audit tables of written outcomes.
+    """
+    ship_package(spark)
+    posted = classified.groupBy(group).transformWithStateInPandas(
+        ledger, ledger.output_schema, "append", "EventTime")
+    with keyed_state(spark):
+        run_until_caught_up(posted.writeStream.outputMode("append").foreachBatch(
+            lambda batch, epoch: _write_batch(run, f"{epoch:012d}", finish(batch), audits)), f"{run}/_checkpoint")
+    held = read_state(spark, f"{run}/_checkpoint", "held").select("key", "list_element.*")
+    moved = read_state(spark, f"{run}/_checkpoint", "moved").select("key", "user_map_key.*", "user_map_value.*")
+    last = drain(held, moved)
+    _write_batch(run, FINAL, last, audits)
+    # a posted outcome wins over that of a late copy
+    first = Window.partitionBy(ledger.key).orderBy((F.col("outcome") == "late").cast("int"), "batch")
+    return (spark.read.schema(last.schema.add("batch", "string")).parquet(f"{run}/outcomes")
+            .withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n", "batch"))
 
 
 def stream_cash_ledger(spark: SparkSession, source_dir: str, run_dir: str | None = None,
@@ -218,64 +215,32 @@ def stream_cash_ledger(spark: SparkSession, source_dir: str, run_dir: str | None
     event id, equal to the batch posting whenever no event is late.
     """
     run = stream_run_dir(spark, "stream_cash_ledger", run_dir, out_dir)
-    ledger = CashLedgerStream(spark, run, read_table(spark, source_dir, "branches"))
-    return ledger.run_stream(source_dir, max_files_per_trigger)
-
-
-_PAYMENT_OUTCOME_SCHEMA = ("payment_id bigint, customer_id bigint, account_id bigint, card_id bigint, "
-                           "amount decimal(12,2), outcome string, account_balance_after decimal(12,2), "
-                           "card_outstanding_after decimal(10,2), card_blocked boolean")
-
-
-class CardPaymentStream(OrderedLedgerStream):
-    """Totals are keyed by ``kind:id``: money paid out of each account and into
-    each card so far, and whether the card was blocked."""
-
-    def __init__(self, spark: SparkSession, run: str, accounts: DataFrame, cards: DataFrame):
-        self.accounts, self.cards = accounts, cards
-        super().__init__(spark, run, "card_payments", "payment_id", "requested_at",
-                         "kind string, id bigint, paid decimal(22,2), blocked boolean", _PAYMENT_OUTCOME_SCHEMA)
-
-    def post(self, released: DataFrame, totals: DataFrame) -> DataFrame:
-        acc_paid = totals.filter(F.col("kind") == "account").select(F.col("id").alias("account_id"), "paid")
-        card_paid = totals.filter(F.col("kind") == "card").select(F.col("id").alias("card_id"), "paid", "blocked")
-        accounts = (self.accounts.join(released.select("account_id"), "account_id", "left_semi")
-                    .join(acc_paid, "account_id", "left")
-                    .withColumn("balance", F.when(F.col("paid").isNull(), F.col("balance"))
-                                .otherwise(F.col("balance") - F.col("paid")).cast("decimal(12,2)")).drop("paid"))
-        cards = (self.cards.join(released.select("card_id"), "card_id", "left_semi")
-                 .join(card_paid, "card_id", "left")
-                 .withColumn("outstanding", F.when(F.col("paid").isNull(), F.col("outstanding"))
-                             .otherwise(F.col("outstanding") - F.col("paid")).cast("decimal(10,2)"))
-                 .withColumn("status", F.when(F.coalesce("blocked", F.lit(False)), F.lit("Blocked"))
-                             .otherwise(F.col("status"))).drop("paid", "blocked"))
-        return apply_card_payments(released, accounts, cards)
-
-    def audits(self, outcomes: DataFrame, released: DataFrame) -> dict[str, DataFrame]:
-        out = payment_outputs(outcomes, released, self.accounts, self.cards)
-        return {"card_payments": out.audit, "card_blocks": out.card_blocks}
-
-    def next_totals(self, outcomes: DataFrame, totals: DataFrame) -> DataFrame:
-        accepted = outcomes.filter(F.col("outcome") == "accepted")
-        moved = (accepted.groupBy(F.col("account_id").alias("id"))
-                 .agg(F.sum("amount").alias("moved"), F.lit(False).alias("now_blocked"))
-                 .withColumn("kind", F.lit("account"))
-                 .unionByName(accepted.groupBy(F.col("card_id").alias("id"))
-                              .agg(F.sum("amount").alias("moved"), F.max("card_blocked").alias("now_blocked"))
-                              .withColumn("kind", F.lit("card"))))
-        return (totals.join(moved, ["kind", "id"], "full")
-                .select("kind", "id",
-                        (F.coalesce("paid", F.lit(0)) + F.coalesce("moved", F.lit(0))).cast("decimal(22,2)")
-                        .alias("paid"),
-                        (F.coalesce("blocked", F.lit(False)) | F.coalesce("now_blocked", F.lit(False)))
-                        .alias("blocked")))
-
-    def _late_outcomes(self, late: DataFrame) -> DataFrame:
-        return late.select("payment_id", "customer_id", "account_id", "card_id", "amount",
-                           F.lit("late").alias("outcome"),
-                           F.lit(None).cast("decimal(12,2)").alias("account_balance_after"),
-                           F.lit(None).cast("decimal(10,2)").alias("card_outstanding_after"),
-                           F.lit(False).alias("card_blocked"))
+    branches = read_table(spark, source_dir, "branches")
+    openings = vault_openings(branches)
+    events = stream_table(spark, source_dir, "cash_events", max_files_per_trigger).withWatermark("service_at", LATENESS)
+    signed = F.when(F.col("service_type") == "Deposit", cents("amount")).otherwise(-cents("amount"))
+    settled = F.coalesce(F.col("static_outcome").isin("unknown_branch", "no_single_vault", "missing_time"), F.lit(False))
+    classified = classify_cash_events(events, openings).select(
+        F.coalesce("branch_id", F.lit("")).alias("vault_branch"), "event_id", "branch_id", "channel", "service_type",
+        F.unix_micros("service_at").alias("micros"), F.unix_micros("service_at").alias("service_micros"), "amount",
+        "static_outcome", F.when(F.col("static_outcome").isNull(), signed).otherwise(F.lit(0)).alias("delta_cents"),
+        "opening_cents", (~settled).alias("waits"))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.select("event_id", "branch_id", "channel", "service_type",
+                           F.timestamp_micros("service_micros").alias("service_at"), "amount", "outcome",
+                           from_cents("balance_cents").alias("balance_after"))
+
+    def drain(held: DataFrame, moved: DataFrame) -> DataFrame:
+        net = moved.select(F.col("key.vault_branch").alias("canonical_branch"), from_cents("cents").alias("net"))
+        now = (openings.join(net, "canonical_branch", "left")
+               .withColumn("opening", (F.col("opening") + F.coalesce("net", F.lit(0))).cast("decimal(12,2)")).drop("net"))
+        events = held.select("event_id", "channel", "branch_id", "service_type",
+                             F.timestamp_micros("micros").alias("service_at"), "amount")
+        return post_cash(events, branches, openings=now)
+
+    return _run_ledger(spark, run, classified, "vault_branch", CashInTimeOrder(), finish, drain,
+                       lambda outcomes: {"posted_cash": posted_audit(outcomes)})
 
 
 def stream_card_payments(spark: SparkSession, source_dir: str, run_dir: str | None = None,
@@ -287,6 +252,39 @@ def stream_card_payments(spark: SparkSession, source_dir: str, run_dir: str | No
     request is late.
     """
     run = stream_run_dir(spark, "stream_card_payments", run_dir, out_dir)
-    t = {name: read_table(spark, source_dir, name) for name in ("accounts", "credit_cards")}
-    ledger = CardPaymentStream(spark, run, t["accounts"], t["credit_cards"])
-    return ledger.run_stream(source_dir, max_files_per_trigger)
+    accounts, cards = (read_table(spark, source_dir, name) for name in ("accounts", "credit_cards"))
+    requests = (stream_table(spark, source_dir, "card_payments", max_files_per_trigger)
+                .withWatermark("requested_at", LATENESS))
+    waits = F.col("static_outcome").isNull() | (F.col("static_outcome") == "unknown_balance")
+    classified = classify_payments(requests, accounts, cards).select(
+        F.coalesce("customer_id", F.lit(0)).alias("payer"), "payment_id", "customer_id", "account_id", "card_id",
+        "amount", F.unix_micros("requested_at").alias("micros"), F.unix_micros("requested_at").alias("requested_micros"),
+        "static_outcome", "amount_cents", "account_open_cents", "card_open_cents", "limit_cents", "card_status",
+        waits.alias("waits"))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.select("payment_id", "customer_id", "account_id", "card_id", "amount", "outcome",
+                           from_cents("account_cents", 12).alias("account_balance_after"),
+                           from_cents("card_cents", 10).alias("card_outstanding_after"),
+                           F.coalesce("card_blocked", F.lit(False)).alias("card_blocked"),
+                           F.timestamp_micros("requested_micros").alias("requested_at"))
+
+    def drain(held: DataFrame, moved: DataFrame) -> DataFrame:
+        left = moved.select("kind", "id", from_cents("cents", 22).alias("paid"), "blocked")
+        debited = left.filter("kind = 'account'").select(F.col("id").alias("account_id"), "paid")
+        credited = left.filter("kind = 'card'").select(F.col("id").alias("card_id"), "paid", "blocked")
+        now_accounts = accounts.join(debited, "account_id", "left").withColumn(
+            "balance", (F.col("balance") - F.coalesce("paid", F.lit(0))).cast("decimal(12,2)"))
+        now_cards = (cards.join(credited, "card_id", "left")
+                     .withColumn("outstanding", (F.col("outstanding") - F.coalesce("paid", F.lit(0))).cast("decimal(10,2)"))
+                     .withColumn("status", F.when(F.col("blocked"), F.lit("Blocked")).otherwise(F.col("status"))))
+        requests = held.select("payment_id", "customer_id", "account_id", "card_id", "amount",
+                               F.timestamp_micros("micros").alias("requested_at"))
+        return apply_card_payments(requests, now_accounts, now_cards).join(
+            requests.select("payment_id", "requested_at").dropDuplicates(["payment_id"]), "payment_id")
+
+    def audits(outcomes: DataFrame) -> dict[str, DataFrame]:
+        made = payment_outputs(outcomes.drop("requested_at"), outcomes, accounts, cards)
+        return {"card_payments": made.audit, "card_blocks": made.card_blocks}
+
+    return _run_ledger(spark, run, classified, "payer", PaymentsInTimeOrder(), finish, drain, audits).drop("requested_at")

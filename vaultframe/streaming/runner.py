@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,6 +28,23 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | N
     query.awaitTermination()
 
 
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Start streams with the state store that lists, maps and timers need; other streams keep their own."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def read_state(spark: SparkSession, checkpoint: str, variable: str) -> DataFrame:
+    """The present values of a state variable of a stopped stream, with their grouping ``key``."""
+    return spark.read.format("statestore").option("stateVarName", variable).load(checkpoint)
+
+
 def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a stream's output folder as a batch table."""
     reader = spark.read
