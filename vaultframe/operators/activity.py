@@ -5,7 +5,7 @@ largest tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import dedupe_by_key
@@ -62,3 +62,34 @@ def account_balance_quantiles_approx(accounts: DataFrame) -> DataFrame:
             .agg(F.count("balance").alias("n"), q.alias("q"))
             .select("account_type", "n", F.col("q")[0].cast("decimal(12,2)").alias("p50"),
                     F.col("q")[1].cast("decimal(12,2)").alias("p99")))
+
+
+def login_break_ins(logins: DataFrame, failures: int = 3) -> DataFrame:
+    """Successful logins that directly follow at least ``failures`` failed ones of the same customer.
+
+    A run of failed logins and the login that ends it have the same predecessor: the customer's
+    last login before them that did not fail. It is looked up within the customer's hour and, where
+    the hour has none, among the last such logins of earlier hours. So not even a customer with a
+    third of all logins is sorted in one task; runs are then counted by partial aggregation.
+    """
+    known = dedupe_by_key(logins, "login_id").where("login_at is not null")
+    at = F.struct("login_at", "login_id")
+    placed = known.select(
+        "customer_id", "login_id", "login_at", "ip_address", F.date_trunc("hour", "login_at").alias("hour"),
+        (F.col("status") == "Failed").alias("failed"), (F.col("status") == "Success").alias("success"),
+        F.when(F.col("status") != "Failed", at).alias("passed"))
+    by_hour = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (placed.groupBy("customer_id", "hour").agg(F.max("passed").alias("last"))
+               .select("customer_id", "hour", F.max("last").over(by_hour).alias("passed_earlier")))
+    in_hour = (Window.partitionBy("customer_id", "hour").orderBy("login_at", "login_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    runs = (placed.withColumn("passed_in_hour", F.max("passed").over(in_hour))
+            .join(earlier, ["customer_id", "hour"])
+            .groupBy("customer_id", F.coalesce("passed_in_hour", "passed_earlier").alias("after"))
+            .agg(F.count_if("failed").alias("failed_logins"),
+                 F.count_distinct(F.when(F.col("failed"), F.col("ip_address"))).alias("failed_ips"),
+                 F.min(F.when(F.col("failed"), F.col("login_at"))).alias("first_failed_at"),
+                 F.max(F.when(F.col("success"), F.struct("login_id", "login_at", "ip_address"))).alias("end")))
+    return (runs.where(F.col("end").isNotNull() & (F.col("failed_logins") >= failures))
+            .select("end.login_id", "customer_id", "end.login_at", "end.ip_address",
+                    "failed_logins", "failed_ips", "first_failed_at"))

@@ -25,6 +25,11 @@ def account_balance_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
     return activity.account_balance_quantiles_approx(read_table(spark, data_dir, "accounts"))
 
 
+def login_break_ins(spark: SparkSession, data_dir: str, failures: int = 3) -> DataFrame:
+    """Successful logins that end a run of failed ones, the mark of a guessed password."""
+    return activity.login_break_ins(read_table(spark, data_dir, "logins"), failures)
+
+
 def customer_risk_profile(spark: SparkSession, data_dir: str, as_of: str = "2025-04-15") -> DataFrame:
     """One risk row per customer: product, deposits, debt ratio, utilisation and loans."""
     t = read_tables(spark, data_dir, "customers", "accounts", "credit_cards", "fixed_deposits",

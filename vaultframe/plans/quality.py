@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import dedupe_by_key
-from vaultframe.operators import changes, constraints, quality
+from vaultframe.operators import changes, constraints, people, quality
 from vaultframe.session import mark_complete, new_run_dir, run_concurrently, write_parquet
 from vaultframe.sources import loading, nested
 from vaultframe.sources.schemas import BANK_TABLES, key_column
@@ -130,3 +130,28 @@ def protect_identifiers(spark: SparkSession, data_dir: str, key: bytes, out_dir:
     protected = write_parquet(changes.protect_identifiers(read_table(spark, data_dir, "customers"), key),
                               f"{run}/customers")
     return protected.select("customer_id", protected["ssn"].alias("ssn_protected"))
+
+
+#: Tables whose rows name a customer.
+OF_CUSTOMERS = ("accounts", "credit_cards", "loan_applications", "fixed_deposits", "logins", "card_payments", "payment_audit")
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge people who are registered as several customers and write every table with the kept ids.
+
+    Returns each customer of such a person, with the kept id, how many they were, and the accounts moved.
+    """
+    run = new_run_dir(spark, "merge_duplicate_customers", out_dir)
+    customers = read_table(spark, data_dir, "customers")
+    found = write_parquet(people.duplicate_customers(customers), f"{run}/duplicates")
+    gone = found.where("customer_id <> kept_customer_id")
+    tables = {name: read_table(spark, data_dir, name) for name in OF_CUSTOMERS}
+    moved = tables["accounts"].join(gone.select("customer_id"), "customer_id").groupBy("customer_id").agg(
+        F.count("*").alias("accounts_moved"))
+    written = {name: (lambda n=name: write_parquet(people.under_kept_ids(tables[n], found), f"{run}/{n}")) for name in tables}
+    run_concurrently({"customers": lambda: write_parquet(
+        customers.join(gone.select("customer_id"), "customer_id", "left_anti").select(*customers.columns), f"{run}/customers"),
+        **written})
+    mark_complete(spark, run)
+    return found.join(moved, "customer_id", "left").withColumn(
+        "accounts_moved", F.coalesce("accounts_moved", F.lit(0).cast("bigint")))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultframe.operators import metrics, reports, totals, views
-from vaultframe.operators import lending
+from vaultframe.operators import lending, metrics, reports, statements, totals, views
 from vaultframe.session import mark_complete, new_run_dir, write_parquet
 from vaultframe.sources.tables import read_table, read_tables
 
@@ -212,3 +211,10 @@ def refresh_overviews(stored: DataFrame, changes: DataFrame, branches: DataFrame
                           f"{run}/totals")
     mark_complete(spark, run)
     return totals.show_totals(fresh, branches)
+
+
+def account_statements(spark: SparkSession, data_dir: str, year: int = 2023, out_dir: str | None = None) -> DataFrame:
+    """Write a year's monthly statement of every account that moved."""
+    run = new_run_dir(spark, "account_statements", out_dir)
+    t = read_tables(spark, data_dir, "account_snapshots", "payment_audit")
+    return write_parquet(statements.account_statements(t["account_snapshots"], t["payment_audit"], year), f"{run}/statements")

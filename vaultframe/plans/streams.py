@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultframe.streaming import audits, card_blocks, ledgers
+from vaultframe.streaming import audits, card_blocks, counter_totals, ledgers, payment_matching
 
 
 def stream_failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,13 @@ def stream_cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card payments applied in time order as they arrive on a stream."""
     return ledgers.stream_card_payments(spark, data_dir)
+
+
+def stream_counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of counter transactions, kept current as cash events arrive on a stream."""
+    return counter_totals.stream_counter_totals(spark, data_dir)
+
+
+def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited payments matched with falls of account balances while both arrive as streams."""
+    return payment_matching.stream_payment_matching(spark, data_dir)

@@ -1,26 +1,14 @@
 """The cash ledger and card payments as streams, in event-time order.
 
-Ledger outcomes depend on order, and events arrive up to 72 hours out of order. So each
-branch (or paying customer) has keyed state: the events that an earlier one could still
-precede, and what was moved so far. The watermark trails the latest event time of earlier
-micro-batches by 72 hours. An event behind it is refused as ``late``. Once it has passed a
-held event, a timer fires, and the event is posted in order by the fold of the batch ledger.
-
-Spark keeps the state and its versions in the stream's checkpoint, so a restart neither
-loses nor repeats an event. A copy of a posted event is always late and changes nothing, so
-no list of posted ids is kept. When the input ends, the events still held are read from the
-state and posted by the batch ledger, without changing the state.
+Outcomes depend on order, so each branch (or paying customer) holds its events until no
+earlier one can come, and posts them with the fold of the batch ledger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
 
 from vaultframe.functions.columns import cents, from_cents
 from vaultframe.operators.card_ledger import (
@@ -29,99 +17,9 @@ from vaultframe.operators.card_ledger import (
 from vaultframe.operators.cash_ledger import (
     CASH_FOLD_SCHEMA, classify_cash_events, fold_cash, post_cash, posted_audit, vault_openings,
 )
-from vaultframe.session import ship_package
 from vaultframe.sources.tables import read_table, stream_table
-from vaultframe.streaming.runner import keyed_state, read_state, run_until_caught_up, stream_run_dir
-
-LATENESS = "72 hours"
-FINAL = "final"
-
-_MOVED_KEY, _MOVED = "kind string, id bigint", "cents bigint, blocked boolean"
-
-
-class InTimeOrder(StatefulProcessor):
-    """Holds the events of one key until the watermark has passed them, then posts them in order.
-
-    Rows have ``micros`` (their time), ``static_outcome`` and ``waits`` (whether their outcome
-    or balance depends on earlier ones). ``moved`` keeps what was posted so far, by ``(kind, id)``.
-    """
-
-    key: str            # the event id
-    held_schema: str    # the columns of a held event
-    output_schema: str  # the columns of an outcome
-
-    def __init__(self) -> None:
-        # types are parsed here because Python workers have no session to do it
-        self.held_type, self.output_type = (StructType.fromDDL(ddl) for ddl in (self.held_schema, self.output_schema))
-
-    def post(self, events: pd.DataFrame) -> pd.DataFrame:
-        """Outcomes of events in time order, which start from ``moved`` and add to it."""
-        raise NotImplementedError
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.columns = self.held_type.names
-        self.held = handle.getListState("held", self.held_type)
-        self.moved = handle.getMapState("moved", _MOVED_KEY, _MOVED)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        earliest = None
-        for batch in rows:
-            late = (batch["micros"] < watermark).fillna(False).astype(bool) & (watermark > 0)
-            waits = batch["waits"].astype(bool) & ~late
-            if waits.any():
-                self.held.appendList(_as_tuples(batch.loc[waits, self.columns]))
-                first = int(batch.loc[waits, "micros"].min())
-                earliest = first if earliest is None else min(first, earliest)
-            settled = batch[~waits]
-            if len(settled):
-                outcome = settled["static_outcome"].mask(late[~waits], "late")
-                yield self._shaped(settled.assign(outcome=outcome))
-        if earliest is not None:
-            self._wake_after(earliest)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        held = pd.DataFrame(list(self.held.get()), columns=self.columns, dtype=object)
-        ready = (held["micros"] < watermark).astype(bool)
-        if not ready.any():
-            return
-        wait = held[~ready]
-        if len(wait):
-            self.held.put(_as_tuples(wait))
-            self._wake_after(int(wait["micros"].min()))
-        else:
-            self.held.clear()
-        yield self._shaped(self.post(held[ready].drop_duplicates(self.key).sort_values(["micros", self.key])))
-
-    def close(self) -> None:
-        pass
-
-    def _wake_after(self, micros: int) -> None:
-        """Keep one timer: the first millisecond after the earliest held event."""
-        at = micros // 1000 + 1
-        timers = list(self.handle.listTimers())
-        if not timers or at < min(timers):
-            for timer in timers:
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(at)
-
-    def _shaped(self, outcomes: pd.DataFrame) -> pd.DataFrame:
-        """The output columns, in order; those that ``outcomes`` lacks are null."""
-        columns = {}
-        for field in self.output_type:
-            values = outcomes[field.name] if field.name in outcomes else pd.Series(None, outcomes.index, dtype=object)
-            kind = {"bigint": "Int64", "boolean": "boolean"}.get(field.dataType.simpleString(), object)
-            columns[field.name] = values.astype(kind)
-        return pd.DataFrame(columns)
-
-
-def _as_tuples(rows: pd.DataFrame) -> list[tuple]:
-    """Rows for the state: missing values as None, whole numbers as int (pandas reads nullable ones as floats)."""
-    columns = [[None if pd.isna(v) else int(v) if isinstance(v, float) else v for v in rows[name].tolist()]
-               for name in rows.columns]
-    return list(zip(*columns))
+from vaultframe.streaming.ordered import LATENESS, InTimeOrder, run_in_time_order
+from vaultframe.streaming.runner import stream_run_dir
 
 
 class CashInTimeOrder(InTimeOrder):
@@ -175,38 +73,6 @@ class PaymentsInTimeOrder(InTimeOrder):
         return outcomes.assign(requested_micros=events["micros"])
 
 
-def _write_batch(run: str, name: str, outcomes: DataFrame, audits) -> None:
-    """Write a batch's outcomes, then the audits made of them; a repeated batch overwrites its own."""
-    path = f"{run}/outcomes/batch={name}"
-    outcomes.write.mode("overwrite").parquet(path)
-    written = outcomes.sparkSession.read.schema(outcomes.schema).parquet(path)
-    for audit, rows in audits(written).items():
-        rows.write.mode("overwrite").parquet(f"{run}/audit/{audit}/batch={name}")
-
-
-def _run_ledger(spark: SparkSession, run: str, classified: DataFrame, group: str, ledger: InTimeOrder,
-                finish, drain, audits) -> DataFrame:
-    """Run a ledger stream to the end of its input and return one outcome per event id.
-
-    ``finish`` turns the processor's rows into outcomes, ``drain`` posts the held events
-    from what was moved, and ``audits`` makes audit tables of written outcomes.
-    """
-    ship_package(spark)
-    posted = classified.groupBy(group).transformWithStateInPandas(
-        ledger, ledger.output_schema, "append", "EventTime")
-    with keyed_state(spark):
-        run_until_caught_up(posted.writeStream.outputMode("append").foreachBatch(
-            lambda batch, epoch: _write_batch(run, f"{epoch:012d}", finish(batch), audits)), f"{run}/_checkpoint")
-    held = read_state(spark, f"{run}/_checkpoint", "held").select("key", "list_element.*")
-    moved = read_state(spark, f"{run}/_checkpoint", "moved").select("key", "user_map_key.*", "user_map_value.*")
-    last = drain(held, moved)
-    _write_batch(run, FINAL, last, audits)
-    # a posted outcome wins over that of a late copy
-    first = Window.partitionBy(ledger.key).orderBy((F.col("outcome") == "late").cast("int"), "batch")
-    return (spark.read.schema(last.schema.add("batch", "string")).parquet(f"{run}/outcomes")
-            .withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n", "batch"))
-
-
 def stream_cash_ledger(spark: SparkSession, source_dir: str, run_dir: str | None = None,
                        out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Post cash events arriving as a stream against branch vault balances.
@@ -239,7 +105,7 @@ def stream_cash_ledger(spark: SparkSession, source_dir: str, run_dir: str | None
                              F.timestamp_micros("micros").alias("service_at"), "amount")
         return post_cash(events, branches, openings=now)
 
-    return _run_ledger(spark, run, classified, "vault_branch", CashInTimeOrder(), finish, drain,
+    return run_in_time_order(spark, run, classified, "vault_branch", CashInTimeOrder(), finish, drain,
                        lambda outcomes: {"posted_cash": posted_audit(outcomes)})
 
 
@@ -287,4 +153,4 @@ def stream_card_payments(spark: SparkSession, source_dir: str, run_dir: str | No
         made = payment_outputs(outcomes.drop("requested_at"), outcomes, accounts, cards)
         return {"card_payments": made.audit, "card_blocks": made.card_blocks}
 
-    return _run_ledger(spark, run, classified, "payer", PaymentsInTimeOrder(), finish, drain, audits).drop("requested_at")
+    return run_in_time_order(spark, run, classified, "payer", PaymentsInTimeOrder(), finish, drain, audits).drop("requested_at")
