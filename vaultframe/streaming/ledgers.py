@@ -1,7 +1,8 @@
 """The cash ledger and card payments as streams, in event-time order.
 
-Outcomes depend on order, so each branch (or paying customer) holds its events until no
-earlier one can come, and posts them with the fold of the batch ledger.
+Outcomes depend on order, so events are held until no earlier one can come. Card payments are then
+posted customer by customer with the fold of the batch ledger. Cash events of all branches are posted
+with the batch ledger itself, from the balances that earlier micro-batches left.
 """
 
 from __future__ import annotations
@@ -11,66 +12,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import cents, from_cents
-from vaultframe.operators.card_ledger import (
-    PAYMENT_FOLD_SCHEMA, apply_card_payments, classify_payments, fold_payments, payment_outputs,
-)
-from vaultframe.operators.cash_ledger import (
-    CASH_FOLD_SCHEMA, classify_cash_events, fold_cash, post_cash, posted_audit, vault_openings,
-)
+from vaultframe.operators.card_ledger import apply_card_payments, classify_payments, fold_payments, payment_outputs
+from vaultframe.operators.cash_ledger import classify_cash_events, post_cash, posted_audit, vault_openings
 from vaultframe.sources.tables import read_table, stream_table
-from vaultframe.streaming.ordered import LATENESS, InTimeOrder, run_in_time_order
+from vaultframe.streaming.ordered import FINAL, LATENESS, InTimeOrder, part_of, run_in_time_order
 from vaultframe.streaming.runner import stream_run_dir
 
 
+#: Each branch's balance after the last event that a micro-batch posted, and that event's place in the order.
+_BALANCES = "canonical_branch string, balance decimal(12,2), position struct<service_at: timestamp, event_id: bigint>"
+
+
 class CashInTimeOrder(InTimeOrder):
-    """Cash events of one branch; ``moved`` has one entry, the vault's net change."""
+    """Cash events, handed on as they are once no earlier one can come.
+
+    A busy branch has too many events for one part, so parts don't follow branches.
+    """
 
     key = "event_id"
-    held_schema = ("event_id bigint, branch_id string, channel string, service_type string, micros bigint, "
-                   "amount decimal(12,2), static_outcome string, delta_cents bigint, opening_cents bigint")
-    output_schema = CASH_FOLD_SCHEMA
+    held_schema = ("event_id bigint, channel string, branch_id string, service_type string, micros bigint, "
+                   "amount_cents bigint")
+    output_schema = held_schema + ", outcome string"
 
-    def post(self, events: pd.DataFrame) -> pd.DataFrame:
-        vault = ("vault", 0)
-        net = self.moved.getValue(vault)[0] if self.moved.containsKey(vault) else 0
-        opening = events["opening_cents"].iat[0] or 0
-        outcomes = next(fold_cash(iter([events.assign(
-            opening_cents=opening + net, delta_cents=events["delta_cents"].astype("int64"), service_micros=events["micros"])])))
-        self.moved.updateValue(vault, (int(outcomes["balance_cents"].iat[-1]) - opening, False))
-        return outcomes
+    def post(self, events: pd.DataFrame, moved: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        return events, moved
 
 
 class PaymentsInTimeOrder(InTimeOrder):
-    """Requests of one customer; ``moved`` has what each account paid and each card received."""
+    """Requests of customers; ``moved`` has what each account paid and each card received."""
 
     key = "payment_id"
-    held_schema = ("payment_id bigint, customer_id bigint, account_id bigint, card_id bigint, amount decimal(12,2), "
+    held_schema = ("payment_id bigint, customer_id bigint, account_id bigint, card_id bigint, "
                    "micros bigint, static_outcome string, amount_cents bigint, account_open_cents bigint, "
                    "card_open_cents bigint, limit_cents bigint, card_status string")
-    output_schema = PAYMENT_FOLD_SCHEMA + ", requested_micros bigint"
+    output_schema = ("payment_id bigint, customer_id bigint, account_id bigint, card_id bigint, amount_cents bigint, "
+                     "outcome string, account_cents bigint, card_cents bigint, card_blocked boolean, requested_micros bigint")
 
-    def post(self, events: pd.DataFrame) -> pd.DataFrame:
-        moved = {tuple(key): tuple(value) for key, value in self.moved.iterator()}
+    def post(self, events: pd.DataFrame, moved: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        events = events.sort_values("customer_id", kind="stable", ignore_index=True)
+        accounts, cards = (moved[moved["kind"] == kind].set_index("id") for kind in ("account", "card"))
+        blocked = events["card_id"].isin(cards.index[cards["blocked"].astype(bool)])
+        outcomes = next(fold_payments(iter([events.assign(
+            amount=events["amount_cents"], card_status=events["card_status"].mask(blocked, "Blocked"),
+            account_open_cents=events["account_open_cents"] - events["account_id"].map(accounts["cents"]).fillna(0).astype("Int64"),
+            card_open_cents=events["card_open_cents"] - events["card_id"].map(cards["cents"]).fillna(0).astype("Int64"))])))
+        accepted = outcomes[outcomes["outcome"] == "accepted"]
+        paid = [pd.DataFrame({"kind": kind, "id": accepted[f"{kind}_id"], "cents": accepted["amount"],
+                              "blocked": accepted["card_blocked"] & (kind == "card")}) for kind in ("account", "card")]
+        return (outcomes.assign(amount_cents=events["amount_cents"], requested_micros=events["micros"]),
+                pd.concat([moved, *paid]).groupby(["kind", "id"], as_index=False).agg({"cents": "sum", "blocked": "max"}))
 
-        def left(opening: str, kind: str, ids: str) -> list:
-            return [None if pd.isna(cents) else cents - moved.get((kind, i), (0, False))[0]
-                    for cents, i in zip(events[opening], events[ids])]
 
-        blocked = [moved.get(("card", card), (0, False))[1] for card in events["card_id"]]
-        outcomes = next(fold_payments(iter([events.assign(
-            account_open_cents=pd.Series(left("account_open_cents", "account", "account_id"), events.index, dtype=object),
-            card_open_cents=pd.Series(left("card_open_cents", "card", "card_id"), events.index, dtype=object),
-            card_status=events["card_status"].mask(blocked, "Blocked"))])))
-        accepted = (outcomes["outcome"] == "accepted").to_numpy()
-        changed = {}
-        for account, card, amount, now_blocked in zip(events["account_id"][accepted], events["card_id"][accepted],
-                                                      events["amount_cents"][accepted], outcomes["card_blocked"][accepted]):
-            for key, block in ((("account", account), False), (("card", card), bool(now_blocked))):
-                paid, was_blocked = changed.get(key) or moved.get(key, (0, False))
-                changed[key] = (paid + amount, was_blocked or block)
-        for key, value in changed.items():
-            self.moved.updateValue(key, value)
-        return outcomes.assign(requested_micros=events["micros"])
+def _cash_events(rows: DataFrame) -> DataFrame:
+    return rows.select("event_id", "channel", "branch_id", "service_type", F.timestamp_micros("micros").alias("service_at"),
+                       from_cents("amount_cents").alias("amount"))
 
 
 def stream_cash_ledger(spark: SparkSession, source_dir: str, run_dir: str | None = None,
@@ -84,29 +79,38 @@ def stream_cash_ledger(spark: SparkSession, source_dir: str, run_dir: str | None
     branches = read_table(spark, source_dir, "branches")
     openings = vault_openings(branches)
     events = stream_table(spark, source_dir, "cash_events", max_files_per_trigger).withWatermark("service_at", LATENESS)
-    signed = F.when(F.col("service_type") == "Deposit", cents("amount")).otherwise(-cents("amount"))
-    settled = F.coalesce(F.col("static_outcome").isin("unknown_branch", "no_single_vault", "missing_time"), F.lit(False))
-    classified = classify_cash_events(events, openings).select(
-        F.coalesce("branch_id", F.lit("")).alias("vault_branch"), "event_id", "branch_id", "channel", "service_type",
-        F.unix_micros("service_at").alias("micros"), F.unix_micros("service_at").alias("service_micros"), "amount",
-        "static_outcome", F.when(F.col("static_outcome").isNull(), signed).otherwise(F.lit(0)).alias("delta_cents"),
-        "opening_cents", (~settled).alias("waits"))
-
-    def finish(rows: DataFrame) -> DataFrame:
-        return rows.select("event_id", "branch_id", "channel", "service_type",
-                           F.timestamp_micros("service_micros").alias("service_at"), "amount", "outcome",
-                           from_cents("balance_cents").alias("balance_after"))
+    classified = events.select(
+        part_of("event_id"), "event_id", "channel", "branch_id", "service_type", F.unix_micros("service_at").alias("micros"),
+        cents("amount").alias("amount_cents"), F.lit(None).cast("string").alias("static_outcome"),
+        F.col("service_at").isNotNull().alias("waits"))
+    balances = f"{run}/audit/vault_balances"
+    spark.createDataFrame([], _BALANCES).write.mode("overwrite").parquet(f"{balances}/batch=0")
+
+    def post(rows: DataFrame, name: str) -> DataFrame:
+        """Post events that follow all those of earlier micro-batches."""
+        last = (spark.read.schema(_BALANCES + ", batch string").parquet(balances).where(F.col("batch") < name)
+                .groupBy("canonical_branch").agg(F.max_by("balance", "position").alias("balance")))
+        now = (openings.join(last, "canonical_branch", "left")
+               .withColumn("opening", F.coalesce("balance", "opening")).drop("balance"))
+        return post_cash(_cash_events(rows), branches, openings=now)
+
+    def finish(rows: DataFrame, name: str) -> DataFrame:
+        path = f"{run}/released/batch={name}"
+        rows.write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(CashInTimeOrder.output_schema).parquet(path)
+        late = classify_cash_events(_cash_events(rows.where("outcome = 'late'")), openings).select(
+            "event_id", "branch_id", "channel", "service_type", "service_at", "amount", F.lit("late").alias("outcome"),
+            F.lit(None).cast("decimal(12,2)").alias("balance_after"))
+        on_time = rows.where("outcome is null")
+        return late if on_time.isEmpty() else post(on_time, name).unionByName(late)
 
-    def drain(held: DataFrame, moved: DataFrame) -> DataFrame:
-        net = moved.select(F.col("key.vault_branch").alias("canonical_branch"), from_cents("cents").alias("net"))
-        now = (openings.join(net, "canonical_branch", "left")
-               .withColumn("opening", (F.col("opening") + F.coalesce("net", F.lit(0))).cast("decimal(12,2)")).drop("net"))
-        events = held.select("event_id", "channel", "branch_id", "service_type",
-                             F.timestamp_micros("micros").alias("service_at"), "amount")
-        return post_cash(events, branches, openings=now)
+    def audits(outcomes: DataFrame) -> dict[str, DataFrame]:
+        position = F.struct("service_at", "event_id")
+        after = outcomes.where("balance_after is not null").groupBy(F.col("branch_id").alias("canonical_branch")).agg(
+            F.max_by("balance_after", position).alias("balance"), F.max(position).alias("position"))
+        return {"posted_cash": posted_audit(outcomes), "vault_balances": after}
 
-    return run_in_time_order(spark, run, classified, "vault_branch", CashInTimeOrder(), finish, drain,
-                       lambda outcomes: {"posted_cash": posted_audit(outcomes)})
+    return run_in_time_order(spark, run, classified, CashInTimeOrder(), finish, lambda held, moved: post(held, FINAL), audits)
 
 
 def stream_card_payments(spark: SparkSession, source_dir: str, run_dir: str | None = None,
@@ -123,13 +127,13 @@ def stream_card_payments(spark: SparkSession, source_dir: str, run_dir: str | No
                 .withWatermark("requested_at", LATENESS))
     waits = F.col("static_outcome").isNull() | (F.col("static_outcome") == "unknown_balance")
     classified = classify_payments(requests, accounts, cards).select(
-        F.coalesce("customer_id", F.lit(0)).alias("payer"), "payment_id", "customer_id", "account_id", "card_id",
-        "amount", F.unix_micros("requested_at").alias("micros"), F.unix_micros("requested_at").alias("requested_micros"),
+        part_of("customer_id"), "payment_id", "customer_id", "account_id", "card_id",
+        F.unix_micros("requested_at").alias("micros"), F.unix_micros("requested_at").alias("requested_micros"),
         "static_outcome", "amount_cents", "account_open_cents", "card_open_cents", "limit_cents", "card_status",
         waits.alias("waits"))
 
-    def finish(rows: DataFrame) -> DataFrame:
-        return rows.select("payment_id", "customer_id", "account_id", "card_id", "amount", "outcome",
+    def finish(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("payment_id", "customer_id", "account_id", "card_id", from_cents("amount_cents").alias("amount"), "outcome",
                            from_cents("account_cents", 12).alias("account_balance_after"),
                            from_cents("card_cents", 10).alias("card_outstanding_after"),
                            F.coalesce("card_blocked", F.lit(False)).alias("card_blocked"),
@@ -144,7 +148,7 @@ def stream_card_payments(spark: SparkSession, source_dir: str, run_dir: str | No
         now_cards = (cards.join(credited, "card_id", "left")
                      .withColumn("outstanding", (F.col("outstanding") - F.coalesce("paid", F.lit(0))).cast("decimal(10,2)"))
                      .withColumn("status", F.when(F.col("blocked"), F.lit("Blocked")).otherwise(F.col("status"))))
-        requests = held.select("payment_id", "customer_id", "account_id", "card_id", "amount",
+        requests = held.select("payment_id", "customer_id", "account_id", "card_id", from_cents("amount_cents").alias("amount"),
                                F.timestamp_micros("micros").alias("requested_at"))
         return apply_card_payments(requests, now_accounts, now_cards).join(
             requests.select("payment_id", "requested_at").dropDuplicates(["payment_id"]), "payment_id")
@@ -153,4 +157,4 @@ def stream_card_payments(spark: SparkSession, source_dir: str, run_dir: str | No
         made = payment_outputs(outcomes.drop("requested_at"), outcomes, accounts, cards)
         return {"card_payments": made.audit, "card_blocks": made.card_blocks}
 
-    return run_in_time_order(spark, run, classified, "payer", PaymentsInTimeOrder(), finish, drain, audits).drop("requested_at")
+    return run_in_time_order(spark, run, classified, PaymentsInTimeOrder(), finish, drain, audits).drop("requested_at")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultframe.functions.columns import cents, from_cents, utc_date
 from vaultframe.sources.tables import stream_table
-from vaultframe.streaming.ordered import LATENESS, InTimeOrder, run_in_time_order
+from vaultframe.streaming.ordered import LATENESS, InTimeOrder, part_of, run_in_time_order
 from vaultframe.streaming.runner import stream_run_dir
 
 _AMOUNTS = "{} bigint, account_id bigint, micros bigint, outcome string, amount_cents bigint"
@@ -28,29 +28,31 @@ class Payments(InTimeOrder):
 
 
 class BalanceFalls(InTimeOrder):
-    """Snapshots of one account; ``moved`` has one entry, its last known balance."""
+    """Snapshots of accounts; ``moved`` has the last known balance of each."""
 
     key = "snapshot_id"
     held_schema = "snapshot_id bigint, account_id bigint, micros bigint, balance_cents bigint"
     output_schema = _AMOUNTS.format("snapshot_id")
 
-    def post(self, events: pd.DataFrame) -> pd.DataFrame:
-        last = ("balance", 0)
-        balances = events["balance_cents"].astype("int64")
-        before = self.moved.getValue(last)[0] if self.moved.containsKey(last) else balances.iat[0]
-        self.moved.updateValue(last, (int(balances.iat[-1]), False))
-        return events.assign(outcome="counted", amount_cents=(balances.shift(fill_value=before) - balances).clip(lower=0))
+    def post(self, events: pd.DataFrame, moved: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        known = moved.rename(columns={"id": "account_id", "cents": "balance_cents"})
+        balances = pd.concat([known, events], ignore_index=True)
+        before = balances.groupby("account_id", dropna=False)["balance_cents"].shift().iloc[len(known):].reset_index(drop=True)
+        fall = (before - events["balance_cents"]).fillna(0).clip(lower=0)
+        last = balances.drop_duplicates("account_id", keep="last")
+        return (events.assign(outcome="counted", amount_cents=fall),
+                pd.DataFrame({"kind": "balance", "id": last["account_id"], "cents": last["balance_cents"], "blocked": False}))
 
 
 def _falls_of_held(held: DataFrame, moved: DataFrame) -> DataFrame:
     """The falls of snapshots that were still held when the input ended."""
-    last = moved.select(F.lit(None).cast("bigint").alias("snapshot_id"), F.col("key.account").alias("account_id"),
+    last = moved.select(F.lit(None).cast("bigint").alias("snapshot_id"), F.col("id").alias("account_id"),
                         F.lit(None).cast("bigint").alias("micros"), F.col("cents").alias("balance_cents"))
     in_order = Window.partitionBy("account_id").orderBy(F.asc_nulls_first("micros"), "snapshot_id")
     fall = F.lag("balance_cents").over(in_order) - F.col("balance_cents")
     return (held.select("snapshot_id", "account_id", "micros", "balance_cents").unionByName(last)
             .withColumn("amount_cents", F.greatest(F.coalesce(fall, F.lit(0)), F.lit(0)))
-            .where("snapshot_id is not null")
+            .where("micros is not null")
             .select("snapshot_id", "account_id", "micros", F.lit("counted").alias("outcome"), "amount_cents"))
 
 
@@ -68,21 +70,21 @@ def stream_payment_matching(spark: SparkSession, source_dir: str, run_dir: str |
     run = stream_run_dir(spark, "stream_payment_matching", run_dir, out_dir)
     payments = (stream_table(spark, source_dir, "payment_audit", max_files_per_trigger)
                 .withWatermark("paid_at", LATENESS)
-                .select(F.col("account_id").alias("account"), "transaction_id", "account_id",
+                .select(part_of("account_id"), "transaction_id", "account_id",
                         F.unix_micros("paid_at").alias("micros"), F.lit("counted").alias("static_outcome"),
                         F.coalesce(cents("amount"), F.lit(0)).alias("amount_cents"), F.lit(False).alias("waits")))
     day_start = F.timestamp_seconds(F.unix_date("snapshot_on").cast("bigint") * F.lit(86400))
     snapshots = (stream_table(spark, source_dir, "account_snapshots", max_files_per_trigger)
                  .withColumn("day_start", day_start).withWatermark("day_start", LATENESS)
-                 .select(F.col("account_id").alias("account"), "snapshot_id", "account_id",
+                 .select(part_of("account_id"), "snapshot_id", "account_id",
                          F.unix_micros("day_start").alias("micros"),
                          F.when(F.col("balance").isNull(), F.lit("no_balance")).alias("static_outcome"),
                          cents("balance").alias("balance_cents"), F.col("balance").isNotNull().alias("waits")))
     paid = run_in_time_order(
-        spark, f"{run}/payments", payments, "account", Payments(), lambda rows: rows,
+        spark, f"{run}/payments", payments, Payments(), lambda rows, name: rows,
         lambda held, moved: spark.createDataFrame([], Payments.output_schema), _late)
     debited = run_in_time_order(
-        spark, f"{run}/snapshots", snapshots, "account", BalanceFalls(), lambda rows: rows, _falls_of_held, _late)
+        spark, f"{run}/snapshots", snapshots, BalanceFalls(), lambda rows, name: rows, _falls_of_held, _late)
 
     def side(rows: DataFrame, amount: str, other: str) -> DataFrame:
         return rows.where("outcome = 'counted'").select(
