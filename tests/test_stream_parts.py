@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.rows import branch, cash, table
 from vaultframe.operators import card_ledger
 from vaultframe.sources.tables import read_tables
 from vaultframe.streaming import ledgers, ordered
@@ -26,3 +27,15 @@ def test_customers_share_parts_of_the_state(spark, small_dir, tmp_path):
     t = read_tables(spark, small_dir, "card_payments", "accounts", "credit_cards")
     assert keyed(got, "payment_id") == keyed(card_ledger.apply_card_payments(*t.values()), "payment_id")
     assert read_state(spark, str(tmp_path / "run/_checkpoint"), "moved").count() == PARTS
+
+
+def test_events_of_one_branch_spread_over_parts_and_keep_one_balance(spark, tmp_path):
+    source = tmp_path / "source"
+    table(spark, "branches", [branch("B001", "20000.00")]).write.parquet(str(source / "branches.parquet"))
+    for day in (1, 11, 21):  # each micro-batch lets those of the one before be posted
+        rows = [cash(day * 100 + i, "B001", "Deposit", "1.00", f"2024-01-{day:02d}T00:00:{i:02d}") for i in range(20)]
+        table(spark, "cash_events", rows).coalesce(1).write.mode("append").parquet(str(source / "cash_events.parquet"))
+        got = ledgers.stream_cash_ledger(spark, str(source), run_dir=str(tmp_path / "run"))
+    balances = [str(row.balance_after) for row in got.orderBy("event_id").collect()]
+    assert balances == [f"{20001 + i}.00" for i in range(60)]
+    assert read_state(spark, str(tmp_path / "run/_checkpoint"), "held").select("key").distinct().count() == PARTS
