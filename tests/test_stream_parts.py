@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import branch, cash, table
 from vaultframe.operators import card_ledger
+from vaultframe.operators.reconciliation import payment_reconciliation
 from vaultframe.sources.tables import read_tables
 from vaultframe.streaming import ledgers, ordered
+from vaultframe.streaming.payment_matching import stream_payment_matching
 from vaultframe.streaming.runner import read_state
 
 PARTS = 3
@@ -29,6 +32,14 @@ def test_customers_share_parts_of_the_state(spark, small_dir, tmp_path):
     assert read_state(spark, str(tmp_path / "run/_checkpoint"), "moved").count() == PARTS
 
 
+def test_accounts_share_parts_of_the_state(spark, small_dir, tmp_path):
+    got = stream_payment_matching(spark, small_dir, run_dir=str(tmp_path / "run"))
+    t = read_tables(spark, small_dir, "payment_audit", "account_snapshots")
+    want = payment_reconciliation(*t.values()).agg(F.sum("audited_amount"), F.sum("debited_amount"), F.sum("unmatched_accounts"))
+    assert got.agg(F.sum("audited_amount"), F.sum("debited_amount"), F.count_if(~F.col("matched"))).first() == want.first()
+    assert read_state(spark, str(tmp_path / "run/snapshots/_checkpoint"), "moved").count() == PARTS
+
+
 def test_events_of_one_branch_spread_over_parts_and_keep_one_balance(spark, tmp_path):
     source = tmp_path / "source"
     table(spark, "branches", [branch("B001", "20000.00")]).write.parquet(str(source / "branches.parquet"))
