@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import branch, cash, table
-from vaultframe.operators import card_ledger
+from vaultframe.operators import card_ledger, rules
 from vaultframe.operators.reconciliation import payment_reconciliation
 from vaultframe.sources.tables import read_tables
-from vaultframe.streaming import ledgers, ordered
+from vaultframe.streaming import card_blocks, ledgers, ordered
 from vaultframe.streaming.payment_matching import stream_payment_matching
 from vaultframe.streaming.runner import read_state
 
@@ -32,6 +32,13 @@ def test_customers_share_parts_of_the_state(spark, small_dir, tmp_path):
     assert read_state(spark, str(tmp_path / "run/_checkpoint"), "moved").count() == PARTS
 
 
+def test_cards_share_parts_of_the_state(spark, small_dir, tmp_path):
+    got = card_blocks.stream_card_blocks(spark, small_dir, run_dir=str(tmp_path / "run"))
+    t = read_tables(spark, small_dir, "credit_cards", "card_updates")
+    assert keyed(got, "card_id") == keyed(rules.apply_card_updates(*t.values()).audit, "card_id")
+    assert spark.read.format("statestore").load(str(tmp_path / "run/_checkpoint")).count() == PARTS
+
+
 def test_accounts_share_parts_of_the_state(spark, small_dir, tmp_path):
     got = stream_payment_matching(spark, small_dir, run_dir=str(tmp_path / "run"))
     t = read_tables(spark, small_dir, "payment_audit", "account_snapshots")

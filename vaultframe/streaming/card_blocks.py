@@ -1,14 +1,16 @@
 """Card blocks from a stream of card updates, the same as the batch job finds them.
 
-Updates may arrive out of order. The state of a card holds its values and the updates of its last
-days; when an update arrives, these are applied again in time order. If that moves the card's first
-breach, a new revision of its block is written, and readers take each card's last revision. So nothing
-waits for late updates, and the result equals ``apply_card_updates`` over all updates read so far.
+Updates may arrive out of order. The state holds each card's values and the updates of its last days,
+for many cards together, since a call for every card would take most of the time. When an update arrives,
+its card's updates are applied again in time order. If that moves the card's first breach, a new revision of
+its block is written, and readers take each card's last revision. So nothing waits for late updates, and the
+result equals ``apply_card_updates`` over all updates read so far.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,14 +21,17 @@ from pyspark.sql import functions as F
 from vaultframe.functions.columns import cents, from_cents, money_text
 from vaultframe.session import ship_package
 from vaultframe.sources.tables import read_table, stream_table
+from vaultframe.streaming.ordered import part_of
 from vaultframe.streaming.runner import read_output, run_until_caught_up, stream_run_dir
 
 #: An update that is this much older than the card's latest one comes too late and changes nothing.
 LATENESS_MICROS = 72 * 3600 * 1_000_000
 
-_STATE = "base string, recent string, revision int"
+#: The cards of a part by id, as JSON: a card's values before its recent updates, these updates, and its last revision.
+_STATE = "cards string"
 _REVISIONS = ("card_id bigint, customer_id bigint, revision int, update_id bigint, outstanding_cents bigint, "
               "limit_cents bigint, old_status string, changed_micros bigint")
+_REVISION_TYPE = dict(column.split() for column in _REVISIONS.split(", "))
 
 
 class Card(NamedTuple):
@@ -52,20 +57,35 @@ def apply_in_order(card: Card, updates: list[list]) -> Card:
 
 
 def _revise(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Take in new updates of one card and write a revision if its first breach has moved."""
+    """Take in new updates of a part's cards and write a revision for each card whose first breach has moved."""
     rows = pd.concat(list(batches)).astype(object)
-    rows = rows.where(rows.notna(), None)
-    if state.exists:
-        base, recent, revision = state.get
-        base, recent = Card(*json.loads(base)), json.loads(recent)
+    updates = defaultdict(list)
+    for row in rows.where(rows.notna(), None).itertuples(index=False):
+        updates[int(row.card_id)].append(row)
+    cards = json.loads(state.get[0]) if state.exists else {}
+    revisions = []
+    for card_id, new in updates.items():
+        cards[str(card_id)], moved = _revise_card(cards.get(str(card_id)), new)
+        if moved:
+            revisions.append((card_id, new[0].customer_id, *moved))
+    state.update((json.dumps(cards),))
+    if revisions:
+        found = pd.DataFrame(revisions, columns=_REVISION_TYPE, dtype=object)
+        yield found.astype({name: "Int64" for name, kind in _REVISION_TYPE.items() if kind != "string"})
+
+
+def _revise_card(card: str | None, rows: list) -> tuple[str, list | None]:
+    """A card's new state, and its next revision if its first breach has moved."""
+    if card:
+        base, recent, revision = json.loads(card)
+        base = Card(*base)
     else:
-        first = rows.iloc[0]
         base, recent, revision = Card(*(x if x is None or isinstance(x, str) else int(x) for x in (
-            first.stored_outstanding, first.stored_limit, first.stored_status))), [], 0
+            rows[0].stored_outstanding, rows[0].stored_limit, rows[0].stored_status))), [], 0
     before = apply_in_order(base, recent).breach
     latest = max((update[0] for update in recent), default=None)
     known = {update[1] for update in recent}
-    for row in rows.itertuples(index=False):
+    for row in rows:
         update = [None if x is None else int(x) for x in (row.changed_micros, row.update_id, row.outstanding_cents, row.limit_cents)]
         if update[1] not in known and (latest is None or update[0] >= latest - LATENESS_MICROS):
             known.add(update[1])
@@ -75,13 +95,7 @@ def _revise(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     base = apply_in_order(base, [update for update in recent if update[0] < settled])
     recent = [update for update in recent if update[0] >= settled]
     revision += after != before
-    state.update((json.dumps(base), json.dumps(recent), revision))
-    if after != before:
-        update_id, outstanding, limit, status, changed = after or [None] * 5
-        yield pd.DataFrame({"card_id": [key[0]], "customer_id": [rows.iloc[0].customer_id], "revision": [revision],
-                            "update_id": pd.array([update_id], "Int64"), "outstanding_cents": pd.array([outstanding], "Int64"),
-                            "limit_cents": pd.array([limit], "Int64"), "old_status": [status],
-                            "changed_micros": pd.array([changed], "Int64")})
+    return json.dumps([base, recent, revision]), [revision, *(after or [None] * 5)] if after != before else None
 
 
 def stream_card_blocks(spark: SparkSession, source_dir: str, run_dir: str | None = None,
@@ -100,10 +114,10 @@ def stream_card_blocks(spark: SparkSession, source_dir: str, run_dir: str | None
         "card_id", "customer_id", cents("outstanding").alias("stored_outstanding"),
         cents("credit_limit").alias("stored_limit"), F.col("status").alias("stored_status"))
     updates = (stream_table(spark, source_dir, "card_updates", max_files_per_trigger)
-               .select("card_id", "update_id", F.unix_micros("changed_at").alias("changed_micros"),
+               .select(part_of("card_id"), "card_id", "update_id", F.unix_micros("changed_at").alias("changed_micros"),
                        cents("outstanding").alias("outstanding_cents"), cents("credit_limit").alias("limit_cents"), "status")
                .join(stored, "card_id"))
-    revisions = updates.groupBy("card_id").applyInPandasWithState(
+    revisions = updates.groupBy("part").applyInPandasWithState(
         _revise, _REVISIONS, _STATE, "append", GroupStateTimeout.NoTimeout)
     run_until_caught_up(revisions.writeStream.format("parquet").outputMode("append"), f"{run}/_checkpoint", f"{run}/revisions")
     last = F.row_number().over(Window.partitionBy("card_id").orderBy(F.desc("revision")))
