@@ -96,7 +96,7 @@ class InTimeOrder(StatefulProcessor):
         wait = held[~ready]
         if len(wait):
             self.held.put([(_pack(wait, self.held_type),)])
-            self._wake_after(int(wait["micros"].min()))
+            self.handle.registerTimer(int(wait["micros"].min()) // 1000 + 1)  # the one that fired may still be listed
         else:
             self.held.clear()
         moved = self.moved.get()
