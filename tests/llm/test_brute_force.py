@@ -51,6 +51,26 @@ def test_classes_equal_links_of_all_pairs(spark):
     assert near > 100 and sorted(map(sorted, found.values())) == sorted(map(sorted, want.values()))
 
 
+def test_a_family_near_the_threshold_is_joined_before_its_pairs_are_compared(spark, monkeypatch):
+    draw, compared, texts = random.Random(5), [], []
+    for i in range(300):  # most pairs lie just below the threshold, but chains of links join all texts
+        text = [f"w{i}" for i in range(200)]
+        for place in draw.sample(range(40), 3):
+            text[place * 5] = f"x{place}-{draw.randrange(4)}"
+        texts.append((i, " ".join(text)))
+
+    def verify(pairs, *more):
+        compared.append(pairs.count())
+        return verify_blocks(pairs, *more)
+
+    verify_blocks = near_copies._verify_blocks
+    monkeypatch.setattr(near_copies, "_verify_blocks", verify)
+    table = spark.createDataFrame(texts, "key long, text string")
+    roots = near_copies.link_texts(table, table.selectExpr("key", "7L as band")).collect()
+    assert sorted(row.key for row in roots) == list(range(1, 300)) and {row.root for row in roots} == {0}
+    assert sum(compared) < len(texts)
+
+
 def least_sequences(lengths: tuple[int, ...], capacity: int) -> int:
     """Try every way to fill the sequence that holds the longest piece."""
     @cache

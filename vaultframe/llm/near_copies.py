@@ -26,6 +26,9 @@ COUNTERS = 1 << 18
 #: Texts and shingles in a block of texts that are compared together, and rows of a shingle joined together.
 BLOCK_TEXTS, BLOCK_SHINGLES, JOINED_ROWS = 1000, 1 << 20, 1000
 
+#: Characters in a block of a crowd of texts, and one in how many of a block's texts all blocks of the crowd get.
+CROWD_CHARACTERS, CROWD_SHARED = 8 << 20, 10
+
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct five-word shingles of a text and how often each occurs.
@@ -273,11 +276,61 @@ def _verify_blocks(pairs: DataFrame, texts: DataFrame, blocks: DataFrame) -> Dat
     return pairs.groupBy("low", "high").cogroup(asked.groupBy("one", "other")).applyInPandas(compare, "a long, b long")
 
 
-def find_other_links(texts: DataFrame, bands: DataFrame, roots: DataFrame) -> DataFrame:
-    """All near copies ``a``, ``b`` of different groups among the texts whose bands still span several groups."""
+def _unsettled(texts: DataFrame, bands: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts whose bands still span several groups, with their ``root`` and ``crowds``, the two bands with most texts."""
     known = bands.join(roots, "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
-    wide = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    texts = stored(texts.join(known.join(wide, "band", "left_semi").select("key", "root").distinct(), "key"), "unsettled")
+    wide = (known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("texts"))
+            .where("low != high").select("band", "texts"))
+    crowds = known.join(wide, "band").groupBy("key", "root").agg(
+        F.slice(F.sort_array(F.collect_set(F.struct("texts", "band")), asc=False), 1, 2)["band"].alias("crowds"))
+    return stored(texts.join(crowds, "key"), "unsettled")
+
+
+def _join_groups(rows: pd.DataFrame) -> pd.DataFrame:
+    """Near copies ``a``, ``b`` that join all groups of a block which have any, one link for each two groups joined."""
+    rows = rows.drop_duplicates("key", ignore_index=True)
+    group = pd.factorize(rows["root"])[0]
+    main, links = np.bincount(group).argmax(), []
+    if (group != main).any():
+        sets = [single_shingles(text) for text in rows["text"]]
+        sizes = np.array([len(x) for x in sets], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        _, names = np.unique(np.concatenate(sets), return_inverse=True)
+        has = np.zeros(len(names), bool)
+        for i in np.flatnonzero(group != main):
+            if group[i] == main:  # joined since
+                continue
+            own = names[starts[i]:starts[i] + sizes[i]]
+            has[own] = True
+            shared = np.add.reduceat(has[names], starts, dtype=np.int64)
+            has[own] = False
+            alike = np.flatnonzero((shared / (sizes + sizes[i] - shared) >= SIMILARITY) & (group != group[i]))
+            joined, first = np.unique(group[alike], return_index=True)
+            links += [(i, j) for j in alike[first]]
+            joined = np.append(joined, group[i])
+            group[np.isin(group, joined)] = main if main in joined else group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pd.DataFrame({"a": rows["key"].to_numpy()[a], "b": rows["key"].to_numpy()[b]})
+
+
+def join_crowds(texts: DataFrame) -> DataFrame:
+    """Near copies ``a``, ``b`` that join the groups of each crowd; ``texts`` has ``key``, ``root``, ``crowds`` and ``text``.
+
+    A text takes part in two crowds, which joins families that lie in several. A large crowd is dealt to blocks. Some of its texts go to all of them, so that groups found in different
+    blocks are joined too. Few links are left to find between groups, but some may be.
+    """
+    ship_package(texts.sparkSession)
+    texts = texts.withColumn("crowd", F.explode("crowds"))
+    parts = texts.groupBy("crowd").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / CROWD_CHARACTERS)).alias("parts"))
+    shared = F.pmod(F.xxhash64("key", F.lit("shared")), F.col("parts") * CROWD_SHARED) == 0
+    part = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("key"), "parts")))
+    return (texts.join(parts, "crowd").select("crowd", F.explode(part).alias("part"), "key", "root", "text")
+            .groupBy("crowd", "part").applyInPandas(_join_groups, "a long, b long"))
+
+
+def find_other_links(texts: DataFrame) -> DataFrame:
+    """All near copies ``a``, ``b`` of different groups among ``texts``: ``key``, ``root`` and ``text``."""
     rare = stored(_rare_shingles(texts), "shingles")
     groups = (rare.groupBy("shingle", "root").agg(F.count("*").alias("texts")).groupBy("shingle")
               .agg(F.max_by("root", "texts").alias("main"), F.sum("texts").alias("texts"), F.count("*").alias("groups")))
@@ -288,15 +341,18 @@ def find_other_links(texts: DataFrame, bands: DataFrame, roots: DataFrame) -> Da
 def link_texts(texts: DataFrame, bands: DataFrame) -> DataFrame:
     """Groups of texts linked by near copies: ``key`` and ``root`` for texts with a link.
 
-    Every band compares its texts with one leader, which links most near copies cheaply. Texts of bands
-    that still span several groups are then compared with all that can be near copies of them.
+    Every band compares its texts with one leader, which links most near copies cheaply. Where bands still
+    span several groups, crowds of texts join them block by block, so that a large family is one group before
+    all texts of bands that even then span several groups are compared with all that can be near copies of them.
     """
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     bands = stored(bands.join(shared, "band"), "bands")
     texts = stored(texts.join(bands.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "candidates")
     roots = connect(stored(verify_pairs(_candidates(bands), texts), "copies"))
-    others = stored(find_other_links(texts, bands, roots), "copies")
-    return connect(roots.select(F.col("key").alias("a"), F.col("root").alias("b")).unionAll(others))
+    for find in (join_crowds, find_other_links):
+        others = stored(find(_unsettled(texts, bands, roots)), "copies")
+        roots = connect(roots.select(F.col("key").alias("a"), F.col("root").alias("b")).unionAll(others))
+    return roots
 
 
 def group_copies(docs: DataFrame) -> DataFrame:
