@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from tests.rows import D, branch, date, table
+from tests.test_plans import plan_text
 from vaultframe.operators import constraints
 from vaultframe.plans import quality
 
@@ -85,3 +86,12 @@ def test_loaded_tables_have_no_broken_reference_or_repeated_value(spark, small_d
     assert quality.quality.validate_tables(tables).count() == 0
     rows = spark.read.parquet(f"{small_dir}/customers.parquet").count()
     assert tables["customers"].count() + refused.where("table_name = 'customers'").count() == rows
+
+
+def test_tables_that_grow_are_merged_not_broadcast(spark):
+    customers = table(spark, "customers", [customer(i, f"{i}@x", f"{i}") for i in range(5)])
+    cards = table(spark, "credit_cards", [{"card_id": i // 2, "customer_id": i} for i in range(8)])
+    load = constraints.insert_rows("credit_cards", cards, {"customers": customers})
+    load.refused.collect()
+    plan = plan_text(load.refused, "simple")
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -34,6 +34,11 @@ class Load(NamedTuple):
     refused: DataFrame   # the same columns and `reason`
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """One side of a join that grows with the tables: it is sorted and merged, never gathered to be broadcast."""
+    return rows.hint("merge")
+
+
 def _breaks_a_rule(table: str) -> Column:
     """Whether a row breaks a column rule; rules on entries of nested columns don't count."""
     breaches = [F.coalesce(breach, F.lit(False)) for column, _, breach in row_rules(table) if "." not in column]
@@ -46,7 +51,7 @@ def _has_parents(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
     for i, (_, column, parent, key) in enumerate(ref for ref in FOREIGN_KEYS if ref[0] == table):
         same = branch_key if key == "branch_id" else F.col
         keys = parents[parent].select(same(key).alias(f"_parent{i}")).where(F.col(f"_parent{i}").isNotNull()).distinct()
-        rows = rows.join(keys, same(column) == F.col(f"_parent{i}"), "left")
+        rows = rows.join(keys if parent == "branches" else _shuffled(keys), same(column) == F.col(f"_parent{i}"), "left")
         found &= F.col(column).isNull() | F.col(f"_parent{i}").isNotNull()
     return rows.withColumn("_parents", found).drop(*(name for name in rows.columns if name.startswith("_parent")))
 
@@ -62,7 +67,7 @@ def _shared_values(table: str, rows: DataFrame) -> DataFrame:
         held = rows.select("_place", "_parents", column).where(F.col(column).isNotNull()).withColumn(
             "_value", casefold_key(column) if text else F.col(column))
         groups = held.groupBy("_value").agg(F.min(column).cast("string").alias("value"), F.count("*").alias("n")).where("n > 1")
-        parts.append(held.join(groups, "_value").select(
+        parts.append(held.join(_shuffled(groups), "_value").select(
             F.col("_place").alias("place"), F.col("_parents").alias("free"), F.lit(column).alias("column"), "value"))
     return reduce(DataFrame.unionAll, parts)
 
@@ -77,11 +82,11 @@ def insert_first(values: DataFrame) -> DataFrame:
     open_, taken = values.checkpoint(), values.limit(0)
     while not open_.isEmpty():
         first = open_.groupBy("column", "value").agg(F.min("place").alias("first"))
-        ahead = (open_.join(first, ["column", "value"]).groupBy("place")
+        ahead = (open_.join(_shuffled(first), ["column", "value"]).groupBy("place")
                  .agg(F.min(F.col("place") == F.col("first")).alias("ahead")).where("ahead").select("place"))
-        won = open_.join(ahead, "place", "left_semi").checkpoint()
-        settled = open_.join(won.select("column", "value"), ["column", "value"], "left_semi").select("place").distinct()
-        open_ = open_.join(settled, "place", "left_anti").checkpoint()
+        won = open_.join(_shuffled(ahead), "place", "left_semi").checkpoint()
+        settled = open_.join(_shuffled(won.select("column", "value")), ["column", "value"], "left_semi").select("place").distinct()
+        open_ = open_.join(_shuffled(settled), "place", "left_anti").checkpoint()
         taken = taken.unionByName(won)
     return taken
 
@@ -102,9 +107,9 @@ def insert_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> L
         placed = _has_parents(table, rows.withColumn("_place", place).checkpoint(), parents)
         shared = _shared_values(table, placed.where(~_breaks_a_rule(table))).checkpoint()
         taken = insert_first(shared.where("free").select("place", "column", "value"))
-        late = (shared.join(taken.withColumnRenamed("place", "first"), ["column", "value"]).where("first < place")
+        late = (shared.join(_shuffled(taken.withColumnRenamed("place", "first")), ["column", "value"]).where("first < place")
                 .select(F.col("place").alias("_place")).distinct().withColumn("_late", F.lit(True)))
-        judged = placed.join(late, "_place", "left").withColumn("_duplicate", F.col("_late").isNotNull())
+        judged = placed.join(_shuffled(late), "_place", "left").withColumn("_duplicate", F.col("_late").isNotNull())
     reason = (F.when(_breaks_a_rule(table), "row_rule").when(F.col("_duplicate"), "duplicate")
               .when(~F.col("_parents"), "no_parent"))
     judged = judged.select(*columns, reason.alias("reason"))
@@ -122,7 +127,7 @@ def set_entries_apart(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame
         kept = F.coalesce(F.col("feedback.rating").between(1, 5), F.lit(True))
         firsts = (rows.where(kept & F.col("feedback.feedback_id").isNotNull())
                   .groupBy(F.col("feedback.feedback_id").alias("_id")).agg(F.min(key).alias("_first")))
-        rows = rows.join(firsts, F.col("feedback.feedback_id") == F.col("_id"), "left")
+        rows = rows.join(_shuffled(firsts), F.col("feedback.feedback_id") == F.col("_id"), "left")
         broken = F.col("feedback").isNotNull() & ~(kept & (F.col("_first").isNull() | (F.col("_first") == F.col(key))))
         apart = rows.where(broken).select(key, F.lit("feedback").alias("column_name"), F.col("feedback").alias("entry"))
         rows = rows.withColumn("feedback", F.when(~broken, F.col("feedback"))).drop("_id", "_first")
