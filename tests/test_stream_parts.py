@@ -47,6 +47,20 @@ def test_accounts_share_parts_of_the_state(spark, small_dir, tmp_path):
     assert read_state(spark, str(tmp_path / "run/snapshots/_checkpoint"), "moved").count() == PARTS
 
 
+def test_state_has_no_more_partitions_than_run_at_once(spark, small_dir, tmp_path):
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, str(cores + 5))
+    try:
+        stream_payment_matching(spark, small_dir, run_dir=str(tmp_path / "run"))
+        assert spark.conf.get(partitions) == str(cores + 5)
+    finally:
+        spark.conf.set(partitions, before)
+    for side in ("payments", "snapshots"):
+        state = spark.read.format("state-metadata").load(str(tmp_path / f"run/{side}/_checkpoint"))
+        assert {row.numPartitions for row in state.collect()} == {cores}
+
+
 def test_events_of_one_branch_spread_over_parts_and_keep_one_balance(spark, tmp_path):
     source = tmp_path / "source"
     table(spark, "branches", [branch("B001", "20000.00")]).write.parquet(str(source / "branches.parquet"))

@@ -30,14 +30,24 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | N
 
 @contextmanager
 def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Start streams with the state store that lists, maps and timers need; other streams keep their own."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Start streams with the state store that lists, maps and timers need; other streams keep their own.
+
+    In every micro-batch each partition of the state starts a Python worker and opens and saves a store, which
+    takes longer than its rows. So a new stream gets no more partitions than run at the same time; a resumed
+    one keeps those of its checkpoint.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    settings = {"spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                partitions: str(min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism))}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def read_state(spark: SparkSession, checkpoint: str, variable: str) -> DataFrame:
