@@ -188,6 +188,15 @@ def test_search_of_many_shards_leaves_out_no_match(spark):
     check_search(spark.createDataFrame(rows, SCHEMA).repartition(12, "doc_id"))
 
 
+def test_search_reads_each_shard_once_for_thousands_of_queries(spark, monkeypatch):
+    """The index is searched in two parts, early and late shards, however many queries there are."""
+    searched = []
+    monkeypatch.setattr(search, "_search_shards", lambda index, *rest, run=search._search_shards: searched.append(1) or run(index, *rest))
+    docs = spark.range(2500).selectExpr("id as doc_id", "concat('w', id % 50, ' x', id % 7) as text")
+    assert search.search_texts(docs, docs, 1).count() == 2500
+    assert len(searched) == 2
+
+
 def check_search(docs):
     texts = {row.doc_id: Counter((row.text or "").lower().encode().translate(search._SPACES).split())
              for row in docs.where("doc_id is not null").dropDuplicates(["doc_id"]).collect()}

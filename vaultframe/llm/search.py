@@ -1,7 +1,8 @@
-"""Exact best matches of texts among all texts by BM25, with block-max pruning."""
+"""Exact best matches of texts among all texts by BM25, for many queries at a time."""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,14 @@ from vaultframe.session import ship_package
 #: BM25: saturation of repeated words and weight of a text's length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
-#: A shard's most texts and about its most bytes; texts in a block; queries that run together.
-SHARD_TEXTS, SHARD_BYTES, BLOCK_TEXTS, QUERY_BLOCK = 1 << 15, 16 << 20, 64, 2000
+#: A shard's most texts and about its most bytes; texts in a block; one shard in so many is searched first.
+SHARD_TEXTS, SHARD_BYTES, BLOCK_TEXTS, FIRST_SHARDS = 1 << 15, 16 << 20, 64, 8
 
-#: Part of the score to beat that skipped terms may give together; one shard in so many is searched first.
-SKIPPED, FIRST_SHARDS = 0.5, 8
+#: Queries in a block and about their most terms; queries whose scores are held at a time.
+QUERY_BLOCK, QUERY_TERMS, TOGETHER = 8000, 2 << 20, 128
+
+#: A term is common in a shard if one text in so many has it; most bytes of the table of common terms.
+COMMON, COMMON_BYTES = 16, 64 << 20
 
 _SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -82,79 +86,112 @@ def build_index(docs: DataFrame) -> DataFrame:
         index, "terms array<long>, texts array<int>, postings binary, times binary, ids array<long>, words array<long>")
 
 
+class Queries:
+    """Queries as flat arrays: the terms of all in order, and each query's terms by their place in these, with weights."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.ids = rows["query_id"].to_numpy(np.int64)
+        self.starts = np.cumsum([0, *map(len, rows["term"])])
+        terms = np.concatenate([np.empty(0, np.int64), *rows["term"]]).view(np.uint64)
+        self.terms, place = np.unique(terms, return_inverse=True)
+        self.place = place.astype(np.int32)
+        self.weights = np.concatenate([np.empty(0), *rows["weight"]])
+
+
 class Shard:
-    """A shard's index with the score that each posting gives, and the highest of each term and block."""
+    """A shard's index with the score that each posting gives.
+
+    The scores of common terms also stand in a table of terms by texts, with the highest of each block of texts.
+    """
 
     def __init__(self, row, mean_words: float):
-        self.terms = np.asarray(row.terms)
-        order = np.argsort(self.terms)
-        self.terms, self._rank = self.terms[order], order
+        self.terms = np.asarray(row.terms, np.int64).view(np.uint64)
         self.ids, words = np.asarray(row.ids), np.asarray(row.words)
         self._text = np.frombuffer(row.postings, "<u2").astype(np.int64)
         times = np.frombuffer(row.times, "<u4").astype(np.float64)
         longer = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words / max(mean_words, 1e-9))
         self._score = times * (SATURATION + 1) / (times + longer[self._text])
         self._texts = np.asarray(row.texts, np.int64)
-        self._ends = np.cumsum(self._texts)
-        self._starts = self._ends - self._texts
-        self._posting = np.repeat(np.arange(len(self._ends)), self._texts) * SHARD_TEXTS + self._text
-        block = self._posting // BLOCK_TEXTS
-        first = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
-        self._block = block[first] % (SHARD_TEXTS // BLOCK_TEXTS)
-        self._best = np.maximum.reduceat(self._score, first) if len(first) else self._score
-        self._first_block, self._last_block = np.searchsorted(first, self._starts), np.searchsorted(first, self._ends)
-        self._most = np.maximum.reduceat(self._score, self._starts) if len(first) else self._score
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int,
-               least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best texts, lower ids first among equals.
-
-        Texts that score less than ``least`` are left out. The most frequent terms that together can't
-        give ``SKIPPED`` of it are skipped at first: their best postings in a block bound what they add to
-        its texts, and only texts that can still reach ``least`` have them looked up.
+        self._starts = np.cumsum(self._texts) - self._texts
+        by_text = np.argsort(np.frombuffer(row.postings, "<u2"), kind="stable")
+        self._own_terms = np.repeat(np.arange(len(self._texts)), self._texts)[by_text]
+        self._own_scores = self._score[by_text]
+        self._own_ends = np.cumsum(np.bincount(self._text, minlength=len(self.ids)))
+
+        blocks = -(-len(self.ids) // BLOCK_TEXTS)
+        common = np.argsort(-self._texts, kind="stable")[:COMMON_BYTES // (4 * BLOCK_TEXTS * max(blocks, 1))]
+        common = common[self._texts[common] * COMMON >= len(self.ids)]
+        self._common = np.full(len(self._texts), -1)
+        self._common[common] = np.arange(len(common))
+        self._table = np.zeros((len(common), blocks * BLOCK_TEXTS), np.float32)
+        for scores, start, texts in zip(self._table, self._starts[common], self._texts[common]):
+            scores[self._text[start:start + texts]] = self._score[start:start + texts]
+        self._best = self._table.reshape(len(common), blocks, BLOCK_TEXTS).max(axis=2)
+        self._error = (len(common) + 8) * 2.0 ** -23  # of a sum of positive 32-bit numbers, as a part of it
+
+    def search(self, queries: Queries, least: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the ``k`` best texts, lower ids first among equals.
+
+        Texts that score less than the query's ``least`` are left out.
         """
-        least *= 1 - 1e-9  # sums in another order may differ in their last digits
-        at = np.searchsorted(self.terms, terms)
+        at = np.searchsorted(self.terms, queries.terms)
         known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == terms[known]
-        rank, weight = self._rank[at[known]], weights[known]
-        most = weight * self._most[rank]
-        if most.sum() < least or not len(rank):
-            return self.ids[:0], np.zeros(0)
-        frequent = np.argsort(-self._texts[rank], kind="stable")
-        skipped = np.zeros(len(rank), bool)
-        skipped[frequent[np.cumsum(most[frequent]) < SKIPPED * least]] = True
-
-        opened, hidden = rank[~skipped], rank[skipped]
-        scores = _add_up(self._text, self._score, self._starts[opened], self._ends[opened], weight[~skipped],
-                         len(self.ids))
-        bound = _add_up(self._block, self._best, self._first_block[hidden], self._last_block[hidden],
-                        weight[skipped], -(-len(self.ids) // BLOCK_TEXTS))
-        bound = scores + np.repeat(bound, BLOCK_TEXTS)[:len(scores)]
-        near = np.flatnonzero((bound >= least) & (bound > 0))
-        scores = scores[near] + self._look_up(near, hidden, weight[skipped])
+        known[known] = self.terms[at[known]] == queries.terms[known]
+        rank_of = np.where(known, at, -1)
+        for first in range(0, len(least), TOGETHER):
+            terms = []
+            for start, end in itertools.pairwise(queries.starts[first:first + TOGETHER + 1]):
+                rank = rank_of[queries.place[start:end]]
+                terms.append((rank[rank >= 0], queries.weights[start:end][rank >= 0]))
+            for (rank, weight), low, scores in zip(terms, least[first:], self._estimate(terms, least[first:first + TOGETHER])):
+                yield self._choose(rank, weight, scores, low, k)
+
+    def _estimate(self, terms: list[tuple[np.ndarray, np.ndarray]], least: np.ndarray) -> np.ndarray:
+        """Scores of all texts for several queries, right but for ``_error``.
+
+        Rare terms are added up posting by posting. What common terms give at best in a block then bounds the
+        scores of its texts; only queries with a block that can reach ``least`` have common terms added.
+        """
+        scores = np.zeros((len(terms), self._table.shape[1]), np.float32)
+        weights = np.zeros((len(terms), len(self._table)), np.float32)
+        for i, (rank, weight) in enumerate(terms):
+            place = self._common[rank]
+            weights[i, place[place >= 0]] = weight[place >= 0]
+            scores[i] = self._add_up(rank[place < 0], weight[place < 0])
+        bound = scores.reshape(len(terms), -1, BLOCK_TEXTS).max(axis=2) + weights @ self._best
+        reach = (bound >= least[:, None] * (1 - self._error)).any(axis=1)
+        scores[reach] += weights[reach] @ self._table
+        scores[~reach] = 0
+        return scores
+
+    def _choose(self, rank: np.ndarray, weight: np.ndarray, estimate: np.ndarray, least: float,
+                k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best texts, by the exact scores of those that their estimates leave in question."""
+        near = np.flatnonzero((estimate > 0) & (estimate >= least * (1 - self._error)))
         if len(near) > k:
-            least = max(least, np.partition(scores, -k)[-k])
+            near = near[estimate[near] >= np.partition(estimate[near], -k)[-k] * (1 - 2 * self._error)]
+        # both ways sum in the order of the terms, so equal texts score alike in every shard
+        scores = self._look_up(near, rank, weight) if len(near) <= 4 * k else self._add_up(rank, weight)[near]
         near, scores = near[scores >= least], scores[scores >= least]
-        best = near[np.lexsort((self.ids[near], -scores))][:k]
-        return self.ids[best], self._look_up(best, rank, weight)  # equal texts score alike in every shard
+        best = np.lexsort((self.ids[near], -scores))[:k]
+        return self.ids[near[best]], scores[best]
 
     def _look_up(self, texts: np.ndarray, rank: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """What some terms add to the scores of some texts, summed in the order of the terms."""
-        wanted = (rank[:, None] * SHARD_TEXTS + texts).ravel()
-        at = np.minimum(np.searchsorted(self._posting, wanted), len(self._posting) - 1)
-        added = np.where(self._posting[at] == wanted, self._score[at], 0) * np.repeat(weight, len(texts))
-        return np.bincount(np.tile(np.arange(len(texts)), len(rank)), added, len(texts))
-
-
-def _add_up(at: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray, weight: np.ndarray,
-            size: int) -> np.ndarray:
-    """Sums, at each place, of the weighted values of several ranges."""
-    if not len(starts):
-        return np.zeros(size)
-    ranges = list(zip(starts.tolist(), ends.tolist()))
-    added = np.concatenate([values[a:b] for a, b in ranges]) * np.repeat(weight, ends - starts)
-    return np.bincount(np.concatenate([at[a:b] for a, b in ranges]), added, size)
+        """What some terms add to the scores of some texts, each of which has one of the terms."""
+        scores = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            own = slice(self._own_ends[text - 1] if text else 0, self._own_ends[text])
+            terms = self._own_terms[own]
+            at = np.minimum(np.searchsorted(terms, rank), len(terms) - 1)
+            scores[i] = np.cumsum(np.where(terms[at] == rank, self._own_scores[own][at], 0) * weight)[-1]
+        return scores
+
+    def _add_up(self, rank: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What some terms add to the scores of all texts."""
+        texts = self._texts[rank]
+        ends = np.cumsum(texts)
+        posting = np.repeat(self._starts[rank] - ends + texts, texts) + np.arange(texts.sum())
+        return np.bincount(self._text[posting], self._score[posting] * np.repeat(weight, texts), self._table.shape[1])
 
 
 def search_texts(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
@@ -182,7 +219,8 @@ def search_texts(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     weighted = (asked.join(found_in, "term").groupBy("query_id")
                 .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms")))
     weighted = stored(weighted.select("query_id", "terms.term", "terms.weight"), "queries")
-    blocks = -(-weighted.count() // QUERY_BLOCK) or 1
+    many, terms = weighted.select(F.count("*"), F.coalesce(F.sum(F.size("term")), F.lit(0))).first()
+    blocks = max(1, -(-many // QUERY_BLOCK), -(-terms // QUERY_TERMS))
     results = [_search_block(index, weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block), words / max(total, 1), k)
                for block in range(blocks)] if total else []
     if not results:
@@ -197,35 +235,35 @@ def search_texts(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
 
 def _search_block(index: DataFrame, queries: DataFrame, mean_words: float, k: int) -> DataFrame:
     """The best matches of one block of queries: a few shards first, then the rest with the scores to beat."""
-    rows = [(row.query_id, np.array(row.term, np.int64), np.array(row.weight)) for row in queries.collect()]
+    asked = Queries(queries.toPandas())
     early = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(FIRST_SHARDS)) == 0
-    first = _search_shards(index.where(early), rows, {}, mean_words, k)
+    first = _search_shards(index.where(early), asked, {}, mean_words, k)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
     reached = first.withColumn("place", place).where(F.col("place") == k).select("query_id", "score").collect()
-    return first.unionAll(_search_shards(index.where(~early), rows, dict(map(tuple, reached)), mean_words, k))
+    return first.unionAll(_search_shards(index.where(~early), asked, dict(map(tuple, reached)), mean_words, k))
 
 
-def _search_shards(index: DataFrame, queries: list[tuple[int, np.ndarray, np.ndarray]], reached: dict[int, float],
-                   mean_words: float, k: int) -> DataFrame:
+def _search_shards(index: DataFrame, queries: Queries, reached: dict[int, float], mean_words: float, k: int) -> DataFrame:
     """Each shard's best matches, without those below the score that a query has ``reached`` ``k`` times."""
-    shared = index.sparkSession.sparkContext.broadcast((queries, reached))
+    least = np.array([reached.get(query, 0.0) for query in queries.ids.tolist()])
+    shared = index.sparkSession.sparkContext.broadcast((queries, least))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        queries, reached = shared.value
-        tops = np.zeros((len(queries), k))  # the best scores of this task's shards so far, lowest first
+        queries, least = shared.value
+        tops = np.zeros((len(least), k))  # the best scores of this task's shards so far, lowest first
         for batch in batches:
             for row in batch.itertuples():
-                shard = Shard(row, mean_words)
-                found = []
-                for top, (query, terms, weights) in zip(tops, queries):
-                    ids, scores = shard.search(terms, weights, k, max(top[0], reached.get(query, 0.0)))
-                    top[:] = np.sort(np.append(top, scores))[-k:]
-                    found.append((query, ids, scores))
-                yield pd.DataFrame({"query_id": np.repeat([x[0] for x in found], [len(x[1]) for x in found]),
-                                    "doc_id": np.concatenate([x[1] for x in found]),
-                                    "score": np.concatenate([x[2] for x in found])})
-
-    return stored(index.mapInPandas(search, "query_id long, doc_id long, score double"), "matches")
+                found = list(Shard(row, mean_words).search(queries, np.maximum(least, tops[:, 0]), k))
+                for top, (_, scores) in zip(tops, found):
+                    if len(scores):
+                        top[:] = np.sort(np.append(top, scores))[-k:]
+                yield pd.DataFrame({"query_id": np.repeat(queries.ids, [len(ids) for ids, _ in found]),
+                                    "doc_id": np.concatenate([np.empty(0, np.int64), *(ids for ids, _ in found)]),
+                                    "score": np.concatenate([np.empty(0), *(scores for _, scores in found)])})
+
+    matches = stored(index.mapInPandas(search, "query_id long, doc_id long, score double"), "matches")
+    shared.destroy()
+    return matches
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
