@@ -175,6 +175,23 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(found) - exact) < 0.03
 
 
+def test_linked_keys_reach_their_least_one_and_stars_stay(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(near_copies, "_hang_on_least", lambda edges, run=near_copies._hang_on_least: steps.append(1) or run(edges))
+    draw = random.Random(5)
+    links = [(i, i + 1) for i in range(20)] + [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
+    root = {key: key for link in links for key in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    stars = near_copies.connect(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, stars.collect())) == sorted((a, b) for a, b in root.items() if a != b)
+    assert steps
+    steps.clear()
+    again = near_copies.connect(stars.selectExpr("key as a", "root as b"))
+    assert sorted(again.collect()) == sorted(stars.collect()) and not steps
+
+
 def test_search_equals_brute_force(docs, nothing):
     check_search(docs)
     assert search.search_texts(nothing, nothing).count() == 0

@@ -143,28 +143,35 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_slices(both, start, "a long, b long, alike boolean").where("alike").select("a", "b")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``key`` has one ``root`` and no root is a key itself."""
+    ends = edges.select("key").unionAll(edges.select(F.col("root").alias("key")).distinct())
+    return ends.groupBy("key").count().where("count > 1").isEmpty()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """The least ``root`` that each linked ``key`` reaches, by alternating large and small stars.
 
-    Each step hangs neighbours on the least one among them. Only sums per key are gathered,
-    so a key may have any number of links.
+    Each step hangs neighbours on the least one among them, until only stars are left. Only sums per
+    key are gathered, so a key may have any number of links.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("key"), F.least("a", "b").alias("root"))
                    .where("key != root").distinct(), "links")
-    state = None
-    while True:
-        both = edges.unionAll(edges.select(F.col("root").alias("key"), F.col("key").alias("root")))
-        least = both.groupBy("key").agg(F.least(F.min("root"), "key").alias("least"))
-        large = (both.where("root > key").join(least, "key").select(F.col("root").alias("key"), F.col("least").alias("root"))
-                 .where("key != root").distinct())
-        down = large.groupBy("key").agg(F.min("root").alias("least"))
-        small = large.join(down, "key")
-        edges = stored(down.select("key", F.col("least").alias("root")).unionAll(
-            small.where("root != least").select(F.col("root").alias("key"), F.col("least").alias("root"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("key", "root").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges
-        state = now
+    while not _are_stars(edges):
+        edges = stored(_hang_on_least(edges), "links")
+    return edges
+
+
+def _hang_on_least(edges: DataFrame) -> DataFrame:
+    """One step of ``connect``: a large star, then a small one."""
+    both = edges.unionAll(edges.select(F.col("root").alias("key"), F.col("key").alias("root")))
+    least = both.groupBy("key").agg(F.least(F.min("root"), "key").alias("least"))
+    large = (both.where("root > key").join(least, "key").select(F.col("root").alias("key"), F.col("least").alias("root"))
+             .where("key != root").distinct())
+    down = large.groupBy("key").agg(F.min("root").alias("least"))
+    small = large.join(down, "key")
+    return down.select("key", F.col("least").alias("root")).unionAll(
+        small.where("root != least").select(F.col("root").alias("key"), F.col("least").alias("root"))).distinct()
 
 
 def _candidates(bands: DataFrame) -> DataFrame:
